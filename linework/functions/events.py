@@ -11,7 +11,7 @@ be unpadded (``2026-3-4 7:5:9``), read as wall-clock ``timestamp_ntz``.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linework.functions.text import strip_trailing_cr
@@ -23,21 +23,23 @@ SENSOR_HEADER = "TIMESTAMP,LATITUDE,LONGITUDE,FREEWAY_ID,FREEWAY_DIR,LANE,SPEED"
 DIRECTIONS = ["N", "S", "E", "W"]
 
 _TIME_PATTERN = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2}) ([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2})$"
+# Pattern letters for unpadded fields: M, d, H, m and s accept one or two digits.
+_TIME_FORMAT = "yyyy-M-d H:m:s"
 _DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 _INTEGER = r"^[+-]?[0-9]+$"
 
 
 def parse_event_time(text: Column) -> Column:
     """``y-M-d H:m:s`` text as ``timestamp_ntz``; NULL when it does not read so
-    (slashes, missing fields, impossible dates)."""
+    (slashes, missing fields, impossible dates such as 2026-02-30).
 
-    def part(i: int) -> Column:
-        return F.regexp_extract(text, _TIME_PATTERN, i).cast("int")
-
-    return F.when(
-        text.rlike(_TIME_PATTERN),
-        F.try_make_timestamp_ntz(part(1), part(2), part(3), part(4), part(5), part(6)),
-    )
+    The shape is checked with a regular expression, validity with the
+    lenient ``try_to_timestamp`` and the wall-clock value is read with
+    ``to_timestamp_ntz``, which is exact in any session time zone.
+    """
+    fmt = F.lit(_TIME_FORMAT)
+    ok = text.rlike(_TIME_PATTERN) & F.try_to_timestamp(text, fmt).isNotNull()
+    return F.when(ok, F.to_timestamp_ntz(text, fmt))
 
 
 def first_field(line: Column, sep: str = ",") -> Column:
@@ -51,58 +53,89 @@ def leading_event_time(line: Column) -> Column:
 
 
 def _decimal(text: Column) -> Column:
-    return F.when(text.rlike(_DECIMAL), F.try_cast(text, "double"))
+    return F.when(text.rlike(_DECIMAL), text.try_cast("double"))
 
 
 def _integer(text: Column) -> Column:
-    return F.when(text.rlike(_INTEGER), F.try_cast(text, "int"))
+    return F.when(text.rlike(_INTEGER), text.try_cast("int"))
+
+
+READING_FIELDS = ["event_time", "latitude", "longitude", "freeway_id", "direction", "lane", "speed"]
 
+_INT_FIELD = r"[+-]?[0-9]+"
+_DEC_FIELD = r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)"
+_TIME_FIELD = r"[0-9]{4}-[0-9]{1,2}-[0-9]{1,2} [0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}"
+# A whole valid line: time, latitude, longitude, freeway, direction, lane, speed.
+_LINE_PATTERN = (
+    f"^{_TIME_FIELD},{_DEC_FIELD},{_DEC_FIELD},{_INT_FIELD},[NSEW],{_INT_FIELD},{_DEC_FIELD}$"
+)
 
-def sensor_reading(line: Column) -> Column:
-    """Parse one sensor log line (trailing CR removed) into a struct.
 
-    Fields: event_time, latitude, longitude, freeway_id, direction, lane,
-    speed, and ``reason`` -- NULL for a valid reading, otherwise the first
-    rule the line breaks. A valid line has exactly seven fields, a readable
-    time, decimal coordinates, integer freeway and lane, a direction of
-    N/S/E/W and a finite speed of at least 0.
+def _part(text: Column, i: int) -> Column:
+    return F.split_part(text, F.lit(","), F.lit(i))
+
+
+def sensor_line_is_valid(line: Column) -> Column:
+    """True when a sensor line (one trailing CR removed) is a valid reading.
+
+    One regular expression checks the shape of all seven fields; the date
+    must exist, freeway and lane must fit an int and speed must be >= 0.
     """
     text = strip_trailing_cr(line)
-    fields = F.split(text, ",", -1)
-    n = F.size(fields)
-
-    def field(i: int) -> Column:
-        return F.when(n > i, fields.getItem(i))
-
-    event_time = parse_event_time(field(0))
-    latitude = _decimal(field(1))
-    longitude = _decimal(field(2))
-    freeway_id = _integer(field(3))
-    direction = field(4)
-    lane = _integer(field(5))
-    speed = _decimal(field(6))
-    reason = (
-        F.when(text.isNull() | (text == ""), F.lit("empty line"))
-        .when(n != 7, F.concat(F.lit("expected 7 fields, found "), n.cast("string")))
-        .when(event_time.isNull(), F.lit("unreadable time"))
-        .when(latitude.isNull(), F.lit("bad latitude"))
-        .when(longitude.isNull(), F.lit("bad longitude"))
-        .when(freeway_id.isNull(), F.lit("bad freeway id"))
-        .when(~direction.isin(*DIRECTIONS), F.lit("bad direction"))
-        .when(lane.isNull(), F.lit("bad lane"))
-        .when(speed.isNull(), F.lit("bad speed"))
-        .when(speed < 0, F.lit("negative speed"))
+    fmt = F.lit(_TIME_FORMAT)
+    return (
+        text.rlike(_LINE_PATTERN)
+        & F.try_to_timestamp(_part(text, 1), fmt).isNotNull()
+        & _part(text, 4).try_cast("int").isNotNull()
+        & _part(text, 6).try_cast("int").isNotNull()
+        & (_part(text, 7).try_cast("double") >= 0)
     )
-    return F.struct(
-        event_time.alias("event_time"),
-        latitude.alias("latitude"),
-        longitude.alias("longitude"),
-        freeway_id.alias("freeway_id"),
-        direction.alias("direction"),
-        lane.alias("lane"),
-        speed.alias("speed"),
-        reason.alias("reason"),
+
+
+def typed_reading_columns(line: Column) -> dict[str, Column]:
+    """The seven typed fields of a line already known to be valid."""
+    text = strip_trailing_cr(line)
+    return {
+        "event_time": F.to_timestamp_ntz(_part(text, 1), F.lit(_TIME_FORMAT)),
+        "latitude": _part(text, 2).cast("double"),
+        "longitude": _part(text, 3).cast("double"),
+        "freeway_id": _part(text, 4).cast("int"),
+        "direction": _part(text, 5),
+        "lane": _part(text, 6).cast("int"),
+        "speed": _part(text, 7).cast("double"),
+    }
+
+
+def sensor_reject_reason(line: Column) -> Column:
+    """Why a sensor line is not a valid reading (NULL when it is valid)."""
+    text = strip_trailing_cr(line)
+    n = F.size(F.split(text, ",", -1))
+    return (
+        F.when(sensor_line_is_valid(line), F.lit(None).cast("string"))
+        .when(text.isNull() | (text == ""), F.lit("empty line"))
+        .when(n != 7, F.concat(F.lit("expected 7 fields, found "), n.cast("string")))
+        .when(parse_event_time(_part(text, 1)).isNull(), F.lit("unreadable time"))
+        .when(_decimal(_part(text, 2)).isNull(), F.lit("bad latitude"))
+        .when(_decimal(_part(text, 3)).isNull(), F.lit("bad longitude"))
+        .when(_integer(_part(text, 4)).isNull(), F.lit("bad freeway id"))
+        .when(~_part(text, 5).isin(*DIRECTIONS), F.lit("bad direction"))
+        .when(_integer(_part(text, 6)).isNull(), F.lit("bad lane"))
+        .when(_decimal(_part(text, 7)).isNull(), F.lit("bad speed"))
+        .otherwise(F.lit("negative speed"))
     )
 
 
-READING_FIELDS = ["event_time", "latitude", "longitude", "freeway_id", "direction", "lane", "speed"]
+def sensor_readings(df: DataFrame, line: str = "line") -> DataFrame:
+    """Keep valid sensor lines and add their seven typed fields.
+
+    The filter is one cheap predicate; the fields are typed after it, so
+    rejected lines cost only the check.
+    """
+    return df.where(sensor_line_is_valid(F.col(line))).withColumns(typed_reading_columns(F.col(line)))
+
+
+def sensor_rejects(df: DataFrame, line: str = "line") -> DataFrame:
+    """Keep invalid sensor lines and add the ``reason`` they fail."""
+    return df.where(~sensor_line_is_valid(F.col(line))).withColumn(
+        "reason", sensor_reject_reason(F.col(line))
+    )

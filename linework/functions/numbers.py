@@ -47,7 +47,7 @@ def parse_integer(line: Column) -> Column:
     ascii_digits = F.translate(
         F.replace(text, F.lit("_"), F.lit("")), _NON_ASCII_DIGITS, _ASCII_EQUIVALENTS
     )
-    return F.when(text.rlike(_INTEGER_PATTERN), F.try_cast(ascii_digits, "bigint"))
+    return F.when(text.rlike(_INTEGER_PATTERN), ascii_digits.try_cast("bigint"))
 
 
 def integer_reject_reason(line: Column) -> Column:
@@ -79,4 +79,4 @@ _DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
 def parse_decimal_text(text: Column) -> Column:
     """A double from plain decimal text; NULL for empty, 'NA', NaN or other text."""
-    return F.when(text.rlike(_DECIMAL_PATTERN), F.try_cast(text, "double"))
+    return F.when(text.rlike(_DECIMAL_PATTERN), text.try_cast("double"))

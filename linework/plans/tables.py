@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from linework.plans import packages
+from linework.session import new_work_dir
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -28,3 +29,160 @@ def import_statements(spark: SparkSession, tables_dir: str) -> DataFrame:
 def approx_top_packages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated five most used package prefixes, one bounded-memory pass."""
     return packages.approx_top_packages(read_table(spark, tables_dir, "code_lines"), k=5, epsilon=0.001)
+
+
+# ---- number lines -------------------------------------------------------
+
+def route_numbers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Route parsed number lines to even/odd/main/all text outputs; rejected lines
+    go to a quarantine. Returns (tag, value) as written."""
+    from linework.plans import numbers
+
+    return numbers.run_route_numbers(
+        read_table(spark, tables_dir, "number_lines"),
+        new_work_dir(spark, "route-numbers"), new_work_dir(spark, "route-numbers-rejected"),
+    )
+
+
+def number_route_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Values and total per routed output."""
+    from linework.plans import numbers
+
+    lines = read_table(spark, tables_dir, "number_lines")
+    return numbers.number_route_summary(numbers.route_numbers(numbers.accepted_numbers(lines)))
+
+
+def parse_integer_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """64-bit integers of the number lines; other lines go to a quarantine."""
+    from linework.plans import numbers
+
+    return numbers.run_parse_integer_lines(
+        read_table(spark, tables_dir, "number_lines"), new_work_dir(spark, "integer-rejects")
+    )
+
+
+def weighted_even_sum(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """3.7 times the sum of x copies of every positive even x."""
+    from linework.plans import numbers
+
+    return numbers.weighted_even_sum(numbers.accepted_numbers(read_table(spark, tables_dir, "number_lines")))
+
+
+def write_text_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the number lines as named shards and read them back."""
+    from linework.plans import numbers
+
+    return numbers.run_write_text_shards(
+        read_table(spark, tables_dir, "number_lines"), new_work_dir(spark, "text-shards")
+    )
+
+
+def write_batched_line_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the number lines into files of exactly two lines."""
+    from linework.plans import numbers
+
+    return numbers.run_write_batched_line_files(
+        read_table(spark, tables_dir, "number_lines"), new_work_dir(spark, "batch-files"), size=2
+    )
+
+
+# ---- keyed records ------------------------------------------------------
+
+def group_by_key(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from linework.plans import keyed
+
+    return keyed.group_by_key(read_table(spark, tables_dir, "keyed_records"))
+
+
+def count_per_key(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from linework.plans import keyed
+
+    return keyed.count_per_key(read_table(spark, tables_dir, "keyed_records"))
+
+
+def concat_per_key(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from linework.plans import keyed
+
+    return keyed.concat_per_key(read_table(spark, tables_dir, "keyed_records"))
+
+
+def append_per_key(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from linework.plans import keyed
+
+    return keyed.append_per_key(read_table(spark, tables_dir, "keyed_records"))
+
+
+def group_into_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each key's record ids in batches of at most 4."""
+    from linework.plans import keyed
+
+    return keyed.group_into_batches(read_table(spark, tables_dir, "keyed_records"), 4)
+
+
+def expand_range(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every almanac row id n expanded to the values 0..n-1."""
+    from linework.operators.transforms import expand_range as expand
+
+    ids = read_table(spark, tables_dir, "moon_phases").select("id")
+    return expand(ids, "id").select("value")
+
+
+# ---- sensor logs --------------------------------------------------------
+
+def _sensor_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "sensor_lines")
+
+
+def sensor_log_parse_validate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed readings; malformed lines go to a quarantine with a reason."""
+    from linework.plans import sensors
+
+    return sensors.run_parse_validate(_sensor_lines(spark, tables_dir), new_work_dir(spark, "sensor-rejects"))
+
+
+def sensor_line_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from linework.plans import sensors
+
+    return sensors.line_dedup(sensors.valid_readings(_sensor_lines(spark, tables_dir)))
+
+
+def sensor_readings_per_sensor_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from linework.plans import sensors
+
+    return sensors.readings_per_sensor_day(sensors.valid_readings(_sensor_lines(spark, tables_dir)))
+
+
+def sensor_replay_schedule(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from linework.plans import sensors
+
+    return sensors.replay_schedule(_sensor_lines(spark, tables_dir), speed=60.0)
+
+
+def sensor_replay_due_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from linework.plans import sensors
+
+    return sensors.replay_due_batches(sensors.replay_schedule(_sensor_lines(spark, tables_dir), speed=60.0))
+
+
+def sensor_out_of_order_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from linework.plans import sensors
+
+    return sensors.out_of_order_lines(_sensor_lines(spark, tables_dir))
+
+
+def sensor_file_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from linework.plans import sensors
+
+    return sensors.file_quality_report(_sensor_lines(spark, tables_dir))
+
+
+def approx_distinct_sensors_per_freeway(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from linework.plans import sensors
+
+    return sensors.approx_distinct_sensors_per_freeway(sensors.valid_readings(_sensor_lines(spark, tables_dir)))
+
+
+def approx_speed_quantiles_per_freeway(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from linework.plans import sensors
+
+    return sensors.approx_speed_quantiles_per_freeway(sensors.valid_readings(_sensor_lines(spark, tables_dir)))
