@@ -186,3 +186,64 @@ def approx_speed_quantiles_per_freeway(spark: SparkSession, tables_dir: str) ->
     from linework.plans import sensors
 
     return sensors.approx_speed_quantiles_per_freeway(sensors.valid_readings(_sensor_lines(spark, tables_dir)))
+
+
+# ---- topic messages -----------------------------------------------------
+
+def topic_late_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from linework.plans import topics
+
+    return topics.late_messages(read_table(spark, tables_dir, "topic_messages"))
+
+
+def approx_distinct_messages_per_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from linework.plans import topics
+
+    return topics.approx_distinct_messages_per_topic(read_table(spark, tables_dir, "topic_messages"))
+
+
+def road_obs_payload_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed readings of the road-observation topic, bad payloads dead-lettered."""
+    from linework.plans import topics
+
+    return topics.run_road_obs_payload_readings(
+        read_table(spark, tables_dir, "topic_messages"), new_work_dir(spark, "road-obs-dead-letters")
+    )
+
+
+# ---- measurement files --------------------------------------------------
+
+def _measurements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from linework.plans import penguins
+
+    return penguins.load_measurements(read_table(spark, tables_dir, "penguin_lines"))
+
+
+def csv_header_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from linework.plans import penguins
+
+    return penguins.csv_header_inventory(read_table(spark, tables_dir, "penguin_lines"))
+
+
+def penguin_species_measure_means(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from linework.plans import penguins
+
+    return penguins.species_measure_means(_measurements(spark, tables_dir))
+
+
+def penguin_measures_typed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed, labelled measurement rows written as a table; the rest quarantined."""
+    from linework.plans import penguins
+
+    return penguins.run_typed_measurements(
+        _measurements(spark, tables_dir), new_work_dir(spark, "penguins-typed"),
+        new_work_dir(spark, "penguins-rejected"),
+    )
+
+
+def penguin_species_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predicted species for every measured row (logistic regression)."""
+    from linework.plans import penguins
+
+    predictions, _ = penguins.species_classifier(_measurements(spark, tables_dir))
+    return predictions
