@@ -247,3 +247,47 @@ def penguin_species_classifier(spark: SparkSession, tables_dir: str) -> DataFram
 
     predictions, _ = penguins.species_classifier(_measurements(spark, tables_dir))
     return predictions
+
+
+# ---- user callbacks -----------------------------------------------------
+
+def udf_scalar(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Indentation width of every indented source line (user callable, tab width 4)."""
+    from linework.plans import callbacks
+
+    return callbacks.indentation(read_table(spark, tables_dir, "code_lines"), tab_width=4)
+
+
+def udtf_generator(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tagged values yielded by a user generator over the number lines."""
+    from linework.plans import callbacks
+
+    return callbacks.generated_routes(read_table(spark, tables_dir, "number_lines"))
+
+
+def udf_with_resource(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Canonical phase names looked up in a per-task SQLite resource."""
+    from linework.plans import callbacks
+
+    return callbacks.canonical_phases(read_table(spark, tables_dir, "moon_phases"))
+
+
+def udaf_mergeable(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Count, mean and max of record ids per key with a mergeable user aggregate."""
+    from linework.plans import callbacks
+
+    return callbacks.record_id_stats(read_table(spark, tables_dir, "keyed_records"))
+
+
+def composite_transform(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Parse-then-route applied to the number lines as one reusable transform."""
+    from linework.plans import callbacks
+
+    return read_table(spark, tables_dir, "number_lines").transform(callbacks.parse_and_route)
+
+
+def values_source(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored phase counts joined to a literal table of the four quarter phases."""
+    from linework.plans import callbacks
+
+    return callbacks.phase_counts_in_order(spark, read_table(spark, tables_dir, "moon_phases"))
