@@ -23,8 +23,6 @@ SENSOR_HEADER = "TIMESTAMP,LATITUDE,LONGITUDE,FREEWAY_ID,FREEWAY_DIR,LANE,SPEED"
 DIRECTIONS = ["N", "S", "E", "W"]
 
 _TIME_PATTERN = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2}) ([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2})$"
-# Pattern letters for unpadded fields: M, d, H, m and s accept one or two digits.
-_TIME_FORMAT = "yyyy-M-d H:m:s"
 _DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 _INTEGER = r"^[+-]?[0-9]+$"
 
@@ -33,13 +31,11 @@ def parse_event_time(text: Column) -> Column:
     """``y-M-d H:m:s`` text as ``timestamp_ntz``; NULL when it does not read so
     (slashes, missing fields, impossible dates such as 2026-02-30).
 
-    The shape is checked with a regular expression, validity with the
-    lenient ``try_to_timestamp`` and the wall-clock value is read with
-    ``to_timestamp_ntz``, which is exact in any session time zone.
+    The shape is checked with a regular expression; the value comes from
+    Spark's own string-to-timestamp cast, which accepts one- or two-digit
+    fields and yields NULL (``try_cast``) for dates that do not exist.
     """
-    fmt = F.lit(_TIME_FORMAT)
-    ok = text.rlike(_TIME_PATTERN) & F.try_to_timestamp(text, fmt).isNotNull()
-    return F.when(ok, F.to_timestamp_ntz(text, fmt))
+    return F.when(text.rlike(_TIME_PATTERN), text.try_cast("timestamp_ntz"))
 
 
 def first_field(line: Column, sep: str = ",") -> Column:
@@ -72,7 +68,11 @@ _LINE_PATTERN = (
 
 
 def _part(text: Column, i: int) -> Column:
-    return F.split_part(text, F.lit(","), F.lit(i))
+    # Field i (1-based) of a line known to have seven fields: a string scan,
+    # no array is built.
+    if i == 1:
+        return F.substring_index(text, ",", 1)
+    return F.substring_index(F.substring_index(text, ",", i), ",", -1)
 
 
 def sensor_line_is_valid(line: Column) -> Column:
@@ -82,10 +82,9 @@ def sensor_line_is_valid(line: Column) -> Column:
     must exist, freeway and lane must fit an int and speed must be >= 0.
     """
     text = strip_trailing_cr(line)
-    fmt = F.lit(_TIME_FORMAT)
     return (
         text.rlike(_LINE_PATTERN)
-        & F.try_to_timestamp(_part(text, 1), fmt).isNotNull()
+        & _part(text, 1).try_cast("timestamp_ntz").isNotNull()
         & _part(text, 4).try_cast("int").isNotNull()
         & _part(text, 6).try_cast("int").isNotNull()
         & (_part(text, 7).try_cast("double") >= 0)
@@ -96,7 +95,7 @@ def typed_reading_columns(line: Column) -> dict[str, Column]:
     """The seven typed fields of a line already known to be valid."""
     text = strip_trailing_cr(line)
     return {
-        "event_time": F.to_timestamp_ntz(_part(text, 1), F.lit(_TIME_FORMAT)),
+        "event_time": _part(text, 1).try_cast("timestamp_ntz"),
         "latitude": _part(text, 2).cast("double"),
         "longitude": _part(text, 3).cast("double"),
         "freeway_id": _part(text, 4).cast("int"),
@@ -110,17 +109,21 @@ def sensor_reject_reason(line: Column) -> Column:
     """Why a sensor line is not a valid reading (NULL when it is valid)."""
     text = strip_trailing_cr(line)
     n = F.size(F.split(text, ",", -1))
+
+    def field(i: int) -> Column:
+        return F.split_part(text, F.lit(","), F.lit(i))
+
     return (
         F.when(sensor_line_is_valid(line), F.lit(None).cast("string"))
         .when(text.isNull() | (text == ""), F.lit("empty line"))
         .when(n != 7, F.concat(F.lit("expected 7 fields, found "), n.cast("string")))
-        .when(parse_event_time(_part(text, 1)).isNull(), F.lit("unreadable time"))
-        .when(_decimal(_part(text, 2)).isNull(), F.lit("bad latitude"))
-        .when(_decimal(_part(text, 3)).isNull(), F.lit("bad longitude"))
-        .when(_integer(_part(text, 4)).isNull(), F.lit("bad freeway id"))
-        .when(~_part(text, 5).isin(*DIRECTIONS), F.lit("bad direction"))
-        .when(_integer(_part(text, 6)).isNull(), F.lit("bad lane"))
-        .when(_decimal(_part(text, 7)).isNull(), F.lit("bad speed"))
+        .when(parse_event_time(field(1)).isNull(), F.lit("unreadable time"))
+        .when(_decimal(field(2)).isNull(), F.lit("bad latitude"))
+        .when(_decimal(field(3)).isNull(), F.lit("bad longitude"))
+        .when(_integer(field(4)).isNull(), F.lit("bad freeway id"))
+        .when(~field(5).isin(*DIRECTIONS), F.lit("bad direction"))
+        .when(_integer(field(6)).isNull(), F.lit("bad lane"))
+        .when(_decimal(field(7)).isNull(), F.lit("bad speed"))
         .otherwise(F.lit("negative speed"))
     )
 

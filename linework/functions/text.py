@@ -17,8 +17,11 @@ def strip_unicode(col: Column) -> Column:
 
 
 def strip_trailing_cr(col: Column) -> Column:
-    """Remove one carriage return at the end of a line (CRLF files)."""
-    return F.regexp_replace(col, F.lit("\r\\z"), F.lit(""))
+    """Remove one carriage return at the end of a line (CRLF files).
+
+    A plain suffix test and substring, so it costs no regular expression.
+    """
+    return F.when(col.endswith("\r"), F.substring(col, F.lit(1), F.length(col) - 1)).otherwise(col)
 
 
 def strip_leading_bom(col: Column) -> Column:

@@ -1,9 +1,11 @@
 """Bounded-memory estimates: distinct counts, quantiles and frequent items.
 
-Distinct counts and quantiles use Spark's own sketches
-(``approx_count_distinct`` is HyperLogLog++, ``percentile_approx`` a
-Greenwald-Khanna summary); both aggregate partially in every task and
-merge, so a hot group costs no more than a small one.
+Distinct counts and quantiles use Spark's own sketches (``hll_sketch_agg``
+is the Apache DataSketches HyperLogLog, exact-ish in its sparse mode for
+small groups and about 1.04/sqrt(2^lgK) relative error beyond;
+``percentile_approx`` is a Greenwald-Khanna summary). Both aggregate
+partially in every task and merge, so a hot group costs no more than a
+small one, and the HLL sketches themselves can be kept and unioned later.
 
 Spark has no frequent-items sketch, so ``frequent_items`` builds a
 Misra-Gries summary per task over Arrow batches (counts of one batch,
@@ -22,9 +24,14 @@ from pyspark.sql import functions as F
 
 
 def approx_distinct(df: DataFrame, group: list[str], value: Column, out: str,
-                    rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct values per group, as a double."""
-    return df.groupBy(*group).agg(F.approx_count_distinct(value, rsd).cast("double").alias(out))
+                    lg_config_k: int = 16) -> DataFrame:
+    """HyperLogLog estimate of distinct values per group, as a double.
+
+    ``value`` must be a string, integer or binary column; ``lg_config_k``
+    sets the sketch size (16: 2^16 slots, about 0.4% relative error).
+    """
+    sketch = F.hll_sketch_agg(value, lg_config_k)
+    return df.groupBy(*group).agg(F.hll_sketch_estimate(sketch).cast("double").alias(out))
 
 
 def approx_quantiles(df: DataFrame, group: list[str], value: str, quantiles: dict[str, float],

@@ -82,16 +82,19 @@ def run_typed_measurements(rows: DataFrame, table_dir: str, quarantine_dir: str)
     return rows.sparkSession.read.parquet(table_dir)
 
 
-def species_classifier(rows: DataFrame, holdout_fraction: float = 0.2, seed: int = 7):
-    """Train a multinomial logistic regression on labelled measured rows and
-    predict a species for every measured row.
-
-    Rows are split into training and held-out sets by a hash of (path,
-    line_no), so the split is stable across runs and partitionings.
-    Returns (predictions, held_out_accuracy); predictions are
-    (path, line_no, predicted_species).
+def species_classifier(rows: DataFrame, holdout_fraction: float = 0.2, seed: int = 7,
+                       evaluate: bool = False):
+    """Train a Gaussian naive Bayes model on labelled measured rows and predict a
+    species for every measured row.
+
+    Training is one aggregation pass (per-class means and variances of the
+    four measures), so it scales like a group-by. Rows are split into
+    training and held-out sets by a hash of (path, line_no), stable across
+    runs and partitionings. Returns (predictions, held_out_accuracy);
+    predictions are (path, line_no, predicted_species) and the accuracy is
+    computed only when ``evaluate`` is set (otherwise None).
     """
-    from pyspark.ml.classification import LogisticRegression
+    from pyspark.ml.classification import NaiveBayes
     from pyspark.ml.feature import VectorAssembler
 
     measured = _measured(rows).where(F.col("_measured")).select(
@@ -103,12 +106,12 @@ def species_classifier(rows: DataFrame, holdout_fraction: float = 0.2, seed: int
         {"label": F.col("species").cast("double"), "_bucket": bucket}
     )
     train = labelled.where(F.col("_bucket") >= holdout_fraction)
-    held = labelled.where(F.col("_bucket") < holdout_fraction)
-    model = LogisticRegression(maxIter=200, regParam=0.0, family="multinomial").fit(train)
-    scored_held = model.transform(held)
-    total = scored_held.count()
-    right = scored_held.where(F.col("prediction") == F.col("label")).count()
-    accuracy = right / total if total else float("nan")
+    model = NaiveBayes(modelType="gaussian").fit(train)
+    accuracy = None
+    if evaluate:
+        held = model.transform(labelled.where(F.col("_bucket") < holdout_fraction))
+        stats = held.agg(F.count(F.lit(1)).alias("n"), F.sum((F.col("prediction") == F.col("label")).cast("int")).alias("right")).collect()[0]
+        accuracy = stats["right"] / stats["n"] if stats["n"] else float("nan")
     predictions = model.transform(assembled).select(
         "path", "line_no", F.col("prediction").cast("int").cast("string").alias("predicted_species")
     )

@@ -157,10 +157,13 @@ def file_quality_report(lines: DataFrame, chunk_span: int = 1_000_000) -> DataFr
     )
 
 
-def approx_distinct_sensors_per_freeway(readings: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct sensors (latitude, longitude, direction, lane) per freeway."""
+def approx_distinct_sensors_per_freeway(readings: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """Estimated distinct sensors (latitude, longitude, direction, lane) per freeway.
+
+    A sensor is hashed to one 64-bit value before it enters the sketch.
+    """
     sensor = F.xxhash64("latitude", "longitude", "direction", "lane")
-    return approx_distinct(readings, ["freeway_id"], sensor, "sensors_estimate", rsd)
+    return approx_distinct(readings, ["freeway_id"], sensor, "sensors_estimate", lg_config_k)
 
 
 def approx_speed_quantiles_per_freeway(readings: DataFrame, accuracy: int = 10_000) -> DataFrame:

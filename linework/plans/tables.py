@@ -242,7 +242,7 @@ def penguin_measures_typed(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def penguin_species_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Predicted species for every measured row (logistic regression)."""
+    """Predicted species for every measured row (Gaussian naive Bayes)."""
     from linework.plans import penguins
 
     predictions, _ = penguins.species_classifier(_measurements(spark, tables_dir))

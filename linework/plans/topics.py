@@ -45,9 +45,9 @@ def late_messages(messages: DataFrame, chunk_span: int = 1_000_000) -> DataFrame
     )
 
 
-def approx_distinct_messages_per_topic(messages: DataFrame, rsd: float = 0.004) -> DataFrame:
-    """HyperLogLog++ estimate of distinct message ids per topic."""
-    return approx_distinct(messages, ["topic"], F.col("message_id"), "messages_estimate", rsd)
+def approx_distinct_messages_per_topic(messages: DataFrame, lg_config_k: int = 16) -> DataFrame:
+    """HyperLogLog estimate of distinct message ids per topic."""
+    return approx_distinct(messages, ["topic"], F.col("message_id"), "messages_estimate", lg_config_k)
 
 
 def unique_messages(messages: DataFrame, topic: str | None = None) -> DataFrame:

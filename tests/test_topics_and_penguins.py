@@ -74,7 +74,7 @@ def test_means_typed_and_classifier(spark, sf):
     typed = penguins.typed_measurements(rows)
     untyped = penguins.untyped_measurements(rows)
     assert typed.count() + untyped.count() == rows.count()
-    predictions, accuracy = penguins.species_classifier(rows)
+    predictions, accuracy = penguins.species_classifier(rows, evaluate=True)
     assert accuracy >= 0.9
     assert predictions.select("predicted_species").distinct().count() <= 3
 
