@@ -16,3 +16,19 @@ Layout:
 """
 
 __version__ = "0.1.0"
+
+
+def _ship_by_value() -> None:
+    # Python tasks (Arrow-batched user code, sketches, SQLite reads) run in
+    # worker processes that may not have this package installed; pickling
+    # its functions by value makes every task self-contained.
+    import sys
+
+    try:
+        from pyspark import cloudpickle
+    except ImportError:
+        return
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+_ship_by_value()
