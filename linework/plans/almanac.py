@@ -46,16 +46,10 @@ def full_moons_in_year_or_undated(spark: SparkSession, paths: str | list[str], t
     return phases_in_year_or_undated(moon_phase_multi_select(spark, paths), term, year)
 
 
-# Independent statements over a ``moon_phases`` view of the stored rows.
-MOON_PHASE_MULTI_SELECT_SQL = """
-SELECT phase_emoji, peak_datetime, phase FROM moon_phases
-UNION ALL
-SELECT phase_emoji, NULL AS peak_datetime, phase FROM moon_phases
+REPEAT_ROWS_SQL = """
+SELECT id AS value FROM (SELECT id, unnest(range(greatest(id, 0))) AS copy FROM moon_phases)
 """
 
-FULL_MOONS_2018_OR_UNDATED_SQL = f"""
-SELECT * FROM ({MOON_PHASE_MULTI_SELECT_SQL})
-WHERE contains(phase, 'Full') AND (peak_datetime IS NULL OR contains(peak_datetime, '2018'))
+EXPAND_RANGE_SQL = """
+SELECT unnest(range(greatest(id, 0))) AS value FROM moon_phases
 """
-
-SQLITE_SCAN_SQL = "SELECT db_file, id, phase_emoji, peak_datetime, phase FROM moon_phases"

@@ -166,3 +166,36 @@ WITH {_PARSED_NUMBERS_CTE}
 SELECT 3.7 * coalesce(sum(CAST(value AS DOUBLE) * CAST(value AS DOUBLE)), 0.0) AS total
 FROM parsed_numbers WHERE value IS NOT NULL AND value % 2 = 0 AND value > 0
 """
+
+MAP_ROWS_SQL = f"""
+WITH {_PARSED_NUMBERS_CTE}
+SELECT value, CAST(value AS DOUBLE) * 3.7 AS scaled FROM parsed_numbers WHERE value IS NOT NULL
+"""
+
+FILTER_ROWS_SQL = f"""
+WITH {_PARSED_NUMBERS_CTE}
+SELECT value FROM parsed_numbers WHERE value IS NOT NULL AND value % 2 = 0
+"""
+
+WITH_KEYS_SQL = f"""
+WITH {_PARSED_NUMBERS_CTE}
+SELECT CASE WHEN value % 2 = 0 THEN 'even' ELSE 'odd' END AS key, value
+FROM parsed_numbers WHERE value IS NOT NULL
+"""
+
+GLOBAL_SUM_SQL = f"""
+WITH {_PARSED_NUMBERS_CTE}
+SELECT CAST(coalesce(sum(value), 0) AS BIGINT) AS total FROM parsed_numbers
+"""
+
+SUM_PER_KEY_SQL = f"""
+WITH {_PARSED_NUMBERS_CTE}
+SELECT path, CAST(sum(value) AS BIGINT) AS total FROM parsed_numbers WHERE value IS NOT NULL GROUP BY path
+"""
+
+UNION_ALL_SQL = f"""
+WITH {_PARSED_NUMBERS_CTE}
+SELECT value FROM parsed_numbers WHERE value IS NOT NULL AND value % 2 = 0
+UNION ALL
+SELECT value FROM parsed_numbers WHERE value IS NOT NULL AND value % 2 <> 0
+"""

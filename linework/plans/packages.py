@@ -144,3 +144,9 @@ SELECT path, line_no,
 FROM code_lines
 WHERE starts_with(line, 'import') AND strpos(substr(line, 7), ';') > 1
 """
+
+KEYWORD_HITS_SQL = """
+SELECT path, line_no, 'import' AS term FROM code_lines WHERE contains(line, 'import')
+UNION ALL
+SELECT path, line_no, 'static' AS term FROM code_lines WHERE contains(line, 'static')
+"""

@@ -9,7 +9,7 @@ the hot freeway (a tenth of all readings) from landing in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from linework.functions.events import (
@@ -107,56 +107,6 @@ def out_of_order_lines(lines: DataFrame, chunk_span: int = 1_000_000) -> DataFra
     )
 
 
-def file_quality_report(lines: DataFrame, chunk_span: int = 1_000_000) -> DataFrame:
-    """Per file: data lines, valid, invalid, late and re-sent lines, and whether the
-    header is right. Each measure is reduced to one row per file before the
-    per-file tables are joined, so the joins are small."""
-    header = strip_trailing_cr(strip_leading_bom(F.col("line")))
-    base = (
-        lines.select(
-            "file_name", "line_no",
-            F.when(F.col("line_no") >= 1, sensor_line_is_valid(F.col("line"))).alias("ok"),
-            F.when(F.col("line_no") == 0, header == F.lit(SENSOR_HEADER)).alias("header_ok"),
-        )
-        .groupBy("file_name")
-        .agg(
-            F.count(F.when(F.col("line_no") >= 1, F.lit(1))).alias("lines"),
-            F.count(F.when(F.col("ok"), F.lit(1))).alias("valid"),
-            F.coalesce(F.bool_and("header_ok"), F.lit(False)).alias("header_ok"),
-        )
-    )
-    late = out_of_order_lines(lines, chunk_span).groupBy("file_name").agg(
-        F.count(F.lit(1)).alias("late")
-    )
-    # A line is re-sent when it equals the stored line one position earlier.
-    # Pair every line with its predecessor by grouping on (file, position)
-    # instead of a per-file window, so no file has to fit in one task.
-    current = lines.where(F.col("line_no") >= 2).select(
-        "file_name", "line_no", F.col("line").alias("cur"), F.lit(None).cast("string").alias("prev")
-    )
-    previous = lines.where(F.col("line_no") >= 1).select(
-        "file_name", (F.col("line_no") + 1).alias("line_no"),
-        F.lit(None).cast("string").alias("cur"), F.col("line").alias("prev"),
-    )
-    pairs = current.unionByName(previous).groupBy("file_name", "line_no").agg(
-        F.count("cur").alias("n"), F.max("cur").alias("cur"), F.max("prev").alias("prev")
-    )
-    repeated = pairs.groupBy("file_name").agg(
-        F.sum(F.when(F.col("cur") == F.col("prev"), F.col("n")).otherwise(F.lit(0))).alias("repeated")
-    )
-    return (
-        base.join(late, "file_name", "left")
-        .join(repeated, "file_name", "left")
-        .select(
-            "file_name", "lines", "valid",
-            (F.col("lines") - F.col("valid")).alias("invalid"),
-            F.coalesce("late", F.lit(0)).cast("bigint").alias("late"),
-            F.coalesce("repeated", F.lit(0)).cast("bigint").alias("repeated"),
-            "header_ok",
-        )
-    )
-
-
 def approx_distinct_sensors_per_freeway(readings: DataFrame, lg_config_k: int = 14) -> DataFrame:
     """Estimated distinct sensors (latitude, longitude, direction, lane) per freeway.
 
@@ -252,3 +202,63 @@ SELECT file_name, line_no, event_time,
        CAST(date_diff('second', event_time, latest_before) AS BIGINT) AS lag_seconds
 FROM prior WHERE latest_before > event_time
 """
+
+
+def file_quality_report(lines: DataFrame, chunk_span: int = 1_000_000) -> DataFrame:
+    """Per file: data lines, valid, invalid, late and re-sent lines, header check.
+
+    One windowed pass over (file, chunk of line numbers) finds, for every
+    row, the latest earlier time and the line one position before; a small
+    per-chunk table carries both across chunk borders. The table is read
+    twice (rows and chunk summary) instead of once per measure.
+    """
+    is_data = F.col("line_no") >= 1
+    base = lines.select(
+        "file_name", "line_no", "line",
+        F.when(is_data, leading_event_time(F.col("line"))).alias("event_time"),
+        (is_data & sensor_line_is_valid(F.col("line"))).alias("ok"),
+        F.when(F.col("line_no") == 0, strip_trailing_cr(strip_leading_bom(F.col("line"))) == F.lit(SENSOR_HEADER))
+        .alias("header_ok"),
+        F.floor(F.col("line_no") / F.lit(chunk_span)).alias("_chunk"),
+    )
+    part = ["file_name", "_chunk"]
+    w = Window.partitionBy(*part).orderBy("line_no")
+    scanned = base.withColumns({
+        "_inside_max": F.max("event_time").over(w.rangeBetween(Window.unboundedPreceding, -1)),
+        "_prev_line": F.first("line").over(w.rangeBetween(-1, -1)),
+    })
+    summary = base.groupBy(*part).agg(
+        F.max("event_time").alias("_chunk_max"),
+        F.max("line_no").alias("_last_no"),
+        F.max_by("line", "line_no").alias("_last_line"),
+    )
+    before = Window.partitionBy("file_name").orderBy("_chunk")
+    carry = summary.select(
+        *part,
+        F.max("_chunk_max").over(before.rowsBetween(Window.unboundedPreceding, -1)).alias("_carry_max"),
+        F.lag("_last_no").over(before).alias("_carry_no"),
+        F.lag("_last_line").over(before).alias("_carry_line"),
+    )
+    rows = scanned.join(carry, part, "left")
+    prior = F.greatest("_inside_max", "_carry_max")
+    previous = F.coalesce(
+        F.col("_prev_line"), F.when(F.col("_carry_no") == F.col("line_no") - 1, F.col("_carry_line"))
+    )
+    late = F.col("event_time").isNotNull() & (prior > F.col("event_time"))
+    repeated = (F.col("line_no") >= 2) & (previous == F.col("line"))
+    return (
+        rows.groupBy("file_name")
+        .agg(
+            F.count(F.when(is_data, F.lit(1))).alias("lines"),
+            F.count(F.when(F.col("ok"), F.lit(1))).alias("valid"),
+            F.count(F.when(late, F.lit(1))).alias("late"),
+            F.count(F.when(repeated, F.lit(1))).alias("repeated"),
+            F.coalesce(F.bool_and("header_ok"), F.lit(False)).alias("header_ok"),
+        )
+        .select(
+            "file_name", "lines", "valid", (F.col("lines") - F.col("valid")).alias("invalid"),
+            "late", "repeated", "header_ok",
+        )
+    )
+
+PARSE_EVENT_TIME_SQL = f"WITH {_TIMED_CTE} SELECT file_name, line_no, event_time FROM timed"

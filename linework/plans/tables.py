@@ -7,6 +7,7 @@ session's shared checkpoint root.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from linework.plans import packages
 from linework.session import new_work_dir
@@ -291,3 +292,88 @@ def values_source(spark: SparkSession, tables_dir: str) -> DataFrame:
     from linework.plans import callbacks
 
     return callbacks.phase_counts_in_order(spark, read_table(spark, tables_dir, "moon_phases"))
+
+
+# ---- building blocks on the tables ---------------------------------------
+
+def _numbers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from linework.plans import numbers
+
+    return numbers.accepted_numbers(read_table(spark, tables_dir, "number_lines"))
+
+
+def map_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(value, scaled): every parsed number with its value times 3.7."""
+    from linework.operators.transforms import map_rows as apply_map
+
+    return apply_map(_numbers(spark, tables_dir).select("value"), scaled=F.col("value") * F.lit(3.7))
+
+
+def filter_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(value): the parsed numbers that are even."""
+    from linework.operators.transforms import filter_rows as keep
+
+    return keep(_numbers(spark, tables_dir).select("value"), F.pmod("value", F.lit(2)) == 0)
+
+
+def repeat_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(value): every almanac row id n repeated n times (none for n <= 0)."""
+    from linework.operators.transforms import repeat_rows as repeat
+
+    return repeat(read_table(spark, tables_dir, "moon_phases").select("id"), "id").select("value")
+
+
+def with_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(key, value): every parsed number keyed by its parity label."""
+    from linework.functions.numbers import parity_tag
+    from linework.operators.transforms import with_keys as key_by
+
+    return key_by(_numbers(spark, tables_dir).select("value"), parity_tag(F.col("value"))).select("key", "value")
+
+
+def global_sum(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(total): the sum of all parsed numbers, 0 when there are none."""
+    from linework.operators.aggregates import global_sum as total
+
+    return total(_numbers(spark, tables_dir), "value")
+
+
+def sum_per_key(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(path, total): the sum of the parsed numbers of each number file."""
+    from linework.operators.aggregates import sum_per_key as per_key
+
+    return per_key(_numbers(spark, tables_dir), "path", "value")
+
+
+def union_all(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(value): the even output and the odd output of the routed numbers, as one bag."""
+    from linework.operators.transforms import select_tag, union_all as union
+    from linework.plans import numbers
+
+    routed = numbers.route_numbers(_numbers(spark, tables_dir)).where(F.col("tag") != "all")
+    return union(select_tag(routed, "even"), select_tag(routed, "odd"))
+
+
+def keyword_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(path, line_no, term): one row per source line and listed keyword it contains."""
+    from linework.functions.text import keyword_hits as hits
+
+    lines = read_table(spark, tables_dir, "code_lines")
+    return lines.select("path", "line_no", F.explode(hits(F.col("line"), ["import", "static"])).alias("term"))
+
+
+def parse_event_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(file_name, line_no, event_time): the first field of every data line as a time."""
+    from linework.functions.events import leading_event_time
+
+    lines = read_table(spark, tables_dir, "sensor_lines").where(F.col("line_no") >= 1)
+    return lines.select("file_name", "line_no", leading_event_time(F.col("line")).alias("event_time"))
+
+
+def format_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(line): each package prefix count rendered as a JSON text line."""
+    from linework.functions.text import format_record
+    from linework.plans import packages as pk
+
+    counts = pk.package_prefix_counts(read_table(spark, tables_dir, "code_lines"))
+    return counts.select(format_record("package", "uses").alias("line"))

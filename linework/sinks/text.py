@@ -88,6 +88,8 @@ def multi_sink(df: DataFrame, sinks: list[Callable[[DataFrame], object]],
 
 
 def _batch_writer(folder: str, prefix: str, suffix: str):
+    import uuid
+
     import pyarrow as pa
     import pyarrow.fs as pafs
 
@@ -106,7 +108,9 @@ def _batch_writer(folder: str, prefix: str, suffix: str):
         names, counts = [], []
         for b in sorted(pending):
             name = f"{prefix}-{b:010d}{suffix}"
-            tmp = f"{base}/.{name}.tmp"
+            # A private temporary name per attempt: a retried or speculative
+            # attempt never writes into another attempt's file.
+            tmp = f"{base}/.{name}.{uuid.uuid4().hex}.tmp"
             with fs.open_output_stream(tmp) as out:
                 out.write(("".join(f"{x}\n" for x in pending[b])).encode("utf-8"))
             fs.move(tmp, f"{base}/{name}")

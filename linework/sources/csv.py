@@ -12,7 +12,8 @@ Two entry points:
 
 * ``read_csv_files`` reads files; each file is read whole (CSV measurement
   files are small), so its header travels with its lines and no join is
-  needed.
+  needed. Without a column list the headers are read once more first, to
+  collect the union of their names.
 * ``bind_csv_lines`` takes a table of (path, line_no, line) rows and joins
   every line to its file's header row.
 """
@@ -52,17 +53,15 @@ def csv_fields(line: Column) -> Column:
     )
 
 
-def _union_names(headers: DataFrame) -> tuple[list[str], int]:
-    # The distinct header names and the widest header: a handful of values,
-    # whatever the number of files or rows.
+def _union_names(headers: DataFrame) -> list[str]:
+    # The distinct header names, in order of first position: a handful of
+    # values whatever the number of files or rows.
     names = headers.select(F.posexplode("names").alias("pos", "name"))
     stats = names.groupBy("name").agg(F.min("pos").alias("first_pos")).orderBy("first_pos", "name")
-    rows = stats.collect()
-    width_row = headers.agg(F.max(F.size("names")).alias("w")).collect()[0]
-    return [r["name"] for r in rows], int(width_row["w"] or 0)
+    return [r["name"] for r in stats.collect()]
 
 
-def _bind(data: DataFrame, columns: list[str], width: int, keep: list[str]) -> DataFrame:
+def _bind(data: DataFrame, columns: list[str], keep: list[str]) -> DataFrame:
     staged = data.withColumn("_fields", csv_fields(F.col("line")))
     out = [F.col(c) for c in keep]
     for name in columns:
@@ -83,12 +82,12 @@ def bind_csv_lines(lines: DataFrame, header_line_no: int = 1,
         .select("path", header_names(strip_trailing_cr(F.col("line"))).alias("names"))
         .dropDuplicates(["path"])
     )
-    union, width = _union_names(headers)
+    names = columns or _union_names(headers)
     data = lines.where(F.col("line_no") > header_line_no).select(
         "path", "line_no", strip_trailing_cr(F.col("line")).alias("line")
     )
     joined = data.join(headers, "path", "inner")
-    return _bind(joined, columns or union, width, ["path", "line_no"])
+    return _bind(joined, names, ["path", "line_no"])
 
 
 def read_csv_files(spark: SparkSession, roots: str | list[str], columns: list[str] | None = None,
@@ -107,7 +106,7 @@ def read_csv_files(spark: SparkSession, roots: str | list[str], columns: list[st
         _split_file_lines(F.col("value")).alias("lines"),
     )
     files = files.withColumn("names", header_names(strip_trailing_cr(F.get(F.col("lines"), 0))))
-    union, width = _union_names(files.select("names"))
+    names = columns or _union_names(files.select("names"))
     data = files.select(
         "path", "names", F.posexplode("lines").alias("pos", "raw")
     ).where(F.col("pos") >= 1)
@@ -115,4 +114,4 @@ def read_csv_files(spark: SparkSession, roots: str | list[str], columns: list[st
         "path", "names", (F.col("pos") + 1).cast("bigint").alias("line_no"),
         strip_trailing_cr(F.col("raw")).alias("line"),
     )
-    return _bind(data, columns or union, width, ["path", "line_no"])
+    return _bind(data, names, ["path", "line_no"])

@@ -113,8 +113,10 @@ def hourly_counts(spark: SparkSession, source: str, changes_dir: str, checkpoint
     state into distinct messages and deliveries per topic and hour.
     """
     messages = stream_messages(spark, source, max_files_per_trigger=max_files_per_trigger)
+    # A one-hour tumbling window keeps the wall-clock (timestamp_ntz) type,
+    # independent of the session time zone.
     per_message = messages.groupBy(
-        "topic", F.date_trunc("hour", "publish_time").alias("hour_start"), "message_id"
+        "topic", F.window("publish_time", "1 hour").start.alias("hour_start"), "message_id"
     ).agg(F.count(F.lit(1)).alias("deliveries"))
     return run_until_caught_up(
         per_message.writeStream.outputMode("update").foreachBatch(upsert_log_writer(changes_dir)),

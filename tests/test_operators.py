@@ -38,9 +38,9 @@ def test_even_sum_example(spark):
 
 def test_grep_and_field_default(spark):
     # Made-up source lines.
-    lines = values_source(spark, ["import org.apache.beam.x;", "import java.util;", "  import a;", "x"], "line string")
+    lines = values_source(spark, ["import org.kalum.core.x;", "import java.util;", "  import a;", "x"], "line string")
     assert T.grep_prefix(lines, "import").count() == 2
-    assert T.grep_contains(lines, ["import", "beam"]).count() == 1
+    assert T.grep_contains(lines, ["import", "kalum"]).count() == 1
     rows = values_source(spark, [("Full Moon", "2018-01-02"), ("Full Moon", None), ("Full Moon", "2017-12-03")],
                          "phase string, peak string")
     assert T.filter_field_default(rows, "peak", "2018", default="2018").count() == 2
@@ -72,9 +72,9 @@ def test_sum_count_top_k(spark):
 
 
 def test_keyword_hits_once_per_line(spark):
-    lines = values_source(spark, ["beam beam java", "java", "none"], "line string")
-    hits = lines.select(F.explode(keyword_hits(F.col("line"), ["beam", "java"])).alias("t"))
-    assert_same_rows(hits.groupBy("t").count(), [("beam", 1), ("java", 2)])
+    lines = values_source(spark, ["kalum kalum java", "java", "none"], "line string")
+    hits = lines.select(F.explode(keyword_hits(F.col("line"), ["kalum", "java"])).alias("t"))
+    assert_same_rows(hits.groupBy("t").count(), [("kalum", 1), ("java", 2)])
 
 
 def test_unicode_strip_and_records(spark):

@@ -102,3 +102,33 @@ def test_parse_plan_is_jvm_only_and_pushed_down(spark, sf):
     plan = sensors.valid_readings(lines)._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan
     assert "GreaterThanOrEqual(line_no,1)" in plan
+
+
+def test_quality_report_brute_force(spark, odd):
+    from collections import defaultdict
+
+    from linework.functions.events import SENSOR_HEADER
+
+    lines = spark.read.parquet(f"{odd}/sensor_lines.parquet")
+    valid = {(r.file_name, r.line_no) for r in sensors.valid_readings(lines).select("file_name", "line_no").collect()}
+    timed = {(r.file_name, r.line_no): r.event_time for r in sensors.timed_lines(lines).collect()}
+    rows = lines.collect()
+    by_file = defaultdict(list)
+    for r in rows:
+        by_file[r.file_name].append(r)
+    expected = []
+    for f, rs in by_file.items():
+        at = {r.line_no: r.line for r in rs}
+        data = [r for r in rs if r.line_no >= 1]
+        late = 0
+        for r in data:
+            t = timed.get((f, r.line_no))
+            earlier = [timed[(f, x.line_no)] for x in data if x.line_no < r.line_no and (f, x.line_no) in timed]
+            if t is not None and earlier and max(earlier) > t:
+                late += 1
+        repeated = sum(1 for r in rs if r.line_no >= 2 and at.get(r.line_no - 1) == r.line)
+        heads = [r.line for r in rs if r.line_no == 0]
+        header_ok = bool(heads) and all(h.removeprefix("﻿").removesuffix("\r") == SENSOR_HEADER for h in heads)
+        n_valid = sum(1 for r in data if (f, r.line_no) in valid)
+        expected.append((f, len(data), n_valid, len(data) - n_valid, late, repeated, header_ok))
+    assert_same_rows(sensors.file_quality_report(lines, chunk_span=64), expected)

@@ -45,7 +45,7 @@ def test_dedup_and_hourly_state_survive_restart(spark, sf, tmp_path):
         F.max("topic"), F.max("publish_time"), F.max("ordering_key"), F.max("payload"),
         F.count(F.lit(1)), F.max("delivery_attempt")).collect()
     assert_same_rows(topics.deduplicated_table(spark, str(tmp_path / "d")), expected)
-    hourly = msgs.groupBy("topic", F.date_trunc("hour", "publish_time")).agg(
+    hourly = msgs.groupBy("topic", F.window("publish_time", "1 hour").start).agg(
         F.count_distinct("message_id"), F.count(F.lit(1))).collect()
     assert_same_rows(topics.hourly_results(spark, str(tmp_path / "h")), hourly)
 
