@@ -209,8 +209,9 @@ def file_quality_report(lines: DataFrame, chunk_span: int = 1_000_000) -> DataFr
 
     One windowed pass over (file, chunk of line numbers) finds, for every
     row, the latest earlier time and the line one position before; a small
-    per-chunk table carries both across chunk borders. The table is read
-    twice (rows and chunk summary) instead of once per measure.
+    per-chunk table carries the latest time across chunk borders and a
+    small table of border lines gives the predecessor of each chunk's first
+    line. All aggregations stay hash aggregations.
     """
     is_data = F.col("line_no") >= 1
     base = lines.select(
@@ -227,22 +228,22 @@ def file_quality_report(lines: DataFrame, chunk_span: int = 1_000_000) -> DataFr
         "_inside_max": F.max("event_time").over(w.rangeBetween(Window.unboundedPreceding, -1)),
         "_prev_line": F.first("line").over(w.rangeBetween(-1, -1)),
     })
-    summary = base.groupBy(*part).agg(
-        F.max("event_time").alias("_chunk_max"),
-        F.max("line_no").alias("_last_no"),
-        F.max_by("line", "line_no").alias("_last_line"),
-    )
-    before = Window.partitionBy("file_name").orderBy("_chunk")
-    carry = summary.select(
-        *part,
-        F.max("_chunk_max").over(before.rowsBetween(Window.unboundedPreceding, -1)).alias("_carry_max"),
-        F.lag("_last_no").over(before).alias("_carry_no"),
-        F.lag("_last_line").over(before).alias("_carry_line"),
-    )
-    rows = scanned.join(carry, part, "left")
+    # Per chunk: the running maximum time of the chunks before it, and the
+    # stored line just before the chunk's first line number. Both live in one
+    # small table keyed like the window, so joining it back needs no new
+    # shuffle of the rows (and is a broadcast while it is small).
+    summary = base.groupBy(*part).agg(F.max("event_time").alias("_chunk_max"))
+    before = Window.partitionBy("file_name").orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    carry = summary.select(*part, F.max("_chunk_max").over(before).alias("_carry_max"))
+    border = lines.where(F.pmod(F.col("line_no") + 1, F.lit(chunk_span)) == 0).select(
+        "file_name", F.floor((F.col("line_no") + 1) / F.lit(chunk_span)).alias("_chunk"),
+        F.col("line").alias("_border_line"),
+    ).distinct()
+    rows = scanned.join(carry.join(border, part, "full"), part, "left")
     prior = F.greatest("_inside_max", "_carry_max")
     previous = F.coalesce(
-        F.col("_prev_line"), F.when(F.col("_carry_no") == F.col("line_no") - 1, F.col("_carry_line"))
+        F.col("_prev_line"),
+        F.when(F.col("line_no") == F.col("_chunk") * F.lit(chunk_span), F.col("_border_line")),
     )
     late = F.col("event_time").isNotNull() & (prior > F.col("event_time"))
     repeated = (F.col("line_no") >= 2) & (previous == F.col("line"))

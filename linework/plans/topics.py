@@ -51,22 +51,27 @@ def approx_distinct_messages_per_topic(messages: DataFrame, lg_config_k: int = 1
 
 
 def unique_messages(messages: DataFrame, topic: str | None = None) -> DataFrame:
-    """One row per message id (optionally of one topic)."""
+    """One row per message id (optionally of one topic).
+
+    Every delivery of a message carries the same content, so de-duplicating
+    on all selected columns equals de-duplicating on the id; grouping on
+    keys only keeps it a hash aggregation (no sort of the messages).
+    """
     if topic is not None:
         messages = messages.where(F.col("topic") == F.lit(topic))
-    return messages.dropDuplicates(["message_id"])
+    return messages.distinct()
 
 
 def road_obs_readings(messages: DataFrame) -> DataFrame:
     """(message_id, typed reading) for each road-observation message with a valid payload."""
-    once = unique_messages(messages.select("message_id", "topic", "payload"), ROAD_OBS_TOPIC)
-    return sensor_readings(once, "payload").select("message_id", *READING_FIELDS)
+    road = messages.where(F.col("topic") == F.lit(ROAD_OBS_TOPIC)).select("message_id", "payload")
+    return sensor_readings(unique_messages(road), "payload").select("message_id", *READING_FIELDS)
 
 
 def road_obs_dead_letters(messages: DataFrame) -> DataFrame:
     """(message_id, payload, reason) for road-observation messages that do not parse."""
-    once = unique_messages(messages.select("message_id", "topic", "payload"), ROAD_OBS_TOPIC)
-    return sensor_rejects(once, "payload").select("message_id", "payload", "reason")
+    road = messages.where(F.col("topic") == F.lit(ROAD_OBS_TOPIC)).select("message_id", "payload")
+    return sensor_rejects(unique_messages(road), "payload").select("message_id", "payload", "reason")
 
 
 def run_road_obs_payload_readings(messages: DataFrame, dead_letter_dir: str) -> DataFrame:

@@ -78,3 +78,10 @@ def test_sqlite_splits_cover_every_row(spark, tmp_path):
     _make_db(tmp_path / "db" / "big.db", rows)
     got = sqlite_scan(spark, str(tmp_path / "db"), "moon_phases", ["id"], "id bigint", rows_per_split=7)
     assert sorted(r.id for r in got.collect()) == list(range(1, 101))
+
+
+def test_byte_order_mark_handling(spark, tmp_path):
+    _write(tmp_path / "bom" / "a.txt", "﻿first\nsecond\n")
+    assert sorted(r.line for r in text_scan(spark, str(tmp_path / "bom")).collect()) == ["first", "second"]
+    kept = sorted(r.line for r in numbered_lines(spark, str(tmp_path / "bom")).collect())
+    assert kept == ["second", "﻿first"]
