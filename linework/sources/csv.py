@@ -80,7 +80,7 @@ def bind_csv_lines(lines: DataFrame, header_line_no: int = 1,
     headers = (
         lines.where(F.col("line_no") == header_line_no)
         .select("path", header_names(strip_trailing_cr(F.col("line"))).alias("names"))
-        .dropDuplicates(["path"])
+        .distinct()
     )
     names = columns or _union_names(headers)
     data = lines.where(F.col("line_no") > header_line_no).select(
