@@ -15,7 +15,7 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StructType, _parse_datatype_string
+from pyspark.sql.types import DataType, StringType, StructField, StructType
 
 
 @dataclass(frozen=True)
@@ -62,11 +62,10 @@ def udtf_generator(
     import pyarrow as pa
 
     if isinstance(schema, str):
-        schema = _parse_datatype_string(schema)
+        schema = DataType.fromDDL(schema)
     names = [f.name for f in schema.fields]
     types = [_arrow_type(f.dataType) for f in schema.fields]
-    out_schema = StructType(([] if tag is None else [_parse_datatype_string(f"{tag} string").fields[0]])
-                            + list(schema.fields))
+    out_schema = StructType(([] if tag is None else [StructField(tag, StringType())]) + list(schema.fields))
 
     def run(batches):
         for batch in batches:
@@ -106,9 +105,9 @@ def udf_with_resource(
     import pyarrow as pa
 
     if isinstance(return_type, str):
-        return_type = _parse_datatype_string(return_type)
+        return_type = DataType.fromDDL(return_type)
     out_type = _arrow_type(return_type)
-    out_schema = StructType(df.schema.fields + [_parse_datatype_string(f"`{out}` {return_type.simpleString()}").fields[0]])
+    out_schema = StructType(df.schema.fields + [StructField(out, return_type)])
 
     def run(batches):
         resource = open_resource()
@@ -151,7 +150,8 @@ def udaf_mergeable(
     return_type: DataType | str,
     out: str = "result",
 ) -> DataFrame:
-    """Aggregate per key with a user ``CombineFn``, combining partially first.
+    """Aggregate per key (compared as text) with a user ``CombineFn``, combining
+    partially first.
 
     Every task folds its rows into one accumulator per key (the partial
     step); only the pickled accumulators are shuffled, so a hot key sends
@@ -162,9 +162,9 @@ def udaf_mergeable(
     import pyarrow as pa
 
     if isinstance(return_type, str):
-        return_type = _parse_datatype_string(return_type)
+        return_type = DataType.fromDDL(return_type)
     value_col = F.col(value) if isinstance(value, str) else value
-    slim = df.select(F.col(key).alias("_key"), value_col.alias("_value"))
+    slim = df.select(F.col(key).cast("string").alias("_key"), value_col.alias("_value"))
 
     def partial(batches):
         accs: dict[Any, Any] = {}
@@ -181,10 +181,7 @@ def udaf_mergeable(
         )
 
     partials = slim.mapInArrow(partial, "_key string, _acc binary")
-    out_struct = StructType(
-        [_parse_datatype_string(f"`{key}` string").fields[0],
-         _parse_datatype_string(f"`{out}` {return_type.simpleString()}").fields[0]]
-    )
+    out_struct = StructType([StructField(key, StringType()), StructField(out, return_type)])
 
     def finish(pdf: pd.DataFrame) -> pd.DataFrame:
         merged = combine.merge_accumulators([pickle.loads(a) for a in pdf["_acc"]])

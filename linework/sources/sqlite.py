@@ -17,8 +17,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType, _parse_datatype_string
+from pyspark.sql.types import DataType, StructType
 
 from linework.operators.transforms import union_all
 from linework.session import checkpoint_root
@@ -117,10 +116,15 @@ def _split_reader(table: str, columns: list[str], schema: StructType, file_colum
     select = ", ".join(_quote(c) for c in db_columns)
 
     def read(batches):
-        for batch in batches:
-            for path, lo, hi in zip(*(batch.column(n).to_pylist() for n in ("path", "lo", "hi"))):
-                con = _open_read_only(path)
-                try:
+        # One read-only connection per database file and task, opened on
+        # first use and closed when the task ends, also when a read fails.
+        connections: dict[str, object] = {}
+        try:
+            for batch in batches:
+                for path, lo, hi in zip(*(batch.column(n).to_pylist() for n in ("path", "lo", "hi"))):
+                    con = connections.get(path)
+                    if con is None:
+                        con = connections[path] = _open_read_only(path)
                     if lo is None:
                         cur = con.execute(f"SELECT {select} FROM {_quote(table)}")
                     else:
@@ -139,8 +143,9 @@ def _split_reader(table: str, columns: list[str], schema: StructType, file_colum
                             pa.array([_coerce(v, k) for v in cols[n]], arrow_types[k]) for n, k in fields
                         ]
                         yield pa.RecordBatch.from_arrays(arrays, schema=arrow_schema)
-                finally:
-                    con.close()
+        finally:
+            for con in connections.values():
+                con.close()
 
     return read
 
@@ -164,17 +169,19 @@ def sqlite_scan(
     order of ``columns``.
     """
     if isinstance(schema, str):
-        schema = _parse_datatype_string(schema)
+        schema = DataType.fromDDL(schema)
     by_name = {f.name: f for f in schema.fields}
     out_schema = StructType([by_name[c] for c in columns])
     files = list_database_files(spark, paths, pattern)
     splits = files.mapInArrow(_split_planner(table, rows_per_split), "path string, lo bigint, hi bigint")
-    # The split list is tiny (one row per range); spread it over tasks
-    # explicitly so adaptive execution does not fold it into one task.
+    # The split list is tiny (one row per range); it is checkpointed so the
+    # planning pass runs once, then spread over tasks explicitly so adaptive
+    # execution does not fold it into one task. Sorting by path inside each
+    # task lets consecutive splits of one file share its connection.
     checkpoint_root(spark)
     splits = splits.checkpoint(eager=True)
     n = max(1, splits.count())
-    spread = splits.repartition(min(n, 10_000), "path", "lo")
+    spread = splits.repartition(min(n, 10_000), "path", "lo").sortWithinPartitions("path", "lo")
     return spread.mapInArrow(_split_reader(table, columns, out_schema, file_column, fetch_rows), out_schema)
 
 

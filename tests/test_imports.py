@@ -1,5 +1,4 @@
 import pytest
-from pyspark.sql import functions as F
 
 from conftest import assert_same_rows, duck
 from linework.plans import packages

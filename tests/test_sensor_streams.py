@@ -1,6 +1,5 @@
 import gzip
 
-from conftest import assert_same_rows
 from linework.functions.events import SENSOR_HEADER
 from linework.streaming import sensors
 

@@ -2,7 +2,6 @@ import gzip
 import sqlite3
 from pathlib import PurePosixPath
 
-from pyspark.sql import functions as F
 
 from conftest import assert_same_rows
 from linework.plans import almanac
