@@ -62,7 +62,10 @@ def _union_names(headers: DataFrame) -> list[str]:
 
 
 def _bind(data: DataFrame, columns: list[str], keep: list[str]) -> DataFrame:
-    staged = data.withColumn("_fields", csv_fields(F.col("line")))
+    # The fields are produced by a one-element generator: its output is a
+    # plain column to the operators above, so the split runs once per line
+    # instead of once per output column and filter that refers to it.
+    staged = data.select("*", F.explode(F.array(csv_fields(F.col("line")))).alias("_fields"))
     out = [F.col(c) for c in keep]
     for name in columns:
         pos = F.array_position(F.col("names"), F.lit(name))
