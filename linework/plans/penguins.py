@@ -82,6 +82,37 @@ def run_typed_measurements(rows: DataFrame, table_dir: str, quarantine_dir: str)
     return rows.sparkSession.read.parquet(table_dir)
 
 
+def _labelled_split(rows: DataFrame, seed: int):
+    from pyspark.ml.feature import VectorAssembler
+
+    measured = _measured(rows).where(F.col("_measured")).select(
+        "path", "line_no", "species", *[F.col(f"_{m}").alias(m) for m in MEASURES]
+    )
+    assembled = VectorAssembler(inputCols=MEASURES, outputCol="features").transform(measured)
+    bucket = F.pmod(F.xxhash64("path", "line_no", F.lit(seed)), F.lit(1000)) / F.lit(1000.0)
+    labelled = assembled.where(F.col("species").isin(*SPECIES)).withColumns(
+        {"label": F.col("species").cast("double"), "_bucket": bucket}
+    )
+    return assembled, labelled
+
+
+def _fit(labelled: DataFrame, holdout_fraction: float):
+    from pyspark.ml.classification import NaiveBayes
+
+    return NaiveBayes(modelType="gaussian").fit(labelled.where(F.col("_bucket") >= holdout_fraction))
+
+
+def classifier_accuracy(rows: DataFrame, holdout_fraction: float = 0.2, seed: int = 7) -> DataFrame:
+    """One row: held-out labelled rows, how many get their own label, and the share."""
+    _, labelled = _labelled_split(rows, seed)
+    model = _fit(labelled, holdout_fraction)
+    held = model.transform(labelled.where(F.col("_bucket") < holdout_fraction))
+    return held.agg(
+        F.count(F.lit(1)).alias("held_out_rows"),
+        F.coalesce(F.sum((F.col("prediction") == F.col("label")).cast("bigint")), F.lit(0)).alias("correct"),
+    ).withColumn("accuracy", F.col("correct") / F.col("held_out_rows"))
+
+
 def species_classifier(rows: DataFrame, holdout_fraction: float = 0.2, seed: int = 7,
                        evaluate: bool = False):
     """Train a Gaussian naive Bayes model on labelled measured rows and predict a
@@ -94,24 +125,11 @@ def species_classifier(rows: DataFrame, holdout_fraction: float = 0.2, seed: int
     predictions are (path, line_no, predicted_species) and the accuracy is
     computed only when ``evaluate`` is set (otherwise None).
     """
-    from pyspark.ml.classification import NaiveBayes
-    from pyspark.ml.feature import VectorAssembler
-
-    measured = _measured(rows).where(F.col("_measured")).select(
-        "path", "line_no", "species", *[F.col(f"_{m}").alias(m) for m in MEASURES]
-    )
-    assembled = VectorAssembler(inputCols=MEASURES, outputCol="features").transform(measured)
-    bucket = F.pmod(F.xxhash64("path", "line_no", F.lit(seed)), F.lit(1000)) / F.lit(1000.0)
-    labelled = assembled.where(F.col("species").isin(*SPECIES)).withColumns(
-        {"label": F.col("species").cast("double"), "_bucket": bucket}
-    )
-    train = labelled.where(F.col("_bucket") >= holdout_fraction)
-    model = NaiveBayes(modelType="gaussian").fit(train)
+    assembled, labelled = _labelled_split(rows, seed)
+    model = _fit(labelled, holdout_fraction)
     accuracy = None
     if evaluate:
-        held = model.transform(labelled.where(F.col("_bucket") < holdout_fraction))
-        stats = held.agg(F.count(F.lit(1)).alias("n"), F.sum((F.col("prediction") == F.col("label")).cast("int")).alias("right")).collect()[0]
-        accuracy = stats["right"] / stats["n"] if stats["n"] else float("nan")
+        accuracy = classifier_accuracy(rows, holdout_fraction, seed).collect()[0]["accuracy"]
     predictions = model.transform(assembled).select(
         "path", "line_no", F.col("prediction").cast("int").cast("string").alias("predicted_species")
     )

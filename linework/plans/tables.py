@@ -377,3 +377,11 @@ def format_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     counts = pk.package_prefix_counts(read_table(spark, tables_dir, "code_lines"))
     return counts.select(format_record("package", "uses").alias("line"))
+
+
+def penguin_species_classifier_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(held_out_rows, correct, accuracy): the classifier judged on rows held out
+    from its training, so its quality is a value that can be checked."""
+    from linework.plans import penguins
+
+    return penguins.classifier_accuracy(_measurements(spark, tables_dir))

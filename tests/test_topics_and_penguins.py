@@ -83,3 +83,10 @@ def test_header_inventory_law(spark, sf):
     lines = spark.read.parquet(f"{sf}/penguin_lines.parquet")
     inv = penguins.csv_header_inventory(lines).collect()
     assert sum(r.files for r in inv) == lines.select("path").distinct().count()
+
+
+def test_accuracy_row(spark, sf):
+    rows = penguins.load_measurements(spark.read.parquet(f"{sf}/penguin_lines.parquet"))
+    row = penguins.classifier_accuracy(rows).collect()[0]
+    assert row.held_out_rows > 0 and row.correct <= row.held_out_rows
+    assert row.accuracy >= 0.9
