@@ -385,3 +385,10 @@ def penguin_species_classifier_accuracy(spark: SparkSession, tables_dir: str) ->
     from linework.plans import penguins
 
     return penguins.classifier_accuracy(_measurements(spark, tables_dir))
+
+
+def topic_redelivery_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per topic and publish date: messages, deliveries, redelivered messages and duplicate rows."""
+    from linework.plans import topics
+
+    return topics.redelivery_report(read_table(spark, tables_dir, "topic_messages"))

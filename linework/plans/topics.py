@@ -91,3 +91,39 @@ SELECT topic, message_id, delivery_attempt, publish_time,
        CAST(date_diff('microsecond', publish_time, latest_before) AS DOUBLE) / 1e6 AS lag_seconds
 FROM arrived WHERE latest_before > publish_time
 """
+
+
+def redelivery_report(messages: DataFrame) -> DataFrame:
+    """Per topic and publish date: distinct messages, delivery rows, messages
+    delivered again (an attempt above 1) and duplicate rows (rows beyond the
+    first of each (message_id, delivery_attempt)).
+
+    Rows are first reduced per message, spread by message id, so the hot
+    topic is pre-aggregated before the per-topic step.
+    """
+    per_message = messages.groupBy(
+        "topic", F.to_date("publish_time").alias("publish_date"), "message_id"
+    ).agg(
+        F.count(F.lit(1)).alias("_rows"),
+        F.count_distinct("delivery_attempt").alias("_attempts"),
+        F.max("delivery_attempt").alias("_max_attempt"),
+    )
+    return per_message.groupBy("topic", "publish_date").agg(
+        F.count(F.lit(1)).alias("messages"),
+        F.sum("_rows").cast("bigint").alias("deliveries"),
+        F.count(F.when(F.col("_max_attempt") > 1, F.lit(1))).alias("redelivered_messages"),
+        F.sum(F.col("_rows") - F.col("_attempts")).cast("bigint").alias("duplicate_rows"),
+    )
+
+
+TOPIC_REDELIVERY_REPORT_SQL = """
+WITH per_message AS (
+  SELECT topic, CAST(publish_time AS DATE) AS publish_date, message_id,
+         count(*) AS rows_, count(DISTINCT delivery_attempt) AS attempts, max(delivery_attempt) AS max_attempt
+  FROM topic_messages GROUP BY ALL
+)
+SELECT topic, publish_date, CAST(count(*) AS BIGINT) AS messages, CAST(sum(rows_) AS BIGINT) AS deliveries,
+       CAST(count(*) FILTER (WHERE max_attempt > 1) AS BIGINT) AS redelivered_messages,
+       CAST(sum(rows_ - attempts) AS BIGINT) AS duplicate_rows
+FROM per_message GROUP BY topic, publish_date
+"""

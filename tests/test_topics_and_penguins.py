@@ -90,3 +90,24 @@ def test_accuracy_row(spark, sf):
     row = penguins.classifier_accuracy(rows).collect()[0]
     assert row.held_out_rows > 0 and row.correct <= row.held_out_rows
     assert row.accuracy >= 0.9
+
+
+def test_redelivery_report_matches_sql(spark, odd):
+    msgs = spark.read.parquet(f"{odd}/topic_messages.parquet")
+    expected = duck(odd, "topic_messages").sql(topics.TOPIC_REDELIVERY_REPORT_SQL).fetchall()
+    report = topics.redelivery_report(msgs)
+    assert_same_rows(report, expected)
+    assert sum(r.deliveries for r in report.collect()) == msgs.count()
+
+
+def test_redelivery_report_example(spark):
+    import datetime as dt
+
+    t = dt.datetime(2026, 3, 1, 10, 0, 0)
+    # Made-up deliveries: m1 once, m2 redelivered, m3 delivered twice identically.
+    rows = [("m1", "a", t, 1, None, "x"), ("m2", "a", t, 1, None, "y"), ("m2", "a", t, 2, None, "y"),
+            ("m3", "a", t, 1, None, "z"), ("m3", "a", t, 1, None, "z")]
+    df = spark.createDataFrame(rows, "message_id string, topic string, publish_time timestamp_ntz, "
+                                     "delivery_attempt int, ordering_key string, payload string")
+    got = topics.redelivery_report(df).collect()
+    assert [(r.messages, r.deliveries, r.redelivered_messages, r.duplicate_rows) for r in got] == [(3, 5, 1, 1)]
