@@ -25,8 +25,17 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return moved.union(low.select("a", F.col("low").alias("b"))).filter("a <> b").distinct()
 
 
-def _state(edges: DataFrame) -> tuple:
-    return tuple(edges.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b")), F.sum(F.hash("a", "b"))).first())
+def contracted(edges: DataFrame) -> DataFrame:
+    """One pass: edges (a, b) from each node to a smaller one, mostly its component's smallest."""
+    edges = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).filter("a <> b").distinct()
+    return stored(_small_star(_large_star(edges)), "stars")
+
+
+def _settled(edges: DataFrame) -> bool:
+    """Whether every node has one edge, to a node that has none of its own."""
+    ends = edges.select(F.col("a").alias("node"), F.lit(1).alias("up")).union(edges.select("b", F.lit(0)))
+    ends = ends.groupBy("node").agg(F.sum("up").alias("up"), F.count("*").alias("n"))
+    return ends.filter("up > 1 OR (up = 1 AND n > 1)").isEmpty()
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -34,18 +43,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     ``edges`` has long columns ``a`` and ``b``, in either direction and with
     repeats. Returns ``node`` and ``root``; roots have no row of their own.
-    Each pass halves the depth of the forest and is stored, so the number of
-    passes grows with the logarithm of the longest chain. A node's
-    neighbours are never gathered in one task: they meet in joins and minima.
+    Each pass is stored, and their number grows with the logarithm of the
+    longest chain. A node's neighbours are never gathered in one task: they
+    meet in joins and minima.
     """
-    edges = stored(
-        edges.filter("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(),
-        "edges",
-    )
-    before = _state(edges)
-    while True:
-        edges = stored(_small_star(_large_star(edges)), "stars")
-        after = _state(edges)
-        if after == before:
-            return edges.select(F.col("a").alias("node"), F.col("b").alias("root"))
-        before = after
+    edges = contracted(edges)
+    while not _settled(edges):
+        edges = contracted(edges)
+    return edges.select(F.col("a").alias("node"), F.col("b").alias("root"))

@@ -1,8 +1,8 @@
 """Near-duplicate documents by b-bit MinHash.
 
 Each document becomes the set of its word shingles, and sets that share one
-of 32 band keys, each of five whole minima, are candidates. Of 512 minima
-per candidate the low four bits are kept, packed into 256 bytes. Bit counts
+of 32 band keys, each of five whole minima, are candidates. Of 2048 minima
+per candidate the low four bits are kept, packed into 1 KB. Bit counts
 over two such signatures estimate the similarity, corrected for chance
 matches of the kept bits; what comes near the threshold is confirmed on the
 full sets.
@@ -17,14 +17,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linework.llm.components import connected_components
+from linework.llm.components import connected_components, contracted
 from linework.llm.hashing import lower_ascii, mix, space_words, span_hashes, text_buffer
 from linework.llm.stores import broadcast_if_small, stored
 
-MINIMA, BITS, BANDS, BAND_ROWS = 512, 4, 32, 5
+MINIMA, BITS, BANDS, BAND_ROWS = 2048, 4, 32, 5
 WORDS = MINIMA // 64
-#: Four standard deviations of the estimate for a pair right at 0.8.
-MARGIN = 0.075
+#: Three and a half standard deviations of the estimate for a pair right at 0.8.
+MARGIN = 0.033
 #: Members of a bucket that are compared in one piece.
 BLOCK = 1000
 
@@ -115,7 +115,7 @@ def signed_sets(docs: DataFrame, size: int) -> DataFrame:
     """Per document: set hash, the full set as packed 64-bit hashes, and its b-bit signature.
 
     ``planes`` holds the low bits of the minima by place: bit p of all of
-    them fills eight longs, so equal minima are counted by XOR, OR and
+    them fills 32 longs, so equal minima are counted by XOR, OR and
     bit_count.
     """
 
@@ -166,19 +166,20 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.select("a", "b").join(left, "a").join(right, "b").mapInArrow(intersect, "a long, b long")
 
 
-def _contested_pairs(members: DataFrame, least: float, limit_rows: int = 20_000) -> DataFrame:
+def _contested_pairs(members: DataFrame, signed: DataFrame, least: float, limit_rows: int = 10_000) -> DataFrame:
     """Pairs within a bucket, of different components, that their signatures bring near the threshold.
 
-    ``members`` has bucket, class, root, early (32 bits of every band key) and
-    planes. Buckets are compared in blocks of about BLOCK members; a pair is
+    ``members`` has bucket, band, class and root, ``signed`` per class the planes
+    and early, 32 bits of every band key. Buckets are compared in blocks of about BLOCK members; a pair is
     reported only in the first band that it shares.
     """
     sizes = members.groupBy("bucket").agg(F.count("*").alias("n"), F.min("root").alias("r"), F.max("root").alias("s"))
     sizes = stored(sizes.filter("r < s").select("bucket", F.ceil(F.col("n") / BLOCK).alias("blocks")), "contested")
-    groups = max(1, members.count() // limit_rows)
+    members = members.join(broadcast_if_small(sizes), "bucket")
+    groups = 1 + members.count() // limit_rows
     own = F.expr("pmod(xxhash64(class), blocks)")
     spread = (
-        members.join(broadcast_if_small(sizes), "bucket")
+        members.join(signed, "class")
         .withColumn("own", own)
         .withColumn("other", F.explode(F.expr("sequence(0L, blocks - 1)")))
         .withColumn("piece", F.expr("xxhash64(bucket, least(own, other), greatest(own, other))"))
@@ -248,16 +249,13 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
         .filter(similarity("planes_a", "planes_b") >= least)
     )
     links = stored(_confirmed(stars, sets, percent), "links")
-    roots = connected_components(links)
+    roots = contracted(links)
 
-    members = (
-        shared.join(roots.withColumnRenamed("node", "class"), "class", "left")
-        .withColumn("root", F.coalesce("root", "class"))
-        .join(crowd.select("class", F.expr("transform(bands, x -> cast(x & 2147483647 as int))").alias("early")), "class")
-        .join(planes, "class")
-    )
-    rest = _confirmed(_contested_pairs(stored(members, "members"), least), sets, percent)
-    roots = connected_components(roots.toDF("a", "b").union(rest))
+    label = roots.groupBy(F.col("a").alias("class")).agg(F.min("b").alias("root"))
+    members = stored(shared.join(label, "class", "left").withColumn("root", F.coalesce("root", "class")), "members")
+    early = F.expr("transform(bands, x -> cast(x & 2147483647 as int))").alias("early")
+    rest = _contested_pairs(members, planes.join(crowd.select("class", early), "class"), least)
+    roots = connected_components(roots.union(_confirmed(rest, sets, percent)))
 
     located = signed.select("doc_id", "n_shingles", "class").join(
         roots.withColumnRenamed("node", "class"), "class", "left"
