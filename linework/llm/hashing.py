@@ -12,7 +12,6 @@ import pyarrow as pa
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
-_STEP = 1 << 20
 
 
 def _byte_values() -> np.ndarray:
@@ -54,23 +53,22 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     return mix((sums[ends] - sums[starts]) * shift + (ends - starts).astype(np.uint64))
 
 
+def word_spans(inside: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Starts and ends of the runs of ``inside`` bytes, and the first run of each text; a run never spans two texts."""
+    step = np.diff(inside.astype(np.int8), prepend=0, append=0)
+    fresh, last = step[:-1] == 1, step[1:] == -1
+    cuts = offsets[(offsets > 0) & (offsets < len(inside))]
+    fresh[cuts] = inside[cuts]
+    last[cuts - 1] = inside[cuts - 1]
+    starts = np.flatnonzero(fresh)
+    return starts, np.flatnonzero(last) + 1, np.searchsorted(starts, offsets)
+
+
 def space_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Starts and ends of the whitespace-separated words, and the first word of each text.
-
-    Whitespace is ASCII space, tab, line feed, vertical tab, form feed and
-    carriage return; a word never spans two texts.
-    """
-    inside = ~((data == 32) | ((data >= 9) & (data <= 13)))
-    before = np.empty(len(data), bool)
-    before[:1] = False
-    before[1:] = inside[:-1]
-    cuts = offsets[:-1][offsets[:-1] < len(data)]
-    before[cuts] = False
-    starts = np.flatnonzero(inside & ~before)
-    after = np.empty(len(data), bool)
-    after[-1:] = False
-    after[:-1] = inside[1:]
-    cuts = offsets[1:][offsets[1:] > 0] - 1
-    after[cuts] = False
-    ends = np.flatnonzero(inside & ~after) + 1
-    return starts, ends, np.searchsorted(starts, offsets)
+    """Words between ASCII white space: space, tab, line feed, vertical tab, form feed and carriage return."""
+    return word_spans(~((data == 32) | ((data >= 9) & (data <= 13))), offsets)
+
+
+def plain_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Words of 0-9, a-z and anything beyond ASCII, in lower-cased bytes."""
+    return word_spans((data >= 128) | ((data >= 97) & (data <= 122)) | ((data >= 48) & (data <= 57)), offsets)

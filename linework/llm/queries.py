@@ -2,12 +2,19 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linework.llm.contamination import contamination
+from linework.llm.licenses import scan_licenses
 from linework.llm.mixing import mix_sources
 from linework.llm.near_duplicates import near_duplicates
+from linework.llm.nearest import nearest_vectors
+from linework.llm.packing import pack_tokens, read_ranks
+from linework.llm.personal_data import KINDS, personal_data
+from linework.llm.quality import score_quality
 from linework.llm.repeated_passages import repeated_passages
 from linework.llm.url_filter import judge_urls
 
@@ -51,3 +58,39 @@ def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repeated_passage_removal(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What is left of each document without passages that earlier documents hold."""
     return repeated_passages(_table(spark, tables_dir, "documents")).drop("removed")
+
+
+def packed_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents as packed rows of 2048 token ids. TOKENIZER_DIR names the folder of the vocabulary."""
+    ranks = read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    return pack_tokens(_table(spark, tables_dir, "documents"), ranks)
+
+
+def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where each document holds personal data."""
+    place = f"array_position(array({', '.join(map(repr, (*KINDS, 'secret')))}), s.kind)"
+    ordered = f"array_sort(transform({{}}, s -> struct(s.start, {place} AS place, s.end, s.kind)))"
+    joined = f"array_join(transform({ordered}, s -> concat(s.kind, ':', s.start, ':', s.end)), ',')"
+    found = personal_data(_table(spark, tables_dir, "documents"))
+    counts = [F.expr(f"CAST(size(filter(exact, s -> s.kind = '{k}')) AS BIGINT)").alias(f"n_{k}") for k in KINDS]
+    return found.select(
+        "doc_id", *counts, F.sha2(F.expr(joined.format("exact")), 256).alias("base_sha256"),
+        F.expr(joined.format("concat(exact, added)")).alias("spans"),
+    )
+
+
+def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The twenty nearest vectors of every twentieth vector."""
+    return nearest_vectors(_table(spark, tables_dir, "embeddings"), "vec_id % 20 = 0")
+
+
+def license_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Licenses that each document names or quotes."""
+    found = scan_licenses(_table(spark, tables_dir, "documents"))
+    return found.withColumns({c: F.array_join(c, ",") for c in ("base_labels", "labels")})
+
+
+def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality score of every document, and whether it is accepted."""
+    scored = score_quality(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels"))
+    return scored.select("doc_id", "quality_score", "accepted")
