@@ -63,7 +63,7 @@ _DEC_FIELD = r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)"
 _TIME_FIELD = r"[0-9]{4}-[0-9]{1,2}-[0-9]{1,2} [0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}"
 # A whole valid line: time, latitude, longitude, freeway, direction, lane, speed.
 _LINE_PATTERN = (
-    f"^{_TIME_FIELD},{_DEC_FIELD},{_DEC_FIELD},{_INT_FIELD},[NSEW],{_INT_FIELD},{_DEC_FIELD}$"
+    f"^{_TIME_FIELD},{_DEC_FIELD},{_DEC_FIELD},{_INT_FIELD},[NSEW],{_INT_FIELD},{_DEC_FIELD}\\z"
 )
 
 
@@ -82,13 +82,17 @@ def sensor_line_is_valid(line: Column) -> Column:
     must exist, freeway and lane must fit an int and speed must be >= 0.
     """
     text = strip_trailing_cr(line)
-    return (
+    valid = (
         text.rlike(_LINE_PATTERN)
         & _part(text, 1).try_cast("timestamp_ntz").isNotNull()
         & _part(text, 4).try_cast("int").isNotNull()
         & _part(text, 6).try_cast("int").isNotNull()
         & (_part(text, 7).try_cast("double") >= 0)
+        & (_part(text, 7).try_cast("double") < float("inf"))
+        & (F.abs(_part(text, 2).try_cast("double")) < float("inf"))
+        & (F.abs(_part(text, 3).try_cast("double")) < float("inf"))
     )
+    return F.coalesce(valid, F.lit(False))
 
 
 def typed_reading_columns(line: Column) -> dict[str, Column]:

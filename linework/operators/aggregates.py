@@ -20,16 +20,24 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def exact_sum(df: DataFrame, value: Column) -> Column:
+    """Sum of a column; whole numbers are summed as decimals, so only a total beyond the type fails."""
+    kind = df.select(value).schema[0].dataType
+    if kind.typeName() in ("byte", "short", "integer", "long"):
+        return F.sum(value.cast("decimal(19,0)")).cast("long")
+    return F.sum(value)
+
+
 def global_sum(df: DataFrame, value: Column | str, out: str = "total") -> DataFrame:
     """One row holding the sum of a column; the sum of no rows is 0, not NULL."""
     v = _col(value)
-    return df.agg(F.coalesce(F.sum(v), F.lit(0).cast(df.select(v).schema[0].dataType)).alias(out))
+    return df.agg(F.coalesce(exact_sum(df, v), F.lit(0)).alias(out))
 
 
 def sum_per_key(df: DataFrame, key: str | list[str], value: Column | str, out: str = "total") -> DataFrame:
     """Sum of each key's values."""
     keys = [key] if isinstance(key, str) else key
-    return df.groupBy(*keys).agg(F.sum(_col(value)).alias(out))
+    return df.groupBy(*keys).agg(exact_sum(df, _col(value)).alias(out))
 
 
 def count_per_key(df: DataFrame, key: str | list[str], out: str = "records") -> DataFrame:

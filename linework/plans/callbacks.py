@@ -5,6 +5,8 @@ composite transform and a literal lookup table.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,23 +37,20 @@ def indentation(lines: DataFrame, tab_width: int = 4) -> DataFrame:
     return lines.select("path", "line_no", width(F.col("line")).alias("indent")).where(F.col("indent") > 0)
 
 
-def even_odd(line: str):
-    """User generator: parse a line with ``int`` and yield the value tagged
-    'even' or 'odd', plus untagged (main) when it is a multiple of ten."""
-    try:
-        x = int(line)
-    except (TypeError, ValueError):
-        return
-    if not -(1 << 63) <= x < (1 << 63):
-        return
-    yield Tagged("odd" if x % 2 else "even", x)
-    if x % 10 == 0:
-        yield x
+_TOKENS = re.compile(r"(?P<number>\b[0-9]+\b)|(?P<quoted>\"[^\"]*\")|(?P<comment>//.*)")
+
+
+def literals_and_comments(line: str | None):
+    """User generator: the whole numbers and quoted texts of a source line, tagged
+    by kind, and its comment untagged. A line may yield nothing."""
+    for match in _TOKENS.finditer(line or ""):
+        kind, text = match.lastgroup, match.group()
+        yield text[2:].strip() if kind == "comment" else Tagged(kind, text)
 
 
-def generated_routes(lines: DataFrame) -> DataFrame:
-    """(tag, value) produced by the ``even_odd`` generator for every line."""
-    return udtf_generator(lines, even_odd, ["line"], "value bigint")
+def source_literals(lines: DataFrame) -> DataFrame:
+    """(tag, value) of every literal and comment in the source lines."""
+    return udtf_generator(lines, literals_and_comments, ["line"], "value string")
 
 
 # Canonical names of the four quarter phases, keyed by their lower-case text.

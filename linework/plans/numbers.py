@@ -68,7 +68,7 @@ def route_numbers(numbers: DataFrame, value: str = "value") -> DataFrame:
 def number_route_summary(routed: DataFrame) -> DataFrame:
     """(tag, values, total) per routed output."""
     return routed.groupBy("tag").agg(
-        F.count(F.lit(1)).alias("values"), F.sum("value").cast("bigint").alias("total")
+        F.count(F.lit(1)).alias("values"), F.sum(F.col("value").cast("decimal(19,0)")).cast("bigint").alias("total")
     )
 
 

@@ -102,8 +102,8 @@ def run_grep(spark: SparkSession, inputs: str | list[str], output_dir: str,
              terms: list[str] | None = None, prefix: str | None = None,
              shard_prefix: str = "matches", shard_suffix: str = ".txt") -> DataFrame:
     """Copy every line under ``inputs`` that contains all ``terms`` (or starts with
-    ``prefix``) into text shards in ``output_dir``; returns the lines written."""
-    lines = text_scan(spark, inputs, recursive=True)
+    ``prefix``) into text shards in ``output_dir``, unchanged; returns the lines written."""
+    lines = text_scan(spark, inputs, recursive=True, keep_cr=True)
     if terms:
         lines = grep_contains(lines, terms)
     if prefix is not None:

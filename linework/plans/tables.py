@@ -260,10 +260,10 @@ def udf_scalar(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def udtf_generator(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Tagged values yielded by a user generator over the number lines."""
+    """Numbers, quoted texts and comments of every source line, through a user generator."""
     from linework.plans import callbacks
 
-    return callbacks.generated_routes(read_table(spark, tables_dir, "number_lines"))
+    return callbacks.source_literals(read_table(spark, tables_dir, "code_lines"))
 
 
 def udf_with_resource(spark: SparkSession, tables_dir: str) -> DataFrame:

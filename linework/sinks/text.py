@@ -65,10 +65,13 @@ def read_text_folder(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def write_tagged_text(df: DataFrame, folder: str, value: str, tag: str = "tag") -> None:
-    """One text file set per tag in a single pass: ``folder/tag=<name>/part-*``."""
+    """One text file set per tag in a single pass: ``folder/tag=<name>/part-*``.
+
+    Every task writes the tags that it holds, so a tag with most of the rows
+    is written by all tasks.
+    """
     (
         df.select(F.col(tag), F.coalesce(F.col(value).cast("string"), F.lit("")).alias("value"))
-        .repartition(tag)
         .write.mode("overwrite")
         .option("lineSep", "\n")
         .partitionBy(tag)

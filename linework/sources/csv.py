@@ -29,7 +29,7 @@ from linework.functions.text import strip_trailing_cr
 # One CSV field, starting at the start of the line or right after a comma:
 # either a quoted field (a doubled quote inside is one quote) or any run of
 # non-commas. The lookbehind keeps an empty first field from being lost.
-_FIELD_PATTERN = r'(?<=^|,)("(?:[^"]|"")*"|[^,]*)'
+_FIELD_PATTERN = r'(?<=^|,)("[^"]*+(?:""[^"]*+)*+"|[^,]*)'
 
 
 def header_names(header: Column) -> Column:

@@ -181,7 +181,7 @@ def sqlite_scan(
     checkpoint_root(spark)
     splits = splits.checkpoint(eager=True)
     n = max(1, splits.count())
-    spread = splits.repartition(min(n, 10_000), "path", "lo").sortWithinPartitions("path", "lo")
+    spread = splits.repartition(n, "path", "lo").sortWithinPartitions("path", "lo")
     return spread.mapInArrow(_split_reader(table, columns, out_schema, file_column, fetch_rows), out_schema)
 
 

@@ -25,12 +25,15 @@ BATCH_COLUMN = "batch"
 
 
 def run_until_caught_up(writer: DataStreamWriter, checkpoint_dir: str, path: str | None = None,
-                        timeout_seconds: float = 3600) -> StreamingQuery:
-    """Start a writer with an available-now trigger and wait for it to finish."""
+                        timeout_seconds: float | None = None) -> StreamingQuery:
+    """Start a writer with an available-now trigger and wait until its input is consumed.
+
+    ``timeout_seconds`` sets a limit; without it the query takes the time it needs.
+    """
     writer = writer.option("checkpointLocation", checkpoint_dir).trigger(availableNow=True)
     query = writer.start(path) if path is not None else writer.start()
-    finished = query.awaitTermination(timeout_seconds)
-    if not finished:
+    finished = query.awaitTermination() if timeout_seconds is None else query.awaitTermination(timeout_seconds)
+    if finished is False:
         query.stop()
         raise TimeoutError(f"streaming query did not catch up within {timeout_seconds} s")
     if query.exception() is not None:

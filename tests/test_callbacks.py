@@ -7,12 +7,16 @@ from linework.plans import callbacks
 from linework.plans.numbers import accepted_numbers, route_numbers
 
 
-def test_generator_agrees_with_column_parser(spark, sf):
+def test_generator_yields_tagged_and_untagged_values(spark):
+    lines = [('int x = 42; // the answer',), ('call("a 7", 8)',), ("nothing",), (None,)]
+    out = callbacks.source_literals(spark.createDataFrame(lines, "line string"))
+    assert_same_rows(out, [("number", "42"), ("main", "the answer"), ("quoted", '"a 7"'), ("number", "8")])
+
+
+def test_composite_routes_like_the_number_job(spark, sf):
     lines = spark.read.parquet(f"{sf}/number_lines.parquet")
-    generated = Counter(tuple(r) for r in callbacks.generated_routes(lines).collect())
     routed = route_numbers(accepted_numbers(lines)).where(F.col("tag") != "all")
-    assert generated == Counter(tuple(r) for r in routed.collect())
-    assert generated == Counter(tuple(r) for r in callbacks.parse_and_route(lines).collect())
+    assert Counter(tuple(r) for r in routed.collect()) == Counter(tuple(r) for r in callbacks.parse_and_route(lines).collect())
 
 
 def test_user_aggregate_equals_builtin(spark, sf):
