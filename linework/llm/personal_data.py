@@ -92,8 +92,8 @@ def labelled_rows(seed: int = 0, copies: int = 60) -> list[tuple[list[str], list
         ("xxxx.99@xxxx9.xxxxxxx.xxx", "email"), ("xxxxx@xxxx", "email"), ("99.199.9.99", "ip"), ("199.99.99.199", "ip"),
         ("9999999999999999", "card"), ("9999 9999 9999 9999", "card card card card"),
         ("+9 (999) 999-9999", "phone phone phone"), ("+99 99 9999 9999", "phone phone phone phone"), ("(999) 999-9999", "phone phone"),
-        ("XXXXXX99XXX9XXXX9XXX", "secret"), ("XXXX9XXXX9X9XXXXX9XX", "secret"), ("xxxxxxxx=h9hhahhh9hhhhh9hhh", "secret"),
-        ('"hhhhhhh9hhhahhhhh9hhhhhhbhhhhh9hhhhhhhhh"', "secret"),
+        ("XXXXXXXXXXXXXXXXXXXX", "secret"), ("XXXXXXXXXXXX9XXXXXXX", "secret"), ("xxxxxxxx=hhhhhhhhhhhhhhhh9h", "secret"),
+        ('"hhhhhhhhhhhhhhhhhhhhhhhhhhhhhhhhhhhhhhhh"', "secret"),
         ("9", "none"), ("9.9", "none"), ("9.9.", "none"), ("99.", "none"), ("9999", "none"), ("9999-99-99", "none"), ("99:99", "none"),
         ("999,999", "none"), ("xxxx9", "none"), ("9xx", "none"), ("x=9", "none"), ("9.9.9", "none"), ("[99]", "none"), ("99%", "none"), ("@xxxxx", "none"),
         ("$99.99", "none"), ("9 999", "none none"), ("9999 9999", "none none"), ("9, 9, 9", "none none none"),

@@ -73,6 +73,7 @@ class QualityModel:
     """Both views' weights, and the scales that turn their outputs into one calibrated score."""
 
     words: np.ndarray
+    scale: np.ndarray
     centre: np.ndarray
     spread: np.ndarray
     text: np.ndarray
@@ -84,7 +85,7 @@ class QualityModel:
         if len(self.words):
             at = np.minimum(np.searchsorted(self.words, hashes), len(self.words) - 1)
             known = self.words[at] == hashes
-            out[np.repeat(np.arange(len(form)), np.diff(first))[known], at[known]] = 1
+            out[np.repeat(np.arange(len(form)), np.diff(first))[known], at[known]] = self.scale[at[known]]
         out[:, len(self.words) :] = (form - self.centre) / self.spread
         return out
 
@@ -130,14 +131,14 @@ def train_quality(docs: DataFrame, labels: DataFrame) -> QualityModel | None:
     first = np.concatenate([[0], np.cumsum([len(o) for o in owns])])
     hashes = np.concatenate(owns)
 
-    # words whose presence tells the classes apart most, by their log odds and frequency
+    # words whose presence tells the classes apart most, scaled by their log odds
     names, at = np.unique(hashes, return_inverse=True)
     of = np.repeat(y, np.diff(first))
     good, bad = (np.bincount(at[of == k], minlength=len(names)) for k in (1, 0))
     odds = np.log((good + 0.5) / ((y == 1).sum() + 1)) - np.log((bad + 0.5) / ((y == 0).sum() + 1))
     value = np.where(good + bad >= 5, np.abs(odds) * np.sqrt(good + bad), 0)
-    words = np.sort(names[np.argsort(-value, kind="stable")[:WORDS]])
-    model = QualityModel(words, form.mean(0), form.std(0) + 1e-6, *[np.zeros(0)] * 3)
+    best = np.sort(np.argsort(-value, kind="stable")[:WORDS])
+    model = QualityModel(names[best], np.abs(odds[best]).astype(np.float32), form.mean(0), form.std(0) + 1e-6, *[np.zeros(0)] * 3)
     views = [model.text_features(hashes, first, form), meta]
 
     held = (y >= 0) & (np.arange(len(y)) % 5 == 0)

@@ -1,0 +1,8 @@
+import pytest
+
+from linework.session import build_session
+
+
+@pytest.fixture(scope="session")
+def spark():
+    return build_session("local[8]", shuffle_partitions=8)
