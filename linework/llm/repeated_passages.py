@@ -27,6 +27,9 @@ SLICE = 1 << 17
 #: Text bytes whose pieces a task combines before it sends them, and whose pieces one block holds.
 GROUP_BYTES, BLOCK_BYTES = 16 << 20, 32 << 20
 
+#: Spans are sent to all tasks up to this size; beyond it they are joined by a shuffle.
+BROADCAST_BYTES = 32 << 20
+
 _B = 0x9E3779B97F4A7C15
 _POWER = {n: np.uint64(pow(_B, n, 1 << 64)) for n in (1, 2, 4, 8)}
 _VALUES = np.random.Generator(np.random.PCG64(50)).integers(1, 1 << 63, 256, dtype=np.uint64)
@@ -131,6 +134,8 @@ def _resolve(blocks: int):
     """Task: equal pieces of a block. Repeats become spans; pieces that share their anchor with others are asked for."""
 
     def run(table: pa.Table) -> pa.Table:
+        if table.num_rows and table.column("block")[0].as_py() < 0:
+            return table  # spans that a task has found by itself
         key, ids, tags, start, length = gather(
             table.column("payload"), [np.uint64, np.int64, np.int64, np.int32, np.uint8]
         )
@@ -177,7 +182,7 @@ def _by_document(table: pa.Table) -> pa.Table:
         s, n, g = start[begin:end], length[begin:end], label[begin:end]
         known = g < 0
         spans.append(_merge(s[known], s[known] + n[known]).astype(np.int32).tobytes())
-        asks.append(np.stack([s[~known], n[~known], g[~known]], 1).astype(np.int64).tobytes())
+        asks.append(np.stack([s[~known], n[~known], g[~known]], 1).astype(np.int32).tobytes())
     return pa.table([pa.array(ids[first]), pa.array(tags[first]), pa.array(spans, pa.binary()), pa.array(asks, pa.binary())],
                     names=["row_id", "row_tag", "spans", "asks"])
 
@@ -188,9 +193,9 @@ def _cut_pieces(blocks: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in _groups(batches, GROUP_BYTES // 4):
             data, offsets = text_buffer(table.column("text").combine_chunks())
-            asks = [np.frombuffer(a.as_buffer(), np.int64).reshape(-1, 3) for a in table.column("asks")]
+            asks = [np.frombuffer(a.as_buffer(), np.int32).reshape(-1, 3) for a in table.column("asks")]
             row = np.repeat(np.arange(len(asks)), [len(a) for a in asks])
-            start, length, label = np.concatenate(asks).T
+            start, length, label = np.concatenate(asks).astype(np.int64).T
             if not len(row):
                 continue
             data = np.append(data, np.zeros(PIECE, np.uint8))
@@ -332,21 +337,23 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     keyed = with_row_key(docs.select("doc_id", "text"))
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = 1 + size // BLOCK_BYTES
-    found = stored(keyed.select("row_id", "row_tag", "text").mapInArrow(_find_pieces(blocks), SCHEMA), "pieces")
-    local = found.filter("block < 0")
-    resolved = stored(_deal(found.filter("block >= 0"), _resolve(blocks), SCHEMA), "resolved")
-    together = local.union(resolved).withColumn("home", F.expr("IF(block < 0, -1 - block, block)"))
+    found = keyed.select("row_id", "row_tag", "text").mapInArrow(_find_pieces(blocks), SCHEMA)
+    resolved = stored(_deal(found, _resolve(blocks), SCHEMA), "resolved")
+    together = resolved.withColumn("home", F.expr("IF(block < 0, -1 - block, block)"))
     known = stored(together.groupBy("home").applyInArrow(lambda t: _by_document(t), _DOC), "known")
 
-    asks = broadcast_if_small(known.filter("length(asks) > 0").select("row_id", "row_tag", "asks"), 500_000)
-    cut = keyed.join(asks, ["row_id", "row_tag"]).select("row_id", "row_tag", "text", "asks")
+    asks = known.filter("length(asks) > 0").select("row_id", "row_tag", "asks")
+    asking = keyed.join(broadcast_if_small(asks.select("row_id", "row_tag")), ["row_id", "row_tag"], "left_semi")
+    cut = asking.join(asks.hint("shuffle_hash"), ["row_id", "row_tag"]).select("row_id", "row_tag", "text", "asks")
     compared = _deal(cut.mapInArrow(_cut_pieces(4 * blocks), SCHEMA), _compare_pieces(blocks), SCHEMA)
     more = stored(_deal(compared, _by_document, _DOC), "compared")
 
     spans = known.select("row_id", "row_tag", "spans").join(
         more.select("row_id", "row_tag", F.col("spans").alias("more")), ["row_id", "row_tag"], "full"
     )
-    spans = broadcast_if_small(stored(spans.filter("length(spans) > 0 OR length(more) > 0"), "spans"), 500_000)
+    spans = stored(spans.filter("length(spans) > 0 OR length(more) > 0"), "spans")
+    weight = spans.agg(F.sum(F.expr("32 + coalesce(length(spans), 0) + coalesce(length(more), 0)"))).first()[0] or 0
+    spans = F.broadcast(spans) if weight <= BROADCAST_BYTES else spans
     kind = docs.schema["doc_id"].dataType.simpleString()
     return keyed.join(spans, ["row_id", "row_tag"], "left").select("doc_id", "text", "spans", "more").mapInArrow(
         _strip, f"doc_id {kind}, n_bytes long, n_removed long, n_spans long, kept_sha256 string, removed array<int>"
