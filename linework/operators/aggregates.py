@@ -9,7 +9,6 @@ for that, ``assign_batches`` splits a key into bounded batches instead.
 
 from __future__ import annotations
 
-import math
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -98,41 +97,39 @@ def assign_batches(
 ) -> DataFrame:
     """Number each key's rows into batches of exactly ``size`` (the last one shorter).
 
-    A key's rows are split into salt groups by a hash of the order columns,
-    so a key that holds a third of all rows is still numbered by many
-    tasks. Rows are numbered inside each (key, salt) group; a small table of
-    group sizes gives each group its starting offset within the key; batch
-    ids follow from the global position. The salt count grows with the
-    table, keeping groups near ``rows_per_group`` rows.
+    A key of more than ``rows_per_group`` rows is split into salt groups by a
+    hash of the order columns, so a key that holds a third of all rows is
+    still numbered by many tasks. Rows are numbered inside each group, and a
+    table of the split keys' group sizes gives each group its starting offset
+    within the key. Smaller keys are one group and have no row in that table.
     """
     if size < 1:
         raise ValueError("batch size must be at least 1")
     total = df.count()
-    salts = max(1, math.ceil(total / rows_per_group))
-    salted = df.withColumn("_salt", F.pmod(F.xxhash64(*order), F.lit(salts)))
-    group = keys + ["_salt"]
-    numbered = salted.withColumn(
-        "_pos", F.row_number().over(Window.partitionBy(*group).orderBy(*order)) - 1
+    if total <= rows_per_group:
+        pos = F.row_number().over(Window.partitionBy(*keys).orderBy(*order)) - 1
+        return df.withColumn(out, F.floor(pos / F.lit(size)).cast("bigint"))
+
+    def same(left: DataFrame, right: DataFrame, names: list[str]) -> Column:
+        return reduce(lambda a, b: a & b, [left[c].eqNullSafe(right[f"_o_{c}"]) for c in names])
+
+    # split keys and their groups number at most 2 * total / rows_per_group
+    sized = F.broadcast if 2 * total // rows_per_group <= 100_000 else (lambda table: table)
+    large = df.groupBy(*[F.col(c).alias(f"_o_{c}") for c in keys]).agg(F.count(F.lit(1)).alias("_n"))
+    large = large.where(F.col("_n") > rows_per_group).withColumn("_salts", F.ceil(F.col("_n") / rows_per_group)).drop("_n")
+    salted = df.join(sized(large), same(df, large, keys), "left").withColumn(
+        "_salt", F.coalesce(F.pmod(F.xxhash64(*order), F.col("_salts")), F.lit(0))
+    ).drop(*[f"_o_{c}" for c in keys])
+    group = [*keys, "_salt"]
+    numbered = salted.withColumn("_pos", F.row_number().over(Window.partitionBy(*group).orderBy(*order)) - 1)
+    sizes = salted.where("_salts IS NOT NULL").groupBy(*[F.col(c).alias(f"_o_{c}") for c in group]).agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy(*[f"_o_{c}" for c in keys]).orderBy("_o__salt").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.withColumn("_offset", F.sum("_n").over(before)).drop("_n")
+    joined = numbered.join(sized(offsets), same(numbered, offsets, group), "left")
+    position = F.coalesce("_offset", F.lit(0)) + F.col("_pos")
+    return joined.withColumn(out, F.floor(position / F.lit(size)).cast("bigint")).drop(
+        "_salt", "_salts", "_pos", "_offset", *[f"_o_{c}" for c in group]
     )
-    sizes = salted.groupBy(*group).agg(F.count(F.lit(1)).alias("_n"))
-    offsets = sizes.withColumn(
-        "_offset",
-        F.coalesce(
-            F.sum("_n").over(
-                Window.partitionBy(*keys).orderBy("_salt").rowsBetween(Window.unboundedPreceding, -1)
-            ),
-            F.lit(0),
-        ),
-    ).drop("_n")
-    offsets = offsets.select(*[F.col(c).alias(f"_o_{c}") for c in group], "_offset")
-    renamed_on = reduce(
-        lambda a, b: a & b,
-        [numbered[c].eqNullSafe(offsets[f"_o_{c}"]) for c in group],
-    )
-    joined = numbered.join(offsets, renamed_on, "inner")
-    return joined.withColumn(
-        out, F.floor((F.col("_offset") + F.col("_pos")) / F.lit(size)).cast("bigint")
-    ).drop("_salt", "_pos", "_offset", *[f"_o_{c}" for c in group])
 
 
 def group_into_batches(

@@ -32,7 +32,7 @@ def load_measurements(lines: DataFrame) -> DataFrame:
 
 
 def _with_numbers(rows: DataFrame) -> DataFrame:
-    return rows.withColumns({f"_{m}": parse_decimal_text(F.trim(F.col(m))) for m in MEASURES})
+    return rows.withColumns({f"_{m}": parse_decimal_text(F.col(m)) for m in MEASURES})
 
 
 def species_measure_means(rows: DataFrame) -> DataFrame:

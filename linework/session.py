@@ -18,29 +18,37 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
 def build_session(
-    master: str = "local[*]",
-    shuffle_partitions: int = 8,
+    master: str | None = None,
+    shuffle_partitions: int | None = None,
     app_name: str = "linework",
     extra: dict[str, str] | None = None,
 ) -> SparkSession:
     """Create (or reuse) a session with the settings the jobs assume.
 
     UTC session time, ANSI SQL, adaptive execution with skew handling and
-    Arrow transfer for the few pandas-backed steps. The web UI stays off.
+    Arrow transfer for the few pandas-backed steps. Streaming state lives in
+    RocksDB, so it may outgrow an executor's heap. The web UI stays off.
+    Master and shuffle partitions are left to ``spark-submit`` unless given.
     """
     builder = (
-        SparkSession.builder.master(master)
-        .appName(app_name)
+        SparkSession.builder.appName(app_name)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.driver.memory", "8g")
+        .config(
+            "spark.sql.streaming.stateStore.providerClass",
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        )
     )
+    if master is not None:
+        builder = builder.master(master)
+    if shuffle_partitions is not None:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     for key, value in (extra or {}).items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()

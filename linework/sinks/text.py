@@ -14,6 +14,8 @@ same names, so a lost executor cannot leave duplicates behind.
 from __future__ import annotations
 
 from collections.abc import Callable
+from itertools import groupby
+from operator import itemgetter
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -44,6 +46,10 @@ def write_text_shards(df: DataFrame, folder: str, prefix: str = "part", suffix:
         out = out.repartition(num_shards)
     out.write.mode("overwrite").option("lineSep", "\n").text(folder)
 
+    return _name_shards(spark, folder, prefix, suffix)
+
+
+def _name_shards(spark: SparkSession, folder: str, prefix: str, suffix: str) -> list[str]:
     fs, base = _hadoop_fs(spark, folder)
     parts = sorted(
         st.getPath().getName()
@@ -54,7 +60,8 @@ def write_text_shards(df: DataFrame, folder: str, prefix: str = "part", suffix:
     for i, name in enumerate(parts):
         target = f"{prefix}-{i:05d}-of-{len(parts):05d}{suffix}"
         src = spark._jvm.org.apache.hadoop.fs.Path(base, name)
-        fs.rename(src, spark._jvm.org.apache.hadoop.fs.Path(base, target))
+        if not fs.rename(src, spark._jvm.org.apache.hadoop.fs.Path(base, target)):
+            raise OSError(f"{folder}/{name} could not be renamed to {target}")
         names.append(target)
     return names
 
@@ -64,11 +71,13 @@ def read_text_folder(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.option("lineSep", "\n").text(folder).select(F.col("value").alias("line"))
 
 
-def write_tagged_text(df: DataFrame, folder: str, value: str, tag: str = "tag") -> None:
+def write_tagged_text(df: DataFrame, folder: str, value: str, tag: str = "tag",
+                      names: dict[str, tuple[str, str]] | None = None) -> None:
     """One text file set per tag in a single pass: ``folder/tag=<name>/part-*``.
 
     Every task writes the tags that it holds, so a tag with most of the rows
-    is written by all tasks.
+    is written by all tasks. ``names`` gives tags a prefix and suffix of their
+    own; their files are then ``<prefix>-NNNNN-of-MMMMM<suffix>``.
     """
     (
         df.select(F.col(tag), F.coalesce(F.col(value).cast("string"), F.lit("")).alias("value"))
@@ -77,6 +86,11 @@ def write_tagged_text(df: DataFrame, folder: str, value: str, tag: str = "tag")
         .partitionBy(tag)
         .text(folder)
     )
+    for name, (prefix, suffix) in (names or {}).items():
+        own = f"{folder.rstrip('/')}/{tag}={name}"
+        fs, path = _hadoop_fs(df.sparkSession, own)
+        if fs.exists(path):
+            _name_shards(df.sparkSession, own, prefix, suffix)
 
 
 def multi_sink(df: DataFrame, sinks: list[Callable[[DataFrame], object]],
@@ -102,23 +116,22 @@ def _batch_writer(folder: str, prefix: str, suffix: str):
             fs, base = pafs.LocalFileSystem(), local
         else:
             fs, base = pafs.FileSystem.from_uri(folder)
-        pending: dict[int, list[str]] = {}
-        for batch in batches:
-            ids = batch.column("batch_id").to_pylist()
-            lines = batch.column("line").to_pylist()
-            for b, line in zip(ids, lines):
-                pending.setdefault(b, []).append("" if line is None else line)
+        rows = (row for batch in batches for row in zip(batch.column("batch_id").to_pylist(), batch.column("line").to_pylist()))
         names, counts = [], []
-        for b in sorted(pending):
+        # rows come sorted by batch, so one file is open at a time
+        for b, own in groupby(rows, key=itemgetter(0)):
+            count = 0
             name = f"{prefix}-{b:010d}{suffix}"
             # A private temporary name per attempt: a retried or speculative
             # attempt never writes into another attempt's file.
             tmp = f"{base}/.{name}.{uuid.uuid4().hex}.tmp"
-            with fs.open_output_stream(tmp) as out:
-                out.write(("".join(f"{x}\n" for x in pending[b])).encode("utf-8"))
+            with fs.open_output_stream(tmp, buffer_size=1 << 20) as out:
+                for _, line in own:
+                    out.write(f"{line or ''}\n".encode("utf-8"))
+                    count += 1
             fs.move(tmp, f"{base}/{name}")
             names.append(name)
-            counts.append(len(pending[b]))
+            counts.append(count)
         yield pa.RecordBatch.from_arrays(
             [pa.array(names, type=pa.string()), pa.array(counts, type=pa.int64())],
             names=["batch_file", "line_count"],

@@ -1,8 +1,8 @@
 """Parallel reads of tables from many SQLite database files.
 
 Spark lists the files (a distributed listing, content not read). A first
-pass opens each file read-only and cuts its table into rowid ranges of at
-most ``rows_per_split`` rows; the ranges are spread over tasks and each
+pass opens each file read-only and cuts its table into rowid ranges of
+``rows_per_split`` rows that exist, however sparse their ids; the ranges are spread over tasks and each
 task opens its files read-only, streams rows with ``fetchmany`` into Arrow
 batches, and closes the connection in a ``finally`` block, so a failed
 read never leaks a handle. Tables without rowids (``WITHOUT ROWID``,
@@ -62,6 +62,13 @@ def _split_planner(table: str, rows_per_split: int):
                 con = _open_read_only(path)
                 try:
                     lo, hi = con.execute(f"SELECT min(rowid), max(rowid) FROM {_quote(table)}").fetchone()
+                    starts, following = [], (lo,)
+                    while following and following[0] is not None:
+                        starts.append(following[0])
+                        following = con.execute(
+                            f"SELECT rowid FROM {_quote(table)} WHERE rowid >= ? ORDER BY rowid LIMIT 1 OFFSET ?",
+                            (starts[-1], rows_per_split),
+                        ).fetchone()
                 except Exception:
                     lo = hi = None
                     ranged = False
@@ -74,11 +81,8 @@ def _split_planner(table: str, rows_per_split: int):
                 elif lo is None:
                     continue
                 else:
-                    start = lo
-                    while start <= hi:
-                        end = min(start + rows_per_split - 1, hi)
+                    for start, end in zip(starts, [s - 1 for s in starts[1:]] + [hi]):
                         paths.append(path), los.append(start), his.append(end)
-                        start = end + 1
         yield pa.RecordBatch.from_arrays(
             [pa.array(paths, pa.string()), pa.array(los, pa.int64()), pa.array(his, pa.int64())],
             names=["path", "lo", "hi"],
@@ -87,22 +91,16 @@ def _split_planner(table: str, rows_per_split: int):
     return plan
 
 
-def _coerce(value, kind: str):
+def _coerce(value, kind: str, column: str, file: str):
+    """The value as the column's type, if that leaves it unchanged; as text, any value will do."""
     if value is None:
         return None
     if kind == "string":
         return value if isinstance(value, str) else str(value)
-    if kind in ("bigint", "int"):
-        try:
-            return int(value)
-        except (TypeError, ValueError):
-            return None
-    if kind == "double":
-        try:
-            return float(value)
-        except (TypeError, ValueError):
-            return None
-    return value
+    number = {"bigint": int, "int": int, "double": float}[kind]
+    if not isinstance(value, (int, float)) or number(value) != value:
+        raise ValueError(f"column {column} of {file} holds {value!r}, which is no {kind}; read the column as string")
+    return number(value)
 
 
 def _split_reader(table: str, columns: list[str], schema: StructType, file_column: str | None,
@@ -140,7 +138,7 @@ def _split_reader(table: str, columns: list[str], schema: StructType, file_colum
                         if file_column is not None:
                             cols[file_column] = [name] * len(rows)
                         arrays = [
-                            pa.array([_coerce(v, k) for v in cols[n]], arrow_types[k]) for n, k in fields
+                            pa.array([_coerce(v, k, n, name) for v in cols[n]], arrow_types[k]) for n, k in fields
                         ]
                         yield pa.RecordBatch.from_arrays(arrays, schema=arrow_schema)
         finally:

@@ -1,8 +1,8 @@
 """Streaming jobs over sensor log files arriving in a folder.
 
-Files are read whole (``wholetext``: one gzip file is one task anyway) and
-split into numbered lines in the JVM, so line 0 -- the header -- is known
-by position and every quarantined line keeps its file and line number.
+Log files are gzip files, read line by line with a running count, so line
+0 -- the header -- is known by position and every quarantined line keeps
+its file and line number.
 File sinks commit through the streaming checkpoint, so a stopped and
 restarted job neither loses nor repeats rows.
 """
@@ -15,21 +15,17 @@ from pyspark.sql.streaming import StreamingQuery
 
 from linework.functions.events import READING_FIELDS, leading_event_time, sensor_readings, sensor_rejects
 from linework.functions.text import strip_trailing_cr
-from linework.sources.text import _split_file_lines
+from linework.sources.text import count_lines
 from linework.streaming.runner import latest_rows, run_until_caught_up, upsert_log_writer
 
 
 def stream_log_lines(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """A stream of (file_name, line_no, line) from log files matching ``source``
     (a folder or glob). ``line_no`` is 0-based; line 0 is the header."""
-    reader = spark.readStream.format("text").option("wholetext", "true")
+    reader = spark.readStream.format("text").option("lineSep", "\n")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    files = reader.load(source).select(
-        F.col("_metadata.file_path").alias("file_name"), _split_file_lines(F.col("value")).alias("lines")
-    )
-    lines = files.select("file_name", F.posexplode("lines").alias("line_no", "line"))
-    return lines.select("file_name", F.col("line_no").cast("bigint"), "line")
+    return count_lines(reader.load(source)).withColumnRenamed("path", "file_name")
 
 
 def ingest_readings(spark: SparkSession, source: str, table_dir: str, quarantine_dir: str,
@@ -77,16 +73,19 @@ WINDOW_KEYS = ["freeway_id", "direction", "window_start"]
 
 
 def freeway_speed_windows(spark: SparkSession, source: str, changes_dir: str, checkpoint_dir: str,
-                          window: str = "5 minutes", max_files_per_trigger: int | None = None) -> StreamingQuery:
+                          window_minutes: int = 5, max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Count and speed sum per (freeway, direction, tumbling window), kept in the
     checkpoint's state store and updated when late readings arrive.
 
     Each micro-batch's changed windows go to an upsert log; ``window_results``
-    reads the latest value of every window.
+    reads the latest value of every window. Windows start at whole multiples
+    of their length from midnight, so the length must divide a day.
     """
+    if window_minutes < 1 or 24 * 60 % window_minutes:
+        raise ValueError(f"windows of {window_minutes} minutes don't divide a day")
     lines = stream_log_lines(spark, source, max_files_per_trigger).where(F.col("line_no") >= 1)
     readings = sensor_readings(lines).select(*READING_FIELDS)
-    windows = readings.groupBy("freeway_id", "direction", F.window("event_time", window).alias("w")).agg(
+    windows = readings.groupBy("freeway_id", "direction", F.window("event_time", f"{window_minutes} minutes").alias("w")).agg(
         F.count(F.lit(1)).alias("readings"), F.sum("speed").alias("speed_sum")
     ).select("freeway_id", "direction", F.col("w.start").alias("window_start"), "readings", "speed_sum")
     return run_until_caught_up(

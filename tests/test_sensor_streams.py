@@ -1,5 +1,7 @@
 import gzip
 
+import pytest
+
 from linework.functions.events import SENSOR_HEADER
 from linework.streaming import sensors
 
@@ -55,3 +57,8 @@ def test_publish_sends_each_timed_line_once(spark, tmp_path):
     sent = spark.read.parquet(topic)
     assert sent.count() == 4
     assert spark.read.parquet(aside).count() == 0
+
+
+def test_windows_must_divide_a_day(spark, tmp_path):
+    with pytest.raises(ValueError, match="7 minutes"):
+        sensors.freeway_speed_windows(spark, str(tmp_path), str(tmp_path / "w"), str(tmp_path / "cp"), window_minutes=7)

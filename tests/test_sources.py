@@ -1,8 +1,8 @@
 import gzip
 import sqlite3
+import pytest
 from pathlib import PurePosixPath
 
-
 from conftest import assert_same_rows
 from linework.plans import almanac
 from linework.sources.listing import file_listing
@@ -84,3 +84,42 @@ def test_byte_order_mark_handling(spark, tmp_path):
     assert sorted(r.line for r in text_scan(spark, str(tmp_path / "bom")).collect()) == ["first", "second"]
     kept = sorted(r.line for r in numbered_lines(spark, str(tmp_path / "bom")).collect())
     assert kept == ["second", "﻿first"]
+
+
+def test_sqlite_splits_skip_gaps_between_ids(spark, tmp_path):
+    from linework.sources.sqlite import sqlite_scan
+
+    (tmp_path / "db").mkdir()
+    path = tmp_path / "db" / "sparse.db"
+    con = sqlite3.connect(path)
+    con.execute("CREATE TABLE t (id INTEGER PRIMARY KEY, v)")
+    ids = [-5, 1, 2, 10**6, 10**15, 10**15 + 1, 10**18]
+    con.executemany("INSERT INTO t VALUES (?, ?)", [(i, 2.5) for i in ids])
+    con.commit()
+    con.close()
+    got = sqlite_scan(spark, str(tmp_path / "db"), "t", ["id", "v"], "id bigint, v double", rows_per_split=2)
+    assert_same_rows(got, [(i, 2.5) for i in ids])
+    # a value is never changed to fit a type; as text it can be read
+    with pytest.raises(Exception, match="column v of sparse.db holds 2.5"):
+        sqlite_scan(spark, str(tmp_path / "db"), "t", ["v"], "v bigint").collect()
+    assert sqlite_scan(spark, str(tmp_path / "db"), "t", ["v"], "v string").first().v == "2.5"
+
+
+def test_gzip_lines_are_counted_per_file(spark, tmp_path):
+    # Made-up logs: more lines than one Arrow batch holds, an empty file, empty lines and CRLF.
+    texts = {"a": "".join(f"a{i}\n" for i in range(25_000)), "b": "", "c": "head\r\n\r\n\nlast", "d": "only a header\n"}
+    for name, text in texts.items():
+        (tmp_path / f"{name}.csv.gz").write_bytes(gzip.compress(text.encode()))
+    got = [(r.path[-8], r.line_no, r.line) for r in gzip_log_scan(spark, str(tmp_path)).collect()]
+    assert sorted(got) == [("a", i, f"a{i}") for i in range(1, 25_000)] + [("c", 1, ""), ("c", 2, ""), ("c", 3, "last")]
+
+
+def test_tagged_outputs_have_names_of_their_own(spark, tmp_path):
+    from linework.sinks.text import write_tagged_text
+
+    rows = spark.createDataFrame([("odd", "1"), ("even", "2"), ("odd", "3")], "tag string, value string").repartition(2)
+    folder = tmp_path / "out"
+    write_tagged_text(rows, str(folder), "value", names={"odd": ("uneven", ".csv"), "none": ("x", ".txt")})
+    odd = [p for p in (folder / "tag=odd").iterdir() if not p.name.startswith(".")]
+    assert all(p.name.startswith("uneven-0000") and p.name.endswith(f"-of-{len(odd):05d}.csv") for p in odd)
+    assert sorted("".join(p.read_text() for p in odd).split()) == ["1", "3"]
