@@ -7,12 +7,8 @@ small groups and about 1.04/sqrt(2^lgK) relative error beyond;
 partially in every task and merge, so a hot group costs no more than a
 small one, and the HLL sketches themselves can be kept and unioned later.
 
-Spark has no frequent-items sketch, so ``frequent_items`` builds a
-Misra-Gries summary per task over Arrow batches (counts of one batch,
-added to the running summary, then every counter lowered by the
-(m+1)-th largest and non-positive ones dropped). Such summaries are
-mergeable: summing them across tasks keeps the undercount below
-N/(m+1) <= epsilon*N for N items in total.
+Frequent items come from ``approx_top_k``, a DataSketches summary whose size
+follows from the error that is allowed.
 """
 
 from __future__ import annotations
@@ -43,41 +39,15 @@ def approx_quantiles(df: DataFrame, group: list[str], value: str, quantiles: dic
     return agg.select(*group, *[F.col("_q")[i].alias(name) for i, name in enumerate(quantiles)])
 
 
-def _misra_gries(column: str, capacity: int):
-    import pandas as pd
-    import pyarrow as pa
-
-    def summarise(batches):
-        summary = pd.Series(dtype="int64")
-        for batch in batches:
-            counts = batch.column(0).to_pandas().value_counts(dropna=False)
-            summary = summary.add(counts, fill_value=0)
-            if len(summary) > capacity:
-                floor = summary.nlargest(capacity + 1).iloc[-1]
-                summary = summary - floor
-                summary = summary[summary > 0]
-        if len(summary):
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(summary.index.tolist(), type=pa.string()),
-                 pa.array(summary.to_numpy().astype("int64"), type=pa.int64())],
-                names=[column, "count"],
-            )
-
-    return summarise
-
-
 def frequent_items(df: DataFrame, column: str, k: int, epsilon: float = 0.001) -> DataFrame:
     """The k items with the highest estimated counts, as (column, estimate).
 
-    One pass over ``df[column]`` (a string column); memory per task is
-    about 1/epsilon counters. Estimates never exceed the true count and
-    fall short of it by at most epsilon * N.
+    One pass over ``df[column]``. An estimate is off by at most epsilon * N
+    for N rows, and an item with fewer rows than that may be missing.
     """
-    capacity = math.ceil(1 / epsilon)
-    sketches = df.select(F.col(column).cast("string")).mapInArrow(
-        _misra_gries(column, capacity), f"`{column}` string, count bigint"
-    )
-    merged = sketches.groupBy(column).agg(F.sum("count").alias("estimate"))
-    return merged.orderBy(F.col("estimate").desc(), F.col(column).asc()).limit(k).select(
-        column, F.col("estimate").cast("double").alias("estimate")
+    # a sketch with m slots, three quarters of them in use, is off by at most 3.5 * N / m
+    tracked = max(k, math.ceil(0.75 * 3.5 / epsilon))
+    top = df.agg(F.call_function("approx_top_k", F.col(column), F.lit(k), F.lit(tracked)).alias("top"))
+    return top.select(F.explode("top").alias("top")).select(
+        F.col("top.item").alias(column), F.col("top.count").cast("double").alias("estimate")
     )

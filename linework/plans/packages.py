@@ -50,9 +50,8 @@ def approx_top_packages(lines: DataFrame, keyword: str = "import", k: int = 5,
                         epsilon: float = 0.001) -> DataFrame:
     """Estimated k most used prefixes in one bounded-memory pass.
 
-    Each task summarises its prefixes in a mergeable frequent-items sketch
-    of about 1/epsilon counters; the sketches merge without a shuffle of the
-    prefixes themselves. Every estimate lies within epsilon * N of the
+    Each task summarises its prefixes in a sketch of bounded size, and only
+    the sketches are shuffled. Every estimate lies within epsilon * N of the
     true count, N being the total number of uses.
     """
     return frequent_items(package_uses(lines, keyword), "package", k, epsilon).select(

@@ -77,6 +77,12 @@ def test_frequent_items_error_bound_under_heavy_pruning(spark, eps):
         assert true - eps * n <= est <= true
 
 
+def test_approx_top_packages_plan_has_no_python(spark, sf):
+    lines = spark.read.parquet(f"{sf}/code_lines.parquet")
+    plan = packages.approx_top_packages(lines)._jdf.queryExecution().executedPlan().toString()
+    assert "Python" not in plan and "Arrow" not in plan
+
+
 def test_keyword_line_counts_brute_force(spark, sf):
     lines = spark.read.parquet(f"{sf}/code_lines.parquet")
     terms = ["import", "static", "no-such-term"]

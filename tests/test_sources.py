@@ -1,8 +1,9 @@
 import gzip
 import sqlite3
-import pytest
 from pathlib import PurePosixPath
 
+import pytest
+
 from conftest import assert_same_rows
 from linework.plans import almanac
 from linework.sources.listing import file_listing
