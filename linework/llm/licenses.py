@@ -22,8 +22,12 @@ TEMPLATES = {
     "gpl-3.0": "licensed under the gnu general public license [[as published by the free software foundation]] [[either]] version 3",
     "cc-by-nc-4.0": "licensed under [[a]] [[the]] cc by nc 4 0 [[international]] [[license]]",
     "mit-text": "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files "
-    "{{12}} to deal in the software without restriction {{60}} the above copyright notice and this permission notice [[including the next paragraph]] "
-    "shall be included in all copies or substantial portions of the software",
+    "the software to deal in the software without restriction including without limitation the rights to use copy modify merge publish distribute "
+    "sublicense and or sell copies of the software and to permit persons to whom the software is furnished to do so subject to the following conditions "
+    "the above copyright notice and this permission notice [[including the next paragraph]] shall be included in all copies or substantial portions of the software "
+    "the software is provided as is without warranty of any kind express or implied including but not limited to the warranties of merchantability "
+    "fitness for a particular purpose and noninfringement in no event shall {{20}} be liable for any claim damages or other liability "
+    "whether in an action of contract tort or otherwise arising from out of or in connection with the software or the use or other dealings in the software",
 }
 
 
