@@ -18,6 +18,9 @@ from linework.llm.packing import pack_tokens, read_ranks
 from linework.llm.quality import score_quality
 from linework.llm.stores import broadcast_if_small, stored, with_row_key
 
+#: What tells rows apart, also without an id or with a shared one.
+ROW = ("row_id", "row_tag")
+
 
 def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that the co-trained quality classifier rejects."""
@@ -27,12 +30,16 @@ def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFram
 
 def keep_first_of_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep one document of each group that shares 80% of its five-word shingles."""
-    found = near_duplicates(docs)
-    kept = stored(found.filter("kept").groupBy("doc_id", "class").agg(F.count("*").alias("copies")), "kept")
-    gone = stored(found.filter("NOT kept").select(F.col("doc_id").alias("gone_id")).distinct(), "gone")
-    left = docs.join(broadcast_if_small(gone), F.expr("doc_id <=> gone_id"), "left_anti")
-    repeated = kept.filter("copies > 1").limit(1).count()
-    return left.dropDuplicates(["doc_id", "text"]) if repeated else left
+    keyed = with_row_key(docs)
+    found = near_duplicates(keyed, key=ROW)
+    # texts that share the smallest id, or have none: the smallest tag stays
+    tags = found.filter("kept AND root IS NOT NULL").groupBy("root").agg(F.min("row_tag").alias("first_tag"), F.max("row_tag").alias("last_tag"))
+    tags = stored(tags.filter("first_tag <> last_tag").select("root", "first_tag"), "first-tags")
+    others = found.filter("kept").join(broadcast_if_small(tags), "root").filter("row_tag <> first_tag")
+    gone = stored(found.filter("NOT kept").select(*ROW).union(others.select(*ROW)).distinct(), "gone")
+    left = keyed.join(broadcast_if_small(gone), [*ROW], "left_anti")
+    repeated = found.filter("kept").groupBy(*ROW).count().filter("count > 1").limit(1).count()
+    return (left.dropDuplicates([*ROW]) if repeated else left).select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -44,10 +51,13 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Repeat or leave out whole documents so that the sources come near their target weights."""
-    taken = mix_sources(docs).select(F.col("doc_id").alias("mixed_id"), "copies").filter("copies > 0")
-    taken = stored(taken.groupBy("mixed_id").agg(F.max("copies").alias("copies")), "copies")
-    taken = broadcast_if_small(taken)
-    repeated = docs.join(taken, F.expr("doc_id <=> mixed_id")).withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
+    keyed = with_row_key(docs)
+    taken = mix_sources(keyed, key=ROW).groupBy(*ROW, F.col("source").alias("mixed_source")).agg(F.sum("copies").alias("copies"), F.count("*").alias("n"))
+    taken = stored(taken, "copies")
+    if taken.filter("n > 1").limit(1).count():  # equal rows: one stands for all, with the copies of all
+        keyed = keyed.dropDuplicates([*ROW, "source"])
+    wanted = broadcast_if_small(taken.filter("copies > 0").drop("n"))
+    repeated = keyed.join(wanted, [*ROW]).filter("source <=> mixed_source").withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
     return repeated.select(docs.columns)
 
 

@@ -65,7 +65,7 @@ def _chosen(words: Column) -> Column:
     return before(block) * BLOCK_WORDS + (words % BLOCK_WORDS) * (before(block + 1) - before(block))
 
 
-def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share: float = 1.5, repeats: int = 2, seed: int = 0) -> DataFrame:
+def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share: float = 1.5, repeats: int = 2, seed: int = 0, key: tuple[str, ...] = ()) -> DataFrame:
     """How many words of each document a mix of the sources takes.
 
     Sources in code point order, null last, have the given weights in turn.
@@ -78,9 +78,10 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share:
     Returns per row: doc_id, source, size, source_size, target, taken, and
     copies: how often a mix of whole documents holds this one, which is the
     number of chosen blocks that have its first word. Null texts have size 0;
-    a null doc_id is a document too.
+    a null doc_id is a document too. ``key`` names columns that tell apart rows
+    that share a doc_id; they are returned too, and help to spread such rows.
     """
-    sized = stored(docs.select("doc_id", "source", F.regexp_count(F.coalesce("text", F.lit("")), F.lit(TOKEN)).cast("long").alias("size")), "sizes")
+    sized = stored(docs.select("doc_id", *key, "source", F.regexp_count(F.coalesce("text", F.lit("")), F.lit(TOKEN)).cast("long").alias("size")), "sizes")
     totals = sorted(sized.groupBy("source").agg(F.sum("size")).collect(), key=lambda r: (r[0] is None, r[0] or ""))
     sizes = np.array([r[1] for r in totals], float)
     parts = np.maximum(1, np.ceil(sizes / SHARD_WORDS)).astype(int)
@@ -95,7 +96,7 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share:
     sources = spark.createDataFrame(rows, schema)
 
     placed = sized.join(F.broadcast(sources), F.col("source").eqNullSafe(F.col("name"))).withColumn(
-        "shard", F.expr(f"pmod(xxhash64(doc_id, {seed}), parts)")
+        "shard", F.expr(f"pmod(xxhash64({', '.join(['doc_id', *key])}, {seed}), parts)")
     )
     shards = placed.groupBy("name", "shard").agg(F.sum("size").alias("words"))
     # one row for each shard, so at most one for every two million words and source
@@ -117,7 +118,7 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share:
     ]
     plan = spark.createDataFrame(plan, f"{schema.split(',')[0]}, shard long, whole long, extra long, blocks long, offset long")
 
-    order = W.partitionBy("source", "shard").orderBy(F.xxhash64("doc_id", F.lit(seed + 1)), "doc_id", "size")
+    order = W.partitionBy("source", "shard").orderBy(F.xxhash64("doc_id", *key, F.lit(seed + 1)), "doc_id", *key, "size")
     ends = placed.withColumn("end", F.sum("size").over(order.rowsBetween(W.unboundedPreceding, 0))).drop("name")
     planned = ends.alias("e").join(
         F.broadcast(plan).alias("p"), F.expr("e.source <=> p.name AND e.shard = p.shard")
@@ -125,7 +126,7 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share:
     block = F.floor(F.col("begin") / BLOCK_WORDS) * BLOCK_WORDS
     first = ((_chosen(block + BLOCK_WORDS) - _chosen(block)) / BLOCK_WORDS).cast("long")
     return planned.select(
-        "doc_id", "source", "size", "source_size", "target",
+        "doc_id", *key, "source", "size", "source_size", "target",
         (F.col("whole") * F.col("size") + _chosen(F.col("end")) - _chosen(F.col("begin"))).cast("long").alias("taken"),
         (F.col("whole") + first).alias("copies"),
     )

@@ -81,8 +81,8 @@ def _slices(batches: Iterator[pa.RecordBatch], rows: int = 256) -> Iterator[pa.R
             yield batch.slice(k, rows)
 
 
-def band_keys(docs: DataFrame, size: int) -> DataFrame:
-    """Per document: shingle count, a hash ``class`` of the whole set, and its band keys."""
+def band_keys(docs: DataFrame, size: int, key: tuple[str, ...] = ()) -> DataFrame:
+    """Per document: its ``key`` columns, shingle count, a hash ``class`` of the whole set, and its band keys."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         factors = _factors()[: BANDS * BAND_ROWS]
@@ -97,18 +97,17 @@ def band_keys(docs: DataFrame, size: int) -> DataFrame:
             keys = mix(mix(rows + lift).sum(2, dtype=np.uint64)).view(np.int64)
             yield pa.RecordBatch.from_arrays(
                 [
-                    batch.column("doc_id"),
+                    *(batch.column(c) for c in kept),
                     pa.array(counts, pa.int64()),
                     pa.array(classes, pa.int64()),
                     pa.ListArray.from_arrays(np.arange(0, keys.size + 1, BANDS, dtype=np.int32), keys.ravel()),
                 ],
-                names=["doc_id", "n_shingles", "class", "bands"],
+                names=[*kept, "n_shingles", "class", "bands"],
             )
 
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(
-        sign, f"doc_id {kind}, n_shingles long, class long, bands array<long>"
-    )
+    kept = ["doc_id", *key]
+    kinds = ", ".join(f"{c} {docs.schema[c].dataType.simpleString()}" for c in kept)
+    return docs.select(*kept, "text").mapInArrow(sign, f"{kinds}, n_shingles long, class long, bands array<long>")
 
 
 def signed_sets(docs: DataFrame, size: int) -> DataFrame:
@@ -211,11 +210,13 @@ def _contested_pairs(members: DataFrame, signed: DataFrame, least: float, limit_
     return spread.groupBy("task").applyInArrow(compare, "a long, b long").distinct()
 
 
-def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
+def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, key: tuple[str, ...] = ()) -> DataFrame:
     """Group documents whose shingle sets share at least ``percent`` of their union.
 
     Returns one row per row of ``docs``: doc_id, n_shingles, component_id (the
-    smallest doc_id reachable over such links) and kept (doc_id is that one).
+    smallest doc_id reachable over such links), kept (doc_id is that one), root
+    (a number for the group, null without shingles) and the ``key`` columns,
+    which tell apart rows that share a doc_id.
 
     Documents with equal sets are one node. Every bucket of nodes with a
     common band key is first linked to its smallest node, a linear number of
@@ -227,7 +228,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     documents of their own with the same result. Other columns are ignored.
     """
     least = percent / 100 - MARGIN
-    signed = stored(band_keys(docs, size), "bands")
+    signed = stored(band_keys(docs, size, key), "bands")
     nodes = signed.filter("n_shingles > 0").dropDuplicates(["class"]).select("class", "doc_id", "bands")
     nodes = stored(nodes, "nodes")
     banded = nodes.select("class", F.posexplode("bands").alias("band", "key")).select(
@@ -257,7 +258,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     rest = _contested_pairs(members, planes.join(crowd.select("class", early), "class"), least)
     roots = connected_components(roots.union(_confirmed(rest, sets, percent)))
 
-    located = signed.select("doc_id", "n_shingles", "class").join(
+    located = signed.select("doc_id", *key, "n_shingles", "class").join(
         roots.withColumnRenamed("node", "class"), "class", "left"
     ).withColumn("root", F.expr("IF(n_shingles > 0, coalesce(root, class), NULL)"))
     located = stored(located, "located")
@@ -265,5 +266,5 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     return (
         located.join(names, "root", "left")
         .withColumn("component_id", F.expr("IF(root IS NULL, doc_id, first_id)"))
-        .select("doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"), "class")
+        .select("doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"), "root", *key)
     )

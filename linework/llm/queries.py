@@ -52,7 +52,7 @@ def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents that share 80% of their two-word shingles."""
-    return near_duplicates(_table(spark, tables_dir, "documents"), size=2, percent=80).drop("class")
+    return near_duplicates(_table(spark, tables_dir, "documents"), size=2, percent=80).drop("root")
 
 
 def repeated_passage_removal(spark: SparkSession, tables_dir: str) -> DataFrame:
