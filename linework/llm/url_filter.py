@@ -10,7 +10,11 @@ from pyspark.sql import functions as F
 from linework.llm.stores import broadcast_if_small, stored
 
 Rule = tuple[str, str, str]
-DAMPING, TOLERANCE, MOST_PASSES = 0.85, 1e-6, 50
+DAMPING, TOLERANCE = 0.85, 1e-6
+#: Passes between two looks at the change.
+TOGETHER = 8
+#: What a page that no rule fits counts for, of an allowed one.
+UNJUDGED = 0.1
 
 
 def url_host(url: Column) -> Column:
@@ -36,54 +40,77 @@ def matching_rule(host: Column, path: Column, rules: list[Rule]) -> Column:
     return F.coalesce(*fits)
 
 
+def site_links(hosts: DataFrame) -> DataFrame:
+    """Links (source, target) both ways between each host and the domain above it, up to one of two labels.
+
+    The domains need no page of their own. IP addresses have none above them.
+    """
+    named = hosts.filter(r"length(host) <= 253 AND NOT host RLIKE '^[0-9.:]+$'").select(F.split("host", r"\.").alias("labels"))
+    above = named.filter("size(labels) > 2").select(F.expr("transform(sequence(1, size(labels) - 1), k -> array_join(slice(labels, k, size(labels)), '.'))").alias("names"))
+    pairs = above.select(F.explode(F.expr("transform(sequence(0, size(names) - 2), k -> struct(names[k] AS low, names[k + 1] AS high))")).alias("pair")).select("pair.*").distinct()
+    return pairs.toDF("source", "target").union(pairs.select("high", "low"))
+
+
 def personalised_pagerank(edges: DataFrame, seeds: DataFrame) -> DataFrame:
-    """Rank (host, rank) of a walk that starts anew from the seeds (host, seed) with probability 0.15.
+    """Ranks (walk, host, rank) of walks that start anew from their seeds (walk, host, seed) with probability 0.15.
 
-    ``edges`` has source, target and share, the shares of a source summing to
-    at most 1. Passes go on until no rank moves by more than a millionth.
+    ``edges`` has walk, source, target and share, the shares of a source summing
+    to at most 1. Passes go on until eight of them together move no rank by
+    more than a millionth. The damping sees to it that they end.
     """
-    ranks = seeds.select("host", F.col("seed").alias("rank"))
-    for _ in range(MOST_PASSES):
-        moved = edges.join(ranks, edges["source"] == ranks["host"]).select(F.col("target").alias("host"), (DAMPING * F.col("share") * F.col("rank")).alias("rank"))
-        restart = seeds.select("host", ((1 - DAMPING) * F.col("seed")).alias("rank"))
-        after = stored(moved.union(restart).groupBy("host").agg(F.sum("rank").alias("rank")), "ranks")
-        change = after.join(ranks.withColumnRenamed("rank", "old"), "host", "full").agg(
+    edges, parts = broadcast_if_small(edges), 1 + (edges.count() + seeds.count()) // 100_000
+    seeds = seeds.coalesce(parts)
+    restart = seeds.select("walk", "host", ((1 - DAMPING) * F.col("seed")).alias("rank"))
+    ranks = seeds.withColumnRenamed("seed", "rank")
+    while True:
+        after = ranks
+        for _ in range(TOGETHER):
+            moved = after.withColumnRenamed("host", "source").join(edges, ["walk", "source"])
+            moved = moved.select("walk", F.col("target").alias("host"), (DAMPING * F.col("share") * F.col("rank")).alias("rank"))
+            # few rows in many partitions would leave thousands of tiny shuffle files
+            after = moved.union(restart).groupBy("walk", "host").agg(F.sum("rank").alias("rank")).coalesce(parts)
+        after = stored(after, "ranks")
+        change = after.join(ranks.withColumnRenamed("rank", "old"), ["walk", "host"], "full").agg(
             F.max(F.abs(F.coalesce("rank", F.lit(0.0)) - F.coalesce("old", F.lit(0.0))))
         ).first()[0]
         ranks = after
         if (change or 0) <= TOLERANCE:
-            break
-    return ranks
+            return ranks
 
 
 def judge_urls(pages: DataFrame, rules: list[Rule], threshold: float = 0.5) -> DataFrame:
     """Verdict for every page: page_id, host, path, rule, verdict, and the host's trust and distrust.
 
-    A page without a fitting rule gets its host's verdict. Trust flows along
-    links from hosts with mostly allowed pages. Distrust flows against them
-    from hosts with mostly blocked pages, to those that link there. A host is
-    blocked if distrust makes up more than ``threshold`` of both. Null urls
-    and urls without ``://`` have an empty host, which is allowed; null html
-    has no links.
+    A page without a fitting rule gets its host's verdict. Trust starts at each
+    host with its share of allowed pages and flows along links. Distrust starts
+    with the share of blocked pages and flows against links, to hosts that link
+    there. A host and the domain above it count as linking to each other. Pages
+    that no rule fits add a tenth of an allowed page's trust, so that a few
+    blocked pages alone don't block a large host. A host is blocked if distrust
+    makes up more than ``threshold`` of both. Null urls and urls without
+    ``://`` have an empty host, which is allowed; null html has no links.
     """
     parsed = pages.select("page_id", url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"), "html")
     parsed = parsed.withColumn("fit", matching_rule(F.col("host"), F.col("path"), rules))
     links = parsed.select("host", F.explode(F.regexp_extract_all("html", F.lit(r'''(?i)href\s*=\s*["']?([a-z]+://[^"'\s>]+)'''), F.lit(1))).alias("link"))
     links = links.select(F.col("host").alias("source"), url_host(F.col("link")).alias("target")).filter("source <> target AND source <> '' AND target <> ''")
-    edges = stored(links.groupBy("source", "target").agg(F.count("*").alias("n")), "host-links")
-
-    def shares(source: str, target: str) -> DataFrame:
-        total = edges.groupBy(F.col(source).alias("source")).agg(F.sum("n").alias("total"))
-        return edges.select(F.col(source).alias("source"), F.col(target).alias("target"), "n").join(total, "source").select("source", "target", (F.col("n") / F.col("total")).alias("share"))
-
     counts = parsed.filter("host <> ''").groupBy("host").agg(
         F.count("*").alias("n"), F.count_if(F.col("fit.verdict") == "allow").alias("allowed"), F.count_if(F.col("fit.verdict") == "block").alias("blocked")
     )
     counts = stored(counts, "hosts")
-    seed = lambda c: counts.filter(f"2 * {c} > n").select("host", F.lit(1.0).alias("seed"))
-    trust = personalised_pagerank(shares("source", "target"), seed("allowed")).withColumnRenamed("rank", "trust")
-    distrust = personalised_pagerank(shares("target", "source"), seed("blocked")).withColumnRenamed("rank", "distrust")
-    hosts = stored(trust.join(distrust, "host", "full").na.fill(0.0, ["trust", "distrust"]), "trust")
+    links = stored(links.groupBy("source", "target").agg(F.count("*").alias("n")), "host-links")
+    known = counts.select("host").union(links.select("target")).distinct()
+    links = links.union(site_links(known).withColumn("n", F.lit(1)))
+    flows = links.select(F.lit("trust").alias("walk"), "source", "target", "n").union(links.select(F.lit("distrust"), "target", "source", "n"))
+    flows = stored(flows.groupBy("walk", "source", "target").agg(F.sum("n").alias("n")), "flows")
+    total = flows.groupBy("walk", "source").agg(F.sum("n").alias("total"))
+    edges = stored(flows.join(total, ["walk", "source"]).select("walk", "source", "target", (F.col("n") / F.col("total")).alias("share")), "edges")
+
+    trusted = counts.select(F.lit("trust").alias("walk"), "host", F.expr(f"(allowed + {UNJUDGED}D * (n - allowed - blocked)) / n").alias("seed"))
+    seeds = trusted.union(counts.select(F.lit("distrust"), "host", F.expr("blocked / n"))).filter("seed > 0")
+    ranks = personalised_pagerank(edges, stored(seeds, "seeds"))
+    one = lambda walk: F.coalesce(F.sum(F.when(F.col("walk") == walk, F.col("rank"))), F.lit(0.0)).alias(walk)
+    hosts = stored(ranks.groupBy("host").agg(one("trust"), one("distrust")), "trust")
     method = F.when(F.col("distrust") > threshold * (F.col("trust") + F.col("distrust")), "block").otherwise("allow")
     return parsed.drop("html").join(broadcast_if_small(hosts), "host", "left").select(
         "page_id", "host", "path", F.col("fit.rule").alias("rule"), F.coalesce(F.col("fit.verdict"), method).alias("verdict"), "trust", "distrust"

@@ -102,6 +102,14 @@ def test_urls(spark):
     }
 
 
+def test_hosts_without_links_are_judged_by_their_pages_and_domain(spark):
+    rules = [("block", "net", "/x/"), ("allow", "org", "/x/")]
+    urls = ["a.farm.net/x/1", "a.farm.net/y", "b.farm.net/y", "a.fine.org/x/1", "a.fine.org/y", "b.fine.org/y", "big.net/x/1", *["big.net/y"] * 99, "10.0.0.1/y"]
+    pages = spark.createDataFrame([(k, "http://" + u, "<a href='/y'>") for k, u in enumerate(urls)], "page_id long, url string, html string")
+    got = {(r.host, r.path): r.verdict for r in judge_urls(pages, rules).collect()}
+    assert {host for (host, path), verdict in got.items() if path == "/y" and verdict == "block"} == {"a.farm.net", "b.farm.net"}
+
+
 def test_quality_on_held_out_documents(spark):
     rng = np.random.default_rng(2)
     words = ["".join(rng.choice(list("abcdefgh"), 5)) for _ in range(400)]
