@@ -43,9 +43,9 @@ def keep_first_of_near_copies(spark: SparkSession, docs: DataFrame, tables_dir:
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents that hold ten consecutive words of a benchmark item."""
+    """Drop documents that hold ten consecutive words of a benchmark item, exactly or with one changed."""
     found = contamination(docs, spark.read.parquet(f"{tables_dir}/benchmark.parquet"))
-    bad = stored(found.filter("contaminated").select("row_id", "row_tag").distinct(), "contaminated")
+    bad = stored(found.filter("contaminated OR near").select("row_id", "row_tag").distinct(), "contaminated")
     return with_row_key(docs).join(broadcast_if_small(bad), ["row_id", "row_tag"], "left_anti").select(docs.columns)
 
 

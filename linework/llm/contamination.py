@@ -26,12 +26,14 @@ def positional_index(keyed: DataFrame, terms: DataFrame) -> DataFrame:
     return stored(tokens.join(wanted, "term").select(*_ROW, "term", "pos"), "postings")
 
 
-def _ranked_terms(index: DataFrame, phrases: DataFrame) -> DataFrame:
-    """Per phrase its terms as (frequency, place, term), rarest first; phrases with an absent term are left out."""
+def _ranked_terms(index: DataFrame, phrases: DataFrame, absent: int = 0) -> DataFrame:
+    """Per phrase its terms as (frequency, place, term), rarest first; phrases with more than ``absent`` absent terms are left out."""
     counts = index.groupBy("term").agg(F.count("*").alias("n"))
-    spread = phrases.select("phrase", F.posexplode("words").alias("place", "term")).join(counts, "term")
+    spread = phrases.select("phrase", F.posexplode("words").alias("place", "term")).join(counts, "term", "left" if absent else "inner").na.fill(0, ["n"])
     ranked = spread.groupBy("phrase").agg(F.sort_array(F.collect_list(F.struct("n", "place", "term"))).alias("ranked"))
-    return stored(ranked.join(phrases, "phrase").filter("size(ranked) = size(words)").select("phrase", "ranked"), "ranked")
+    ranked = ranked.join(phrases, "phrase").filter("size(ranked) = size(words)")
+    few = F.expr(f"size(array_distinct(filter(ranked, r -> r.n = 0).term)) <= {absent}")
+    return stored(ranked.filter(few).select("phrase", "ranked"), "ranked")
 
 
 def _expected(found: DataFrame, rank: int) -> DataFrame:
@@ -70,19 +72,42 @@ def phrase_matches(index: DataFrame, phrases: DataFrame) -> DataFrame:
     return rest.select(*_ROW, "phrase", "start").union(short.select(*_ROW, "phrase", "start"))
 
 
-def proximity_matches(index: DataFrame, phrases: DataFrame, distance: int) -> DataFrame:
+def _near(places: DataFrame, index: DataFrame, distance: int) -> DataFrame:
+    """Those of ``places`` that have the term ``other`` at most ``distance`` words from ``pos``, some of them repeatedly."""
+    span = 2 * distance + 1
+    # a reach touches at most two spans, so a common word in a long text isn't paired with all its places
+    reach = F.explode(F.expr(f"array_distinct(array(floor((pos - {distance}) / {span}), floor((pos + {distance}) / {span})))"))
+    at = index.select(*_ROW, F.col("term").alias("other"), F.col("pos").alias("at"), F.expr(f"floor(pos / {span})").alias("part"))
+    return places.withColumn("part", reach).join(at, [*_ROW, "other", "part"]).filter(f"abs(at - pos) <= {distance}").drop("part", "at")
+
+
+def proximity_matches(index: DataFrame, phrases: DataFrame, distance: int, missing: int = 0) -> DataFrame:
     """Places (row_id, row_tag, phrase, pos) of a phrase's rarest term with all its other terms near.
 
     Near means at most ``distance`` words away, on either side and in any order.
+    Up to ``missing`` of the terms may be absent. If the rarest is, the next one
+    gives the place. Pairs of rare terms are looked up first, once for all
+    phrases that share them.
     """
-    ranked = broadcast_if_small(_ranked_terms(index, phrases), 100_000)
-    found = index.join(ranked.withColumn("term", F.col("ranked")[0]["term"]), "term").distinct()
-    found = found.withColumn("others", F.expr("array_except(array_distinct(ranked.term), array(term))"))
-    alone = found.filter("size(others) = 0").select(*_ROW, "phrase", "pos")
-    wanted = found.select(*_ROW, "phrase", "pos", F.size("others").alias("n"), F.explode("others").alias("term"))
-    near = wanted.alias("w").join(index.withColumnRenamed("pos", "at").alias("i"), [*_ROW, "term"]).filter(f"abs(at - pos) <= {distance}")
-    near = near.groupBy(*_ROW, "phrase", "pos", "n").agg(F.count_distinct("term").alias("present")).filter("present = n")
-    return near.select(*_ROW, "phrase", "pos").union(alone)
+    tried = _ranked_terms(index, phrases, missing).select("phrase", F.expr("array_distinct(ranked.term)").alias("terms"))
+    tried = tried.withColumn("skipped", F.explode(F.sequence(F.lit(0), F.lit(missing)))).filter("skipped < size(terms)")
+    tried = tried.selectExpr("phrase", "terms[skipped] AS term", "slice(terms, skipped + 2, size(terms)) AS others", f"{missing} - skipped AS spare")
+    tried = stored(tried, "tried")
+    alone = index.join(broadcast_if_small(tried.filter("size(others) <= spare").select("phrase", "term")), "term")
+
+    pairs = tried.filter("size(others) > spare").withColumn("other", F.explode(F.expr("slice(others, 1, spare + 1)")))
+    pairs = stored(pairs, "pairs")
+    rare = broadcast_if_small(stored(pairs.select("term", "other").distinct(), "rare-pairs"))
+    wanted = broadcast_if_small(stored(pairs.select(F.col("other").alias("term")).distinct(), "rare-terms"))
+    close = stored(_near(index.join(rare, "term"), index.join(wanted, "term", "left_semi"), distance).distinct(), "close")
+
+    rows = broadcast_if_small(stored(close.select(*_ROW).distinct(), "close-rows"))
+    found = close.join(broadcast_if_small(pairs, 100_000), ["term", "other"]).select(
+        *_ROW, "phrase", "pos", "spare", (F.size("others") - F.col("spare")).alias("least"), F.explode("others").alias("other")
+    )
+    found = _near(found, index.join(rows, _ROW, "left_semi"), distance)
+    found = found.groupBy(*_ROW, "phrase", "pos", "spare", "least").agg(F.count_distinct("other").alias("present")).filter("present >= least")
+    return found.select(*_ROW, "phrase", "pos").union(alone.select(*_ROW, "phrase", "pos")).distinct()
 
 
 def item_windows(items: DataFrame, size: int) -> DataFrame:
@@ -100,6 +125,11 @@ def contamination(docs: DataFrame, items: DataFrame, size: int = 10) -> DataFram
     and empty texts have no words and hold nothing. An item with a null id
     marks words but isn't listed. Rows that repeat a doc_id are judged on
     their own text; other columns are ignored.
+
+    near and near_items tell the same of passages with a word changed, added or
+    moved: all but one of the different words of ``size`` consecutive ones stand
+    at most ``size`` words from the rarest. Passages with less than four fifths
+    different words, and items of fewer words, are only searched exactly.
     """
     windows = stored(item_windows(items, size), "windows")
     phrases = windows.select("phrase", "words").distinct()
@@ -111,15 +141,22 @@ def contamination(docs: DataFrame, items: DataFrame, size: int = 10) -> DataFram
     before = F.max("end").over(W.partitionBy(*_ROW).orderBy("start", "end").rowsBetween(W.unboundedPreceding, -1))
     hits = spans.withColumn("fresh", F.greatest(F.lit(0), F.col("end") - F.greatest("start", F.coalesce(before, F.lit(0)))))
     hits = hits.groupBy(*_ROW).agg(F.sum("fresh").alias("n_hit"))
-    named = matches.join(windows.select("phrase", F.col("item_id").cast("string").alias("item")), "phrase")
-    named = named.groupBy(*_ROW).agg(F.sort_array(F.collect_set("item")).alias("items"))
+    varied = phrases.filter(f"size(words) = {size} AND 5 * size(array_distinct(words)) >= {4 * size}")
+    close = stored(proximity_matches(index, varied, size, missing=1).select(*_ROW, "phrase").distinct(), "near-matches")
+
+    def named(matches: DataFrame, name: str) -> DataFrame:
+        items = matches.join(windows.select("phrase", F.col("item_id").cast("string").alias("item")), "phrase")
+        return items.groupBy(*_ROW).agg(F.sort_array(F.collect_set("item")).alias(name))
+
     lengths = index.filter("term = ''").select(*_ROW, F.col("pos").cast("long").alias("n_words")).distinct()
     return (
-        keyed.select("doc_id", *_ROW).join(lengths, _ROW).join(hits, _ROW, "left").join(named, _ROW, "left")
+        keyed.select("doc_id", *_ROW).join(lengths, _ROW).join(hits, _ROW, "left").join(named(matches, "items"), _ROW, "left")
+        .join(named(close, "near_items"), _ROW, "left")
         .select(
             "doc_id", "n_words", F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"),
             F.expr("coalesce(size(items), 0L)").cast("long").alias("n_items"),
             F.coalesce("items", F.expr("array()").cast("array<string>")).alias("items"),
-            F.expr("coalesce(n_hit, 0) > 0").alias("contaminated"), *_ROW,
+            F.expr("coalesce(n_hit, 0) > 0").alias("contaminated"),
+            F.col("near_items").isNotNull().alias("near"), F.coalesce("near_items", F.expr("array()").cast("array<string>")).alias("near_items"), *_ROW,
         )
     )

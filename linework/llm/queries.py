@@ -38,10 +38,11 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Documents that hold ten consecutive words of a benchmark item."""
+    """Documents that hold ten consecutive words of a benchmark item, exactly or with one changed."""
     found = contamination(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
     return found.select(
-        "doc_id", "n_words", "n_hit", "n_items", F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), "contaminated"
+        "doc_id", "n_words", "n_hit", "n_items", F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), "contaminated",
+        "near", F.array_join("near_items", ",").alias("near_items"),
     )
 
 
