@@ -9,7 +9,7 @@ from linework.llm.mixing import apportion, mix_sources
 from linework.llm.nearest import nearest_vectors
 from linework.llm.packing import SPLIT, Encoder, best_fit_decreasing, pack_tokens, read_ranks
 from linework.llm.quality import score_quality
-from linework.llm.url_filter import judge_urls
+from linework.llm.url_filter import judge_urls, personalised_pagerank
 
 
 @pytest.fixture(scope="module")
@@ -110,6 +110,12 @@ def test_hosts_without_links_are_judged_by_their_pages_and_domain(spark):
     assert {host for (host, path), verdict in got.items() if path == "/y" and verdict == "block"} == {"a.farm.net", "b.farm.net"}
 
 
+def test_rank_reaches_distant_hosts(spark):
+    edges = spark.range(0, 75, 1, 1).selectExpr("'trust' AS walk", "concat('h', id) AS source", "concat('h', id + 1) AS target", "1D AS share")
+    ranks = personalised_pagerank(edges, spark.sql("SELECT 'trust' AS walk, 'h0' AS host, 1D AS seed"))
+    assert {r.host: r["rank"] for r in ranks.collect()}["h75"] == pytest.approx(0.15 * 0.85**75)
+
+
 def test_quality_on_held_out_documents(spark):
     rng = np.random.default_rng(2)
     words = ["".join(rng.choice(list("abcdefgh"), 5)) for _ in range(400)]
