@@ -7,8 +7,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linework.llm import divergence
 from linework.llm.contamination import contamination
+from linework.llm.fill_in_middle import fill_in_middle, restore_texts
 from linework.llm.licenses import scan_licenses
+from linework.llm.line_cleaning import clean_lines
 from linework.llm.mixing import mix_sources
 from linework.llm.near_duplicates import near_duplicates
 from linework.llm.nearest import nearest_vectors
@@ -95,3 +98,20 @@ def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality score of every document, and whether it is accepted."""
     scored = score_quality(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels"))
     return scored.select("doc_id", "quality_score", "accepted")
+
+
+def cleaned_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What line rules leave of each document, and whether it is kept."""
+    return clean_lines(_table(spark, tables_dir, "documents")).drop("text")
+
+
+def source_divergence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the sources of each language lie apart, and which terms set them apart."""
+    return divergence.source_divergence(_table(spark, tables_dir, "documents"))
+
+
+def fill_in_middle_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hashes of every document's fill-in-the-middle form and of the text restored from it."""
+    changed = restore_texts(fill_in_middle(_table(spark, tables_dir, "documents")))
+    hashes = [F.sha2(c, 256).alias(f"{c}_sha256") for c in ("output", "restored")]
+    return changed.select("doc_id", "n", "form", "prefix_chars", "middle_chars", *hashes)
