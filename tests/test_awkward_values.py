@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows
+from comparing import assert_same_rows
 from linework.functions.events import sensor_line_is_valid
 from linework.operators.aggregates import global_sum, sum_per_key
 from linework.plans.packages import run_grep

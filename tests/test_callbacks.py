@@ -2,7 +2,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows
+from comparing import assert_same_rows
 from linework.plans import callbacks
 from linework.plans.numbers import accepted_numbers, route_numbers
 

@@ -1,6 +1,6 @@
 import pytest
 
-from conftest import assert_same_rows, duck
+from comparing import assert_same_rows, duck
 from linework.plans import packages
 
 

@@ -2,7 +2,7 @@ from collections import Counter, defaultdict
 
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows, duck
+from comparing import assert_same_rows, duck
 from linework.operators.ordering import prior_max
 from linework.plans import keyed
 

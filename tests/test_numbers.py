@@ -3,7 +3,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows, duck
+from comparing import assert_same_rows, duck
 from linework.functions.numbers import integer_reject_reason, parse_integer
 from linework.plans import numbers
 

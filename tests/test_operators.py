@@ -2,7 +2,7 @@ import pytest
 from pyspark import StorageLevel
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows
+from comparing import assert_same_rows
 from linework.functions.numbers import is_multiple_of, parity_tag
 from linework.functions.text import format_record, keyword_hits, strip_unicode
 from linework.operators import aggregates as A

@@ -3,7 +3,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows, duck
+from comparing import assert_same_rows, duck
 from linework.functions.events import SENSOR_HEADER, sensor_readings, sensor_rejects
 from linework.plans import sensors
 

@@ -4,7 +4,7 @@ from pathlib import PurePosixPath
 
 import pytest
 
-from conftest import assert_same_rows
+from comparing import assert_same_rows
 from linework.plans import almanac
 from linework.sources.listing import file_listing
 from linework.sources.text import gzip_log_scan, numbered_lines, text_scan

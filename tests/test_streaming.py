@@ -1,4 +1,4 @@
-from conftest import assert_same_rows
+from comparing import assert_same_rows
 from linework.streaming import topics
 
 

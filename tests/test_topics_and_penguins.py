@@ -3,7 +3,7 @@ from collections import defaultdict
 
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows, duck
+from comparing import assert_same_rows, duck
 from linework.plans import penguins, topics
 from linework.sources.csv import csv_fields
 
