@@ -11,6 +11,9 @@ be unpadded (``2026-3-4 7:5:9``), read as wall-clock ``timestamp_ntz``.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -88,10 +91,10 @@ def sensor_line_is_valid(line: Column) -> Column:
         & _part(text, 4).try_cast("int").isNotNull()
         & _part(text, 6).try_cast("int").isNotNull()
         & (_part(text, 7).try_cast("double") >= 0)
-        & (_part(text, 7).try_cast("double") < float("inf"))
-        & (F.abs(_part(text, 2).try_cast("double")) < float("inf"))
-        & (F.abs(_part(text, 3).try_cast("double")) < float("inf"))
     )
+    # only a number of more than 300 digits can be beyond a double
+    finite = reduce(and_, (F.abs(_part(text, i).try_cast("double")) < float("inf") for i in (2, 3, 7)))
+    valid = valid & ((F.length(text) <= 300) | finite)
     return F.coalesce(valid, F.lit(False))
 
 

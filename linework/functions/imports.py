@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from linework.functions.text import strip_unicode
+from linework.functions.text import SPACE_CLASS, strip_unicode
 
 
 def import_name(line: Column, keyword: str = "import") -> Column:
@@ -35,3 +35,15 @@ def package_prefixes(name: Column) -> Column:
     return F.when(name.isNull(), F.lit(None)).when(
         name.startswith("."), F.array(name)
     ).otherwise(prefixes)
+
+
+def without_static(name: Column) -> Column:
+    """An imported name without a leading ``static`` and the white space after it."""
+    return F.regexp_replace(name, F.lit(rf"(?U)^static{SPACE_CLASS}+"), F.lit(""))
+
+
+def enclosing_names(name: Column) -> Column:
+    """The name and whatever stands before one of its dots, as an array without empty texts."""
+    dots = F.length(name) - F.length(F.replace(name, F.lit("."), F.lit("")))
+    cut = F.transform(F.sequence(F.lit(1), dots + F.lit(1)), lambda i: F.call_function("substring_index", name, F.lit("."), i))
+    return F.filter(cut, lambda part: part != "")

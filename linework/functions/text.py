@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 # White space as str.isspace() sees it: the Unicode White_Space property
 # (Java's (?U)\s) plus the four ASCII information separators U+001C..U+001F.
-_SPACE_CLASS = r"[\s\x{1C}-\x{1F}]"
-_STRIP_PATTERN = rf"(?U)^{_SPACE_CLASS}+|{_SPACE_CLASS}+\z"
+SPACE_CLASS = r"[\s\x{1C}-\x{1F}]"
+_STRIP_PATTERN = rf"(?U)^{SPACE_CLASS}+|{SPACE_CLASS}+\z"
 
 
 def strip_unicode(col: Column) -> Column:

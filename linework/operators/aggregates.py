@@ -146,3 +146,15 @@ def group_into_batches(
     keys = [key] if isinstance(key, str) else key
     numbered = assign_batches(df, keys, order or [value], size, rows_per_group)
     return numbered.groupBy(*keys, "batch_id").agg(_collect_keep_nulls(F.col(value)).alias(out))
+
+
+def mean_of_others(alike: list[str | Column], rows: str, total: str) -> Column:
+    """For each row of an aggregated table, the mean over the other rows that are ``alike`` it.
+
+    Each row stands for ``rows`` values with the sum ``total``, and every value
+    weighs the same. NULL where no other row is alike. One window over the
+    aggregated table; the values themselves aren't read again.
+    """
+    peers = Window.partitionBy(*alike)
+    others = F.sum(rows).over(peers) - F.col(rows)
+    return F.when(others > 0, (F.sum(total).over(peers) - F.col(total)) / others)

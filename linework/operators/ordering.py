@@ -57,3 +57,66 @@ def late_rows(
     """
     with_prior = prior_max(df, sequence, order, time, "latest_before", chunk_span)
     return with_prior.where(F.col("latest_before") > F.col(time))
+
+
+def gap_sessions(df: DataFrame, keys: list[str], time: str, value: str, gap_minutes: int) -> DataFrame:
+    """Split each key's rows into sessions wherever more than ``gap_minutes`` pass without one.
+
+    A distance of exactly the gap does not split. Returns the keys,
+    session_start, session_end, rows and total (the sum of ``value``).
+
+    Sessions are first formed within each day, so a key with very many rows is
+    spread over tasks. What remains, a few pieces per key and day, is then
+    joined across midnight where the gap allows it.
+    """
+    pieces = df.groupBy(*keys, F.to_date(time).alias("_day"), F.session_window(time, f"{gap_minutes} minutes")).agg(
+        F.min(time).alias("_first"), F.max(time).alias("_last"), F.count(F.lit(1)).alias("_rows"), F.sum(value).alias("_total")
+    )
+    in_order = Window.partitionBy(*keys).orderBy("_first")
+    silent = F.col("_first") > F.lag("_last").over(in_order) + F.make_dt_interval(mins=F.lit(gap_minutes))
+    marked = pieces.withColumn("_new", F.when(silent, 1).otherwise(0))
+    numbered = marked.withColumn("_session", F.sum("_new").over(in_order))
+    return numbered.groupBy(*keys, "_session").agg(
+        F.min("_first").alias("session_start"), F.max("_last").alias("session_end"),
+        F.sum("_rows").alias("rows"), F.sum("_total").alias("total"),
+    ).drop("_session")
+
+
+def trailing_stats(points: DataFrame, point_time: str, rows: DataFrame, row_time: str, key: str, value: str,
+                   span_minutes: int) -> DataFrame:
+    """Add to each point the number and mean of the key's values in the span up to its time.
+
+    The span holds times later than ``point_time`` minus its length and not
+    later than ``point_time``. A point without rows stays, with 0 and NULL.
+    Adds ``rows`` and ``mean``; rows of ``points`` must differ from one another.
+
+    Points and rows are never paired. Time is cut into chunks as long as the
+    span, so that each span ends in one chunk and begins in the one before. In
+    both, a running sum gives its share; the work grows with the number of
+    rows and points, and a busy key is spread over tasks by its chunks.
+    """
+    span = span_minutes * 60_000_000
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    micros = lambda time: F.timestamp_diff("MICROSECOND", epoch, F.col(time))
+    chunk = F.floor(F.col("_at") / F.lit(span)).alias("_chunk")
+
+    ends = points.select(F.col(key).alias("_key"), F.struct(*points.columns).alias("_point"), micros(point_time).alias("_end"))
+    borders = ends.select(
+        "_key", "_point", F.explode(F.array(F.struct(F.col("_end").alias("_at"), F.lit(False).alias("_begins")),
+                                            F.struct((F.col("_end") - span).alias("_at"), F.lit(True).alias("_begins")))).alias("_b")
+    ).select("_key", "_point", "_b.*").select("*", chunk)
+    timed = rows.select(F.col(key).alias("_key"), F.col(value).cast("double").alias("_value"), micros(row_time).alias("_at")).select("*", chunk)
+    asked = timed.join(borders.select("_key", "_chunk").distinct(), ["_key", "_chunk"], "left_semi")
+
+    both = asked.withColumn("_n", F.lit(1)).unionByName(borders.withColumn("_n", F.lit(0)), allowMissingColumns=True)
+    whole = Window.partitionBy("_key", "_chunk")
+    so_far = whole.orderBy("_at").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+
+    def share(column: str):
+        until = F.coalesce(F.sum(column).over(so_far), F.lit(0))
+        return F.when(F.col("_begins"), F.coalesce(F.sum(column).over(whole), F.lit(0)) - until).otherwise(until)
+
+    shares = both.select("_point", share("_n").alias("_n"), share("_value").alias("_value")).where(F.col("_point").isNotNull())
+    return shares.groupBy("_point").agg(F.sum("_n").alias("rows"), F.sum("_value").alias("_total")).select(
+        "_point.*", "rows", F.when(F.col("rows") > 0, F.col("_total") / F.col("rows")).alias("mean")
+    )

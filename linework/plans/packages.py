@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linework.functions.imports import import_name, package_prefixes
+from linework.functions.imports import enclosing_names, import_name, package_prefixes, without_static
 from linework.functions.text import format_record, keyword_hits
 from linework.operators.aggregates import top_k
 from linework.operators.sketches import frequent_items
@@ -59,6 +59,29 @@ def approx_top_packages(lines: DataFrame, keyword: str = "import", k: int = 5,
     )
 
 
+def file_packages(lines: DataFrame) -> DataFrame:
+    """(path, package): the first non-empty name of a ``package`` line, for files that have one."""
+    named = import_statements(lines, "package").where(F.col("name") != "")
+    return named.groupBy("path").agg(F.min_by("name", "line_no").alias("package"))
+
+
+def package_dependencies(lines: DataFrame) -> DataFrame:
+    """(package, depends_on, files): the dependency graph of the source tree.
+
+    An import belongs to the longest package that equals it or is followed in it
+    by a dot. Every distinct import is cut at its dots once, and the parts
+    meet the packages by equality. Imports of the file's own package, or of none, have no
+    link; ``files`` counts distinct files.
+    """
+    packages = file_packages(lines)
+    imports = import_statements(lines).select("path", without_static(F.col("name")).alias("name")).distinct()
+    parts = imports.select("name").distinct().select("name", F.explode(enclosing_names(F.col("name"))).alias("depends_on"))
+    known = parts.join(packages.select(F.col("package").alias("depends_on")).distinct(), "depends_on")
+    targets = known.groupBy("name").agg(F.max_by("depends_on", F.length("depends_on")).alias("depends_on"))
+    links = imports.join(targets, "name").join(packages, "path").where(F.col("package") != F.col("depends_on"))
+    return links.select("package", "depends_on", "path").distinct().groupBy("package", "depends_on").agg(F.count(F.lit(1)).alias("files"))
+
+
 def keyword_line_counts(lines: DataFrame, terms: list[str]) -> DataFrame:
     """(term, lines): how many line rows contain each term, for terms with hits."""
     hits = lines.select(F.explode(keyword_hits(F.col("line"), terms)).alias("term"))
@@ -149,3 +172,25 @@ SELECT path, line_no, 'import' AS term FROM code_lines WHERE contains(line, 'imp
 UNION ALL
 SELECT path, line_no, 'static' AS term FROM code_lines WHERE contains(line, 'static')
 """
+
+PACKAGE_DEPENDENCIES_SQL = """
+WITH names AS (
+  SELECT path, line_no, keyword, regexp_replace(regexp_replace(raw, '^\\s+', ''), '\\s+$', '') AS name
+  FROM (SELECT path, line_no, keyword, split_part(substr(line, len(keyword) + 1), ';', 1) AS raw
+        FROM code_lines, (VALUES ('import'), ('package')) k(keyword)
+        WHERE starts_with(line, keyword) AND contains(substr(line, len(keyword) + 1), ';'))
+  WHERE raw <> ''
+), owners AS (
+  SELECT path, arg_min(name, line_no) AS package FROM names WHERE keyword = 'package' AND name <> '' GROUP BY path
+), imports AS (
+  SELECT DISTINCT path, regexp_replace(name, '^static\\s+', '') AS name FROM names WHERE keyword = 'import'
+), targets AS (
+  SELECT name, arg_max(package, len(package)) AS depends_on
+  FROM (SELECT DISTINCT name FROM imports), (SELECT DISTINCT package FROM owners)
+  WHERE name = package OR starts_with(name, package || '.')
+  GROUP BY name
+)
+SELECT package, depends_on, count(DISTINCT path) AS files
+FROM imports JOIN targets USING (name) JOIN owners USING (path)
+WHERE package <> depends_on GROUP BY ALL
+"""

@@ -21,7 +21,8 @@ from linework.functions.events import (
     sensor_rejects,
 )
 from linework.functions.text import strip_leading_bom, strip_trailing_cr
-from linework.operators.ordering import late_rows
+from linework.operators.aggregates import mean_of_others
+from linework.operators.ordering import gap_sessions, late_rows
 from linework.operators.sketches import approx_distinct, approx_quantiles
 
 SENSOR_KEY = ["latitude", "longitude", "freeway_id", "direction", "lane"]
@@ -63,6 +64,25 @@ def readings_per_sensor_day(readings: DataFrame) -> DataFrame:
     )
 
 
+def sensor_sessions(readings: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """Each sensor's sessions, split where it was silent for more than ``gap_minutes``."""
+    found = gap_sessions(readings, SENSOR_KEY, "event_time", "speed", gap_minutes)
+    return found.select(
+        *SENSOR_KEY, "session_start", "session_end", F.col("rows").alias("readings"), (F.col("total") / F.col("rows")).alias("mean_speed")
+    )
+
+
+def speed_vs_usual(readings: DataFrame) -> DataFrame:
+    """Each freeway direction's hourly speed beside its mean at that hour of all other dates."""
+    hourly = readings.groupBy("freeway_id", "direction", F.date_trunc("hour", "event_time").cast("timestamp_ntz").alias("hour_start")).agg(
+        F.count(F.lit(1)).alias("readings"), F.sum("speed").alias("total")
+    )
+    usual = mean_of_others(["freeway_id", "direction", F.hour("hour_start")], "readings", "total")
+    return hourly.select(
+        "freeway_id", "direction", "hour_start", "readings", (F.col("total") / F.col("readings")).alias("mean_speed"), usual.alias("usual_speed")
+    )
+
+
 def timed_lines(lines: DataFrame) -> DataFrame:
     """(file_name, line_no, line, event_time) for data lines whose first field is a time."""
     return (
@@ -263,3 +283,41 @@ def file_quality_report(lines: DataFrame, chunk_span: int = 1_000_000) -> DataFr
     )
 
 PARSE_EVENT_TIME_SQL = f"WITH {_TIMED_CTE} SELECT file_name, line_no, event_time FROM timed"
+
+SENSOR_SESSIONS_SQL = f"""
+WITH {_VALID_READINGS_CTE}, marked AS (
+  SELECT *, CASE WHEN event_time <= lag(event_time) OVER sensor + INTERVAL 30 MINUTE THEN 0 ELSE 1 END AS fresh
+  FROM valid_readings
+  WINDOW sensor AS (PARTITION BY latitude, longitude, freeway_id, direction, lane ORDER BY event_time)
+), numbered AS (
+  SELECT *, sum(fresh) OVER (PARTITION BY latitude, longitude, freeway_id, direction, lane ORDER BY event_time ROWS UNBOUNDED PRECEDING) AS session
+  FROM marked
+)
+SELECT latitude, longitude, freeway_id, direction, lane, min(event_time) AS session_start, max(event_time) AS session_end,
+       count(*) AS readings, avg(speed) AS mean_speed
+FROM numbered GROUP BY latitude, longitude, freeway_id, direction, lane, session
+"""
+
+FREEWAY_SPEED_VS_USUAL_SQL = f"""
+WITH {_VALID_READINGS_CTE}, hourly AS (
+  SELECT freeway_id, direction, date_trunc('hour', event_time) AS hour_start, count(*) AS readings, avg(speed) AS mean_speed
+  FROM valid_readings GROUP BY ALL
+)
+SELECT freeway_id, direction, hour_start, readings, mean_speed,
+       (SELECT sum(o.mean_speed * o.readings) / sum(o.readings) FROM hourly o
+        WHERE o.freeway_id = h.freeway_id AND o.direction = h.direction AND hour(o.hour_start) = hour(h.hour_start)
+          AND o.hour_start <> h.hour_start) AS usual_speed
+FROM hourly h
+"""
+
+ALERT_SPEED_CONTEXT_SQL = f"""
+WITH {_VALID_READINGS_CTE}, alerts AS (
+  SELECT message_id, publish_time, CAST(payload->>'freeway' AS INTEGER) AS freeway_id, payload->>'level' AS level
+  FROM (SELECT *, row_number() OVER (PARTITION BY message_id ORDER BY delivery_attempt) AS nth FROM topic_messages WHERE topic = 'alerts')
+  WHERE nth = 1
+)
+SELECT message_id, publish_time, a.freeway_id, level, count(speed) AS readings, avg(speed) AS mean_speed
+FROM alerts a LEFT JOIN valid_readings r
+  ON r.freeway_id = a.freeway_id AND event_time > publish_time - INTERVAL 60 MINUTE AND event_time <= publish_time
+GROUP BY ALL
+"""

@@ -27,6 +27,11 @@ def import_statements(spark: SparkSession, tables_dir: str) -> DataFrame:
     return packages.import_statements(read_table(spark, tables_dir, "code_lines"))
 
 
+def package_dependencies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which package imports from which other one, and in how many files."""
+    return packages.package_dependencies(read_table(spark, tables_dir, "code_lines"))
+
+
 def approx_top_packages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated five most used package prefixes, one bounded-memory pass."""
     return packages.approx_top_packages(read_table(spark, tables_dir, "code_lines"), k=5, epsilon=0.001)
@@ -120,6 +125,13 @@ def group_into_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
     return keyed.group_into_batches(read_table(spark, tables_dir, "keyed_records"), 4)
 
 
+def drop_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The value of every keyed record, without its key."""
+    from linework.operators.transforms import drop_keys as values_only
+
+    return values_only(read_table(spark, tables_dir, "keyed_records").select("key", "value"))
+
+
 def expand_range(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every almanac row id n expanded to the values 0..n-1."""
     from linework.operators.transforms import expand_range as expand
@@ -153,6 +165,20 @@ def sensor_readings_per_sensor_day(spark: SparkSession, tables_dir: str) -> Data
     return sensors.readings_per_sensor_day(sensors.valid_readings(_sensor_lines(spark, tables_dir)))
 
 
+def sensor_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each sensor's sessions between silences of more than half an hour."""
+    from linework.plans import sensors
+
+    return sensors.sensor_sessions(sensors.valid_readings(_sensor_lines(spark, tables_dir)))
+
+
+def freeway_speed_vs_usual(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each freeway direction's hourly speed beside its usual speed at that hour."""
+    from linework.plans import sensors
+
+    return sensors.speed_vs_usual(sensors.valid_readings(_sensor_lines(spark, tables_dir)))
+
+
 def sensor_replay_schedule(spark: SparkSession, tables_dir: str) -> DataFrame:
     from linework.plans import sensors
 
@@ -197,6 +223,16 @@ def topic_late_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return topics.late_messages(read_table(spark, tables_dir, "topic_messages"))
 
 
+def alert_speed_context(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each freeway alert with the readings of the hour before it; unreadable alerts are set aside."""
+    from linework.plans import sensors, topics
+
+    return topics.run_alert_speed_context(
+        read_table(spark, tables_dir, "topic_messages"), sensors.valid_readings(_sensor_lines(spark, tables_dir)),
+        new_work_dir(spark, "unread-alerts"),
+    )
+
+
 def approx_distinct_messages_per_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
     from linework.plans import topics
 

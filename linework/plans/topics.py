@@ -13,10 +13,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linework.functions.events import READING_FIELDS, sensor_readings, sensor_rejects
-from linework.operators.ordering import late_rows
+from linework.operators.ordering import late_rows, trailing_stats
 from linework.operators.sketches import approx_distinct
 
 ROAD_OBS_TOPIC = "road-obs"
+ALERTS_TOPIC = "alerts"
 
 
 def with_arrival(messages: DataFrame) -> DataFrame:
@@ -62,6 +63,32 @@ def unique_messages(messages: DataFrame, topic: str | None = None) -> DataFrame:
     return messages.distinct()
 
 
+def first_deliveries(messages: DataFrame) -> DataFrame:
+    """One row per message id, as its delivery with the lowest delivery_attempt has it."""
+    others = [c for c in messages.columns if c not in ("message_id", "delivery_attempt")]
+    first = messages.groupBy("message_id").agg(F.min_by(F.struct(*others), "delivery_attempt").alias("first"))
+    return first.select("message_id", "first.*")
+
+
+def freeway_alerts(messages: DataFrame) -> DataFrame:
+    """(message_id, publish_time, payload, freeway_id, level) of every alert; freeway_id is NULL if the payload doesn't read."""
+    sent = first_deliveries(messages.where(F.col("topic") == F.lit(ALERTS_TOPIC)).drop("topic", "ordering_key"))
+    read = F.from_json("payload", "freeway int, level string")
+    return sent.select("message_id", "publish_time", "payload", read["freeway"].alias("freeway_id"), read["level"].alias("level"))
+
+
+def run_alert_speed_context(messages: DataFrame, readings: DataFrame, set_aside_dir: str, span_minutes: int = 60) -> DataFrame:
+    """Each alert with the number and mean speed of its freeway's readings in the time before it.
+
+    Alerts whose payload doesn't read are written to ``set_aside_dir``.
+    """
+    alerts = freeway_alerts(messages)
+    alerts.where(F.col("freeway_id").isNull()).select("message_id", "publish_time", "payload").write.mode("overwrite").parquet(set_aside_dir)
+    known = alerts.where(F.col("freeway_id").isNotNull()).drop("payload")
+    found = trailing_stats(known, "publish_time", readings, "event_time", "freeway_id", "speed", span_minutes)
+    return found.withColumnsRenamed({"rows": "readings", "mean": "mean_speed"})
+
+
 def road_obs_readings(messages: DataFrame) -> DataFrame:
     """(message_id, typed reading) for each road-observation message with a valid payload."""
     road = messages.where(F.col("topic") == F.lit(ROAD_OBS_TOPIC)).select("message_id", "payload")
