@@ -120,3 +120,11 @@ def trailing_stats(points: DataFrame, point_time: str, rows: DataFrame, row_time
     return shares.groupBy("_point").agg(F.sum("_n").alias("rows"), F.sum("_value").alias("_total")).select(
         "_point.*", "rows", F.when(F.col("rows") > 0, F.col("_total") / F.col("rows")).alias("mean")
     )
+
+
+def adjoining_runs(df: DataFrame, keys: list[str], start: str, length_minutes: int) -> DataFrame:
+    """Number each key's runs of windows that start where the one before ends, as column ``run``."""
+    in_order = Window.partitionBy(*keys).orderBy(start)
+    follows = F.col(start) == F.lag(start).over(in_order) + F.make_dt_interval(mins=F.lit(length_minutes))
+    marked = df.withColumn("_new", F.when(follows, 0).otherwise(1))
+    return marked.withColumn("run", F.sum("_new").over(in_order)).drop("_new")

@@ -27,24 +27,32 @@ def filter_rows(df: DataFrame, condition: Column) -> DataFrame:
     return df.where(condition)
 
 
+#: Rows that one input row gives at once; larger counts are first cut into blocks of this size.
+BLOCK = 1_000_000
+
+
 def repeat_rows(df: DataFrame, count: Column | str, value: Column | str | None = None,
                 out: str = "value") -> DataFrame:
-    """Emit ``count`` copies of each row's value; a count of 0 or below emits none.
-
-    ``array_repeat`` takes an int count, so larger counts are rejected by the
-    cast rather than silently truncated.
-    """
+    """Emit ``count`` copies of each row's value; a count of 0 or below (or NULL) emits none."""
     count_col = F.col(count) if isinstance(count, str) else count
     value_col = count_col if value is None else (F.col(value) if isinstance(value, str) else value)
-    n = F.greatest(count_col, F.lit(0)).cast("int")
-    return df.select("*", F.explode(F.array_repeat(value_col, n)).alias(out))
+    return expand_range(df.withColumn("_copied", value_col), count_col, "_copy").drop("_copy").withColumnRenamed("_copied", out)
 
 
 def expand_range(df: DataFrame, n: Column | str, out: str = "value") -> DataFrame:
-    """Emit 0, 1, ..., n-1 for each row; n of 0 or below (or NULL) emits nothing."""
-    n_col = F.col(n) if isinstance(n, str) else n
-    seq = F.when(n_col > 0, F.sequence(F.lit(0).cast("bigint"), n_col.cast("bigint") - 1))
-    return df.select("*", F.explode(seq).alias(out))
+    """Emit 0, 1, ..., n-1 for each row; n of 0 or below (or NULL) emits nothing.
+
+    A row with a large n becomes one row per block of a million numbers, these
+    are spread over all tasks, and each then emits its numbers.
+    """
+    n_col = (F.col(n) if isinstance(n, str) else n).cast("bigint")
+    emit = lambda rows, first, end: rows.select("*", F.explode(F.sequence(first, end - 1)).alias(out))
+    small = emit(df.where((n_col > 0) & (n_col <= BLOCK)), F.lit(0).cast("bigint"), n_col)
+    starts = F.sequence(F.lit(0).cast("bigint"), n_col - 1, F.lit(BLOCK).cast("bigint"))
+    blocks = df.where(n_col > BLOCK).select("*", n_col.alias("_n"), F.explode(starts).alias("_first"))
+    spread = blocks.repartition(df.sparkSession.sparkContext.defaultParallelism * 4)
+    large = emit(spread, F.col("_first"), F.least(F.col("_first") + BLOCK, F.col("_n"))).drop("_n", "_first")
+    return small.union(large)
 
 
 def with_keys(df: DataFrame, key: Column, name: str = "key") -> DataFrame:

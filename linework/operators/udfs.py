@@ -149,13 +149,15 @@ def udaf_mergeable(
     combine: CombineFn,
     return_type: DataType | str,
     out: str = "result",
+    held_keys: int = 100_000,
 ) -> DataFrame:
     """Aggregate per key (compared as text) with a user ``CombineFn``, combining
     partially first.
 
     Every task folds its rows into one accumulator per key (the partial
     step); only the pickled accumulators are shuffled, so a hot key sends
-    one accumulator per task, not its rows. A grouped step merges the
+    one accumulator per task, not its rows. A task that holds ``held_keys``
+    accumulators sends them on and starts anew. A grouped step merges the
     accumulators of each key and extracts the output.
     """
     import pandas as pd
@@ -168,17 +170,21 @@ def udaf_mergeable(
 
     def partial(batches):
         accs: dict[Any, Any] = {}
+
+        def sent() -> pa.RecordBatch:
+            keys, packed = list(accs), [pickle.dumps(a) for a in accs.values()]
+            accs.clear()
+            return pa.RecordBatch.from_arrays([pa.array(keys, pa.string()), pa.array(packed, pa.binary())], names=["_key", "_acc"])
+
         for batch in batches:
             for k, v in zip(batch.column("_key").to_pylist(), batch.column("_value").to_pylist()):
                 acc = accs.get(k)
                 if acc is None and k not in accs:
                     acc = combine.create_accumulator()
                 accs[k] = combine.add_input(acc, v)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(list(accs.keys()), pa.string()),
-             pa.array([pickle.dumps(a) for a in accs.values()], pa.binary())],
-            names=["_key", "_acc"],
-        )
+            if len(accs) >= held_keys:
+                yield sent()
+        yield sent()
 
     partials = slim.mapInArrow(partial, "_key string, _acc binary")
     out_struct = StructType([StructField(key, StringType()), StructField(out, return_type)])

@@ -9,6 +9,8 @@ the hot freeway (a tenth of all readings) from landing in one task.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,11 +21,13 @@ from linework.functions.events import (
     sensor_line_is_valid,
     sensor_readings,
     sensor_rejects,
+    typed_reading_columns,
 )
 from linework.functions.text import strip_leading_bom, strip_trailing_cr
 from linework.operators.aggregates import mean_of_others
 from linework.operators.ordering import gap_sessions, late_rows
 from linework.operators.sketches import approx_distinct, approx_quantiles
+from linework.sinks.text import write_tagged_text
 
 SENSOR_KEY = ["latitude", "longitude", "freeway_id", "direction", "lane"]
 
@@ -83,6 +87,28 @@ def speed_vs_usual(readings: DataFrame) -> DataFrame:
     )
 
 
+REJECTED = "rejected"
+
+
+def name_freeway_files(freeway: str) -> tuple[str, str]:
+    """Prefix and suffix of the files of one freeway, or of the rejected lines."""
+    return (REJECTED, ".txt") if freeway == REJECTED else (f"freeway-{freeway}", ".csv")
+
+
+def run_log_split(lines: DataFrame, folder: str, names: Callable[[str], tuple[str, str]] = name_freeway_files) -> DataFrame:
+    """Write the data lines, unchanged, as one set of text files per freeway and one for rejected lines.
+
+    ``names`` gives each set its prefix and suffix. Returns (freeway_id, line) as read back.
+    """
+    freeway = typed_reading_columns(F.col("line"))["freeway_id"].cast("string")
+    routed = lines.where(F.col("line_no") >= 1).select(
+        F.when(sensor_line_is_valid(F.col("line")), freeway).otherwise(REJECTED).alias("freeway"), "line"
+    )
+    write_tagged_text(routed, folder, "line", tag="freeway", names=names, gathered=True)
+    written = lines.sparkSession.read.option("lineSep", "\n").text(folder)
+    return written.select(F.col("freeway").cast("string").try_cast("int").alias("freeway_id"), F.col("value").alias("line"))
+
+
 def timed_lines(lines: DataFrame) -> DataFrame:
     """(file_name, line_no, line, event_time) for data lines whose first field is a time."""
     return (

@@ -179,6 +179,13 @@ def freeway_speed_vs_usual(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sensors.speed_vs_usual(sensors.valid_readings(_sensor_lines(spark, tables_dir)))
 
 
+def sensor_log_split(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All log lines written as one set of text files per freeway, and read back."""
+    from linework.plans import sensors
+
+    return sensors.run_log_split(_sensor_lines(spark, tables_dir), new_work_dir(spark, "log-split"))
+
+
 def sensor_replay_schedule(spark: SparkSession, tables_dir: str) -> DataFrame:
     from linework.plans import sensors
 

@@ -9,12 +9,13 @@ exposes as ``_metadata.row_index``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linework.functions.events import READING_FIELDS, sensor_readings, sensor_rejects
 from linework.operators.ordering import late_rows, trailing_stats
 from linework.operators.sketches import approx_distinct
+from linework.sources.stores import MessageStore
 
 ROAD_OBS_TOPIC = "road-obs"
 ALERTS_TOPIC = "alerts"
@@ -65,7 +66,7 @@ def unique_messages(messages: DataFrame, topic: str | None = None) -> DataFrame:
 
 def first_deliveries(messages: DataFrame) -> DataFrame:
     """One row per message id, as its delivery with the lowest delivery_attempt has it."""
-    others = [c for c in messages.columns if c not in ("message_id", "delivery_attempt")]
+    others = [c for c in messages.columns if c != "message_id"]
     first = messages.groupBy("message_id").agg(F.min_by(F.struct(*others), "delivery_attempt").alias("first"))
     return first.select("message_id", "first.*")
 
@@ -89,6 +90,19 @@ def run_alert_speed_context(messages: DataFrame, readings: DataFrame, set_aside_
     return found.withColumnsRenamed({"rows": "readings", "mean": "mean_speed"})
 
 
+def relay_backlog(spark: SparkSession, source: MessageStore, target: MessageStore, resume: bool = False) -> DataFrame:
+    """Relay every message that waits in one store to another, once, and return what the target holds.
+
+    A message is sent as its delivery with the lowest delivery_attempt has it. With ``resume``,
+    messages that the target has already are left out, so a relay that stopped can be run again.
+    """
+    waiting = first_deliveries(source.read(spark))
+    if resume:
+        waiting = waiting.join(target.read(spark).select("message_id"), "message_id", "left_anti")
+    target.write(waiting)
+    return target.read(spark).select("message_id", "topic", "publish_time", "ordering_key", "payload")
+
+
 def road_obs_readings(messages: DataFrame) -> DataFrame:
     """(message_id, typed reading) for each road-observation message with a valid payload."""
     road = messages.where(F.col("topic") == F.lit(ROAD_OBS_TOPIC)).select("message_id", "payload")

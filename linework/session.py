@@ -99,3 +99,9 @@ def local_path(uri: str) -> str | None:
     if "://" in uri:
         return None
     return os.path.abspath(uri)
+
+
+def hadoop_path(spark: SparkSession, path: str):
+    """The file system that holds a path, and the path as that file system takes it."""
+    found = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(spark._jsc.hadoopConfiguration()), found

@@ -2,8 +2,7 @@
 
 Shards are written by Spark's own committer (task attempts write to a
 staging area and only committed files appear), then given their final
-``<prefix>-NNNNN-of-MMMMM<suffix>`` names with file-system renames, which
-are metadata operations on the driver, one per shard.
+``<prefix>-NNNNN-of-MMMMM<suffix>`` names with file-system renames, many at a time.
 
 Exact-size batch files cannot come from Spark's writer (it cuts files per
 task, not per row count), so each batch is written by the task that owns
@@ -14,21 +13,19 @@ same names, so a lost executor cannot leave duplicates behind.
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from itertools import groupby
 from operator import itemgetter
+from urllib.parse import unquote
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linework.operators.aggregates import assign_batches
-from linework.session import local_path
+from linework.session import hadoop_path, local_path
 
-
-def _hadoop_fs(spark: SparkSession, path: str):
-    jvm = spark._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    return jpath.getFileSystem(spark._jsc.hadoopConfiguration()), jpath
+RENAMES_AT_ONCE = 32
 
 
 def write_text_shards(df: DataFrame, folder: str, prefix: str = "part", suffix: str = ".txt",
@@ -46,23 +43,28 @@ def write_text_shards(df: DataFrame, folder: str, prefix: str = "part", suffix:
         out = out.repartition(num_shards)
     out.write.mode("overwrite").option("lineSep", "\n").text(folder)
 
-    return _name_shards(spark, folder, prefix, suffix)
-
-
-def _name_shards(spark: SparkSession, folder: str, prefix: str, suffix: str) -> list[str]:
-    fs, base = _hadoop_fs(spark, folder)
-    parts = sorted(
-        st.getPath().getName()
-        for st in fs.listStatus(base)
-        if st.getPath().getName().startswith("part-")
-    )
-    names = []
-    for i, name in enumerate(parts):
-        target = f"{prefix}-{i:05d}-of-{len(parts):05d}{suffix}"
-        src = spark._jvm.org.apache.hadoop.fs.Path(base, name)
-        if not fs.rename(src, spark._jvm.org.apache.hadoop.fs.Path(base, target)):
-            raise OSError(f"{folder}/{name} could not be renamed to {target}")
-        names.append(target)
+    return _name_shards(spark, {folder.rstrip("/"): (prefix, suffix)})[folder.rstrip("/")]
+
+
+def _name_shards(spark: SparkSession, folders: dict[str, tuple[str, str]]) -> dict[str, list[str]]:
+    """Give the part files of each folder its prefix and suffix; returns the new names.
+
+    Renaming changes metadata only, but on a remote store each one is a request, so many run at a time.
+    """
+    moves, names = [], {}
+    for folder, (prefix, suffix) in folders.items():
+        fs, base = hadoop_path(spark, folder)
+        parts = sorted(n for n in (st.getPath().getName() for st in fs.listStatus(base)) if n.startswith("part-"))
+        names[folder] = [f"{prefix}-{i:05d}-of-{len(parts):05d}{suffix}" for i in range(len(parts))]
+        moves += [(f"{folder}/{old}", f"{folder}/{new}") for old, new in zip(parts, names[folder])]
+
+    def move(paths: tuple[str, str]) -> None:
+        fs, source = hadoop_path(spark, paths[0])
+        if not fs.rename(source, hadoop_path(spark, paths[1])[1]):
+            raise OSError(f"{paths[0]} could not be renamed to {paths[1]}")
+
+    with ThreadPoolExecutor(RENAMES_AT_ONCE) as pool:
+        list(pool.map(move, moves))
     return names
 
 
@@ -72,25 +74,29 @@ def read_text_folder(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def write_tagged_text(df: DataFrame, folder: str, value: str, tag: str = "tag",
-                      names: dict[str, tuple[str, str]] | None = None) -> None:
+                      names: dict[str, tuple[str, str]] | Callable[[str], tuple[str, str]] | None = None,
+                      gathered: bool = False) -> None:
     """One text file set per tag in a single pass: ``folder/tag=<name>/part-*``.
 
     Every task writes the tags that it holds, so a tag with most of the rows
-    is written by all tasks. ``names`` gives tags a prefix and suffix of their
-    own; their files are then ``<prefix>-NNNNN-of-MMMMM<suffix>``.
+    is written by all tasks. With many tags that makes many small files;
+    ``gathered`` first brings each tag's rows together, and Spark spreads a tag
+    over several tasks if it is larger than its advisory partition size.
+
+    ``names`` gives tags a prefix and suffix of their own; their files are then
+    ``<prefix>-NNNNN-of-MMMMM<suffix>``. As a function it names every tag found in the data.
     """
-    (
-        df.select(F.col(tag), F.coalesce(F.col(value).cast("string"), F.lit("")).alias("value"))
-        .write.mode("overwrite")
-        .option("lineSep", "\n")
-        .partitionBy(tag)
-        .text(folder)
-    )
-    for name, (prefix, suffix) in (names or {}).items():
-        own = f"{folder.rstrip('/')}/{tag}={name}"
-        fs, path = _hadoop_fs(df.sparkSession, own)
-        if fs.exists(path):
-            _name_shards(df.sparkSession, own, prefix, suffix)
+    rows = df.select(F.col(tag), F.coalesce(F.col(value).cast("string"), F.lit("")).alias("value"))
+    if gathered:
+        rows = rows.hint("rebalance", F.col(tag))
+    rows.write.mode("overwrite").option("lineSep", "\n").partitionBy(tag).text(folder)
+    if names is None:
+        return
+    fs, base = hadoop_path(df.sparkSession, folder.rstrip("/"))
+    found = [st.getPath().getName() for st in fs.listStatus(base) if st.getPath().getName().startswith(f"{tag}=")]
+    tags = {unquote(name.split("=", 1)[1]): f"{folder.rstrip('/')}/{name}" for name in found}
+    named = {tags[t]: names(t) if callable(names) else names[t] for t in tags if callable(names) or t in names}
+    _name_shards(df.sparkSession, named)
 
 
 def multi_sink(df: DataFrame, sinks: list[Callable[[DataFrame], object]],
@@ -151,7 +157,7 @@ def write_batched_line_files(df: DataFrame, folder: str, size: int, prefix: str
     manifest is materialised once, so the files are written exactly once.
     """
     spark = df.sparkSession
-    fs, base = _hadoop_fs(spark, folder)
+    fs, base = hadoop_path(spark, folder)
     if fs.exists(base):
         raise FileExistsError(f"{folder} already exists")
     fs.mkdirs(base)

@@ -10,9 +10,8 @@ fields are dropped and missing trailing fields are NULL. Values stay text.
 
 Two entry points:
 
-* ``read_csv_files`` reads files; each file is read whole (CSV measurement
-  files are small), so its header travels with its lines and no join is
-  needed. Without a column list the headers are read once more first, to
+* ``read_csv_files`` reads files line by line, so a large file is read by several
+  tasks. Without a column list the headers are read once more first, to
   collect the union of their names.
 * ``bind_csv_lines`` takes a table of (path, line_no, line) rows and joins
   every line to its file's header row.
@@ -23,8 +22,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linework.sources.text import _as_list, _split_file_lines, relative_path
 from linework.functions.text import strip_trailing_cr
+from linework.sources.text import numbered_lines, relative_path
 
 # One CSV field, starting at the start of the line or right after a comma:
 # either a quoted field (a doubled quote inside is one quote) or any run of
@@ -100,21 +99,6 @@ def read_csv_files(spark: SparkSession, roots: str | list[str], columns: list[st
     ``path`` is the file's path relative to the root it was found under and
     ``line_no`` counts from 1 (the header).
     """
-    root_list = _as_list(roots)
-    reader = spark.read
-    if recursive:
-        reader = reader.option("recursiveFileLookup", "true")
-    files = reader.text(root_list, wholetext=True).select(
-        relative_path(F.col("_metadata.file_path"), root_list).alias("path"),
-        _split_file_lines(F.col("value")).alias("lines"),
-    )
-    files = files.withColumn("names", header_names(strip_trailing_cr(F.get(F.col("lines"), 0))))
-    names = columns or _union_names(files.select("names"))
-    data = files.select(
-        "path", "names", F.posexplode("lines").alias("pos", "raw")
-    ).where(F.col("pos") >= 1)
-    data = data.select(
-        "path", "names", (F.col("pos") + 1).cast("bigint").alias("line_no"),
-        strip_trailing_cr(F.col("raw")).alias("line"),
-    )
-    return _bind(data, names, ["path", "line_no"])
+    root_list = [roots] if isinstance(roots, str) else list(roots)
+    bound = bind_csv_lines(numbered_lines(spark, root_list, recursive, first_line_no=1), 1, columns)
+    return bound.withColumn("path", relative_path(F.col("path"), root_list))

@@ -1,26 +1,42 @@
-"""Parallel reads of tables from many SQLite database files.
-
-Spark lists the files (a distributed listing, content not read). A first
-pass opens each file read-only and cuts its table into rowid ranges of
-``rows_per_split`` rows that exist, however sparse their ids; the ranges are spread over tasks and each
-task opens its files read-only, streams rows with ``fetchmany`` into Arrow
-batches, and closes the connection in a ``finally`` block, so a failed
-read never leaks a handle. Tables without rowids (``WITHOUT ROWID``,
-views) are read whole, one task per file.
-
-Identifiers are quoted, never pasted raw. The files must be reachable by
-every executor through a local or mounted path.
+"""Tables from many SQLite database files, as a Spark data source.
+
+Each task opens its database file read-only, once, runs all requested
+selections there, streams their rows in Arrow batches and closes the file, also when a read
+fails. Filters on the result go into the statements, so SQLite returns only
+rows that may pass; Spark then checks them again, since SQLite types values
+per row.
+
+A large file is read by several tasks, each with an equal part of the range
+of its row ids. Identifiers are quoted, never pasted raw. The files must be
+reachable by every executor through a local or mounted path.
 """
 
 from __future__ import annotations
 
+import json
 import os
+from collections.abc import Iterator
+from contextlib import closing
+from dataclasses import dataclass
+from fnmatch import fnmatch
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.datasource import (
+    DataSource,
+    DataSourceReader,
+    EqualTo,
+    Filter,
+    In,
+    InputPartition,
+    IsNotNull,
+    IsNull,
+    StringContains,
+    StringEndsWith,
+    StringStartsWith,
+)
 from pyspark.sql.types import DataType, StructType
 
-from linework.operators.transforms import union_all
-from linework.session import checkpoint_root
+PUSHDOWN = "spark.sql.python.filterPushdown.enabled"
 
 
 def _quote(identifier: str) -> str:
@@ -28,67 +44,23 @@ def _quote(identifier: str) -> str:
 
 
 def _local(uri: str) -> str:
-    if uri.startswith("file:"):
-        return "/" + uri[len("file:"):].lstrip("/")
-    return uri
+    return "/" + uri[len("file:"):].lstrip("/") if uri.startswith("file:") else uri
 
 
 def _open_read_only(path: str):
     import sqlite3
     from urllib.parse import quote
 
-    return sqlite3.connect(f"file:{quote(_local(path))}?mode=ro", uri=True)
-
-
-def list_database_files(spark: SparkSession, paths: str | list[str], pattern: str = "*.db") -> DataFrame:
-    """(path) of every database file under ``paths`` whose name matches ``pattern``."""
-    paths = [paths] if isinstance(paths, str) else list(paths)
-    return (
-        spark.read.format("binaryFile")
-        .option("pathGlobFilter", pattern)
-        .option("recursiveFileLookup", "true")
-        .load(paths)
-        .select("path")
-    )
-
-
-def _split_planner(table: str, rows_per_split: int):
-    import pyarrow as pa
-
-    def plan(batches):
-        paths, los, his = [], [], []
-        for batch in batches:
-            for path in batch.column("path").to_pylist():
-                con = _open_read_only(path)
-                try:
-                    lo, hi = con.execute(f"SELECT min(rowid), max(rowid) FROM {_quote(table)}").fetchone()
-                    starts, following = [], (lo,)
-                    while following and following[0] is not None:
-                        starts.append(following[0])
-                        following = con.execute(
-                            f"SELECT rowid FROM {_quote(table)} WHERE rowid >= ? ORDER BY rowid LIMIT 1 OFFSET ?",
-                            (starts[-1], rows_per_split),
-                        ).fetchone()
-                except Exception:
-                    lo = hi = None
-                    ranged = False
-                else:
-                    ranged = True
-                finally:
-                    con.close()
-                if not ranged:
-                    paths.append(path), los.append(None), his.append(None)
-                elif lo is None:
-                    continue
-                else:
-                    for start, end in zip(starts, [s - 1 for s in starts[1:]] + [hi]):
-                        paths.append(path), los.append(start), his.append(end)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(paths, pa.string()), pa.array(los, pa.int64()), pa.array(his, pa.int64())],
-            names=["path", "lo", "hi"],
-        )
-
-    return plan
+    return sqlite3.connect(f"file:{quote(path)}?mode=ro", uri=True)
+
+
+def database_files(paths: list[str], pattern: str) -> list[tuple[str, int]]:
+    """Path and size of every file under ``paths`` whose name matches ``pattern``."""
+    found = []
+    for root in map(_local, paths):
+        folders = [(os.path.dirname(root), [], [os.path.basename(root)])] if os.path.isfile(root) else os.walk(root)
+        found += [os.path.join(folder, name) for folder, _, names in folders for name in names if fnmatch(name, pattern)]
+    return [(path, os.path.getsize(path)) for path in sorted(found)]
 
 
 def _coerce(value, kind: str, column: str, file: str):
@@ -103,95 +75,156 @@ def _coerce(value, kind: str, column: str, file: str):
     return number(value)
 
 
-def _split_reader(table: str, columns: list[str], schema: StructType, file_column: str | None,
-                  fetch_rows: int):
-    import pyarrow as pa
+def _condition(found: Filter) -> tuple[str, list] | None:
+    """SQL that holds for every row that may pass the filter, with its parameters; None if there is none.
 
-    arrow_types = {"string": pa.string(), "bigint": pa.int64(), "int": pa.int32(), "double": pa.float64()}
-    fields = [(f.name, f.dataType.simpleString()) for f in schema.fields]
-    arrow_schema = pa.schema([(n, arrow_types[k]) for n, k in fields])
-    db_columns = [c for c in columns if c != file_column]
-    select = ", ".join(_quote(c) for c in db_columns)
+    Text tests let values of other types pass, because Spark sees those as text.
+    """
+    column = _quote(found.attribute[0]) if hasattr(found, "attribute") else ""
+    if isinstance(found, IsNull):
+        return f"{column} IS NULL", []
+    if isinstance(found, IsNotNull):
+        return f"{column} IS NOT NULL", []
+    values = {EqualTo: lambda: [found.value], In: lambda: list(found.value)}.get(type(found), lambda: [])()
+    if values and all(isinstance(v, str) for v in values):
+        marks = ", ".join("?" * len(values))
+        return f"(typeof({column}) NOT IN ('text', 'null') OR {column} COLLATE BINARY IN ({marks}))", values
+    if values and all(type(v) in (int, float) for v in values):
+        return f"{column} IN ({', '.join('?' * len(values))})", values
+    tests = {
+        StringContains: "instr({c}, ?) > 0", StringStartsWith: "substr({c}, 1, length(?)) = ?",
+        StringEndsWith: "length({c}) >= length(?) AND substr({c}, length({c}) - length(?) + 1) = ?",
+    }
+    if type(found) in tests and found.value:
+        test = tests[type(found)].format(c=column)
+        return f"(typeof({column}) NOT IN ('text', 'null') OR ({test}))", [found.value] * test.count("?")
+    return None
+
+
+@dataclass
+class Part(InputPartition):
+    """One of ``parts`` equal ranges of a database file's row ids."""
+
+    path: str
+    part: int
+    parts: int
+
+
+class SqliteReader(DataSourceReader):
+    def __init__(self, options: dict[str, str], schema: StructType):
+        self.paths, self.pattern = json.loads(options["paths"]), options["pattern"]
+        self.requests = json.loads(options["requests"])
+        self.file_column = options.get("fileColumn")
+        self.part_bytes, self.fetch_rows = int(options["partBytes"]), int(options["fetchRows"])
+        self.fields = [(f.name, f.dataType.simpleString()) for f in schema.fields]
+        self.conditions: list[tuple[str, str, list]] = []
+
+    def pushFilters(self, filters: list[Filter]) -> Iterator[Filter]:
+        for found in filters:
+            if hasattr(found, "attribute") and found.attribute[0] != self.file_column:
+                condition = _condition(found)
+                if condition:
+                    self.conditions.append((found.attribute[0], *condition))
+            yield found  # Spark checks every row again
+
+    def partitions(self) -> list[Part]:
+        files = database_files(self.paths, self.pattern)
+        return [Part(path, k, n) for path, size in files for n in [1 + size // self.part_bytes] for k in range(n)]
+
+    def statements(self, part: Part, rowids: dict[str, tuple[int, int] | None]) -> Iterator[tuple[list[str], str, list]]:
+        """Columns, SQL and parameters of every selection that can return rows from this part."""
+        for table, columns in self.requests:
+            own = [c for c in columns if c != self.file_column]
+            where, values = [], []
+            for column, test, parameters in self.conditions:
+                if column in own:
+                    where.append(test)
+                    values += parameters
+                elif not test.endswith("IS NULL"):
+                    break  # the column is NULL in all rows of this selection
+            else:
+                if rowids[table] is not None:
+                    low, high = rowids[table]
+                    where.append("rowid BETWEEN ? AND ?")
+                    values += [low + (high - low + 1) * part.part // part.parts, low + (high - low + 1) * (part.part + 1) // part.parts - 1]
+                selected = ", ".join(map(_quote, own)) or "1"
+                yield own, f"SELECT {selected} FROM {_quote(table)}" + (" WHERE " + " AND ".join(where) if where else ""), values
+
+    def _rowids(self, con, table: str) -> tuple[int, int] | None:
+        """First and last row id of a table; None if it has no row ids or no rows."""
+        import sqlite3
 
-    def read(batches):
-        # One read-only connection per database file and task, opened on
-        # first use and closed when the task ends, also when a read fails.
-        connections: dict[str, object] = {}
         try:
-            for batch in batches:
-                for path, lo, hi in zip(*(batch.column(n).to_pylist() for n in ("path", "lo", "hi"))):
-                    con = connections.get(path)
-                    if con is None:
-                        con = connections[path] = _open_read_only(path)
-                    if lo is None:
-                        cur = con.execute(f"SELECT {select} FROM {_quote(table)}")
-                    else:
-                        cur = con.execute(
-                            f"SELECT {select} FROM {_quote(table)} WHERE rowid BETWEEN ? AND ?", (lo, hi)
-                        )
-                    name = os.path.basename(_local(path))
-                    while True:
-                        rows = cur.fetchmany(fetch_rows)
-                        if not rows:
-                            break
-                        cols = {c: [r[i] for r in rows] for i, c in enumerate(db_columns)}
-                        if file_column is not None:
-                            cols[file_column] = [name] * len(rows)
-                        arrays = [
-                            pa.array([_coerce(v, k, n, name) for v in cols[n]], arrow_types[k]) for n, k in fields
-                        ]
-                        yield pa.RecordBatch.from_arrays(arrays, schema=arrow_schema)
-        finally:
-            for con in connections.values():
-                con.close()
-
-    return read
-
-
-def sqlite_scan(
+            low, high = con.execute(f"SELECT min(rowid), max(rowid) FROM {_quote(table)}").fetchone()
+        except sqlite3.OperationalError as error:
+            if "no such column: rowid" not in str(error):
+                raise
+            return None
+        return None if low is None else (low, high)
+
+    def read(self, part: Part) -> Iterator:
+        import pyarrow as pa
+
+        kinds = {"string": pa.string(), "bigint": pa.int64(), "int": pa.int32(), "double": pa.float64()}
+        name = os.path.basename(part.path)
+        with closing(_open_read_only(part.path)) as con:
+            tables = {table for table, _ in self.requests}
+            rowids = {table: self._rowids(con, table) if part.parts > 1 else None for table in tables}
+            if part.part:  # tables that can't be divided are read with the first part
+                rowids = {table: found or (0, -1) for table, found in rowids.items()}
+            for own, statement, values in self.statements(part, rowids):
+                cursor = con.execute(statement, values)
+                while rows := cursor.fetchmany(self.fetch_rows):
+                    columns = dict(zip(own, zip(*rows)))
+                    columns[self.file_column] = [name] * len(rows)
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array([_coerce(v, kind, c, name) for v in columns.get(c, [None] * len(rows))], kinds[kind]) for c, kind in self.fields],
+                        names=[c for c, _ in self.fields],
+                    )
+
+
+class SqliteFiles(DataSource):
+    @classmethod
+    def name(cls) -> str:
+        return "sqlite_files"
+
+    def reader(self, schema: StructType) -> SqliteReader:
+        return SqliteReader(self.options, schema)
+
+
+def sqlite_multi_select(
     spark: SparkSession,
     paths: str | list[str],
-    table: str,
-    columns: list[str],
+    requests: list[tuple[str, list[str]]],
     schema: str | StructType,
     file_column: str | None = None,
     pattern: str = "*.db",
-    rows_per_split: int = 250_000,
+    part_bytes: int = 128 << 20,
     fetch_rows: int = 10_000,
 ) -> DataFrame:
-    """Read ``columns`` of ``table`` from every database file under ``paths``.
+    """Several (table, columns) selections over every database file, as one mixed-shape result.
 
-    ``schema`` types the requested columns (SQLite types values per row);
-    ``file_column``, when it is one of ``columns``, is filled with the
-    database file's name instead of being read. Output columns follow the
-    order of ``columns``.
+    Columns are the union of those requested, in their order; where a selection
+    lacks one it is NULL. ``schema`` types them (SQLite types values per row);
+    ``file_column``, where requested, is filled with the database file's name
+    instead of being read. Files above ``part_bytes`` are divided among tasks.
     """
     if isinstance(schema, str):
         schema = DataType.fromDDL(schema)
     by_name = {f.name: f for f in schema.fields}
-    out_schema = StructType([by_name[c] for c in columns])
-    files = list_database_files(spark, paths, pattern)
-    splits = files.mapInArrow(_split_planner(table, rows_per_split), "path string, lo bigint, hi bigint")
-    # The split list is tiny (one row per range); it is checkpointed so the
-    # planning pass runs once, then spread over tasks explicitly so adaptive
-    # execution does not fold it into one task. Sorting by path inside each
-    # task lets consecutive splits of one file share its connection.
-    checkpoint_root(spark)
-    splits = splits.checkpoint(eager=True)
-    n = max(1, splits.count())
-    spread = splits.repartition(n, "path", "lo").sortWithinPartitions("path", "lo")
-    return spread.mapInArrow(_split_reader(table, columns, out_schema, file_column, fetch_rows), out_schema)
-
-
-def sqlite_multi_select(
-    spark: SparkSession,
-    paths: str | list[str],
-    requests: list[tuple[str, list[str]]],
-    schema: str | StructType,
-    file_column: str | None = None,
-    pattern: str = "*.db",
-) -> DataFrame:
-    """Several (table, columns) selections over every database file, as one
-    mixed-shape result: columns are the union, unrequested ones NULL."""
-    parts = [sqlite_scan(spark, paths, t, cols, schema, file_column, pattern) for t, cols in requests]
-    return union_all(*parts)
+    columns = list(dict.fromkeys(c for _, own in requests for c in own))
+    if file_column in columns and any(file_column not in own for _, own in requests):
+        raise ValueError(f"{file_column} must be in all selections or in none")
+    spark.conf.set(PUSHDOWN, "true")
+    spark.dataSource.register(SqliteFiles)
+    options = {
+        "paths": json.dumps([paths] if isinstance(paths, str) else list(paths)), "pattern": pattern, "requests": json.dumps(requests),
+        "partBytes": str(part_bytes), "fetchRows": str(fetch_rows),
+    } | ({"fileColumn": file_column} if file_column else {})
+    return spark.read.format(SqliteFiles.name()).schema(StructType([by_name[c] for c in columns])).options(**options).load()
+
+
+def sqlite_scan(spark: SparkSession, paths: str | list[str], table: str, columns: list[str], schema: str | StructType,
+                file_column: str | None = None, pattern: str = "*.db", part_bytes: int = 128 << 20, fetch_rows: int = 10_000) -> DataFrame:
+    """``columns`` of ``table``, in that order, from every database file under ``paths``."""
+    return sqlite_multi_select(spark, paths, [(table, columns)], schema, file_column, pattern, part_bytes, fetch_rows)

@@ -9,14 +9,16 @@ restarted job neither loses nor repeats rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from linework.functions.events import READING_FIELDS, leading_event_time, sensor_readings, sensor_rejects
 from linework.functions.text import strip_trailing_cr
+from linework.plans.sensors import SENSOR_KEY
 from linework.sources.text import count_lines
-from linework.streaming.runner import latest_rows, run_until_caught_up, upsert_log_writer
+from linework.operators.ordering import adjoining_runs
+from linework.streaming.runner import KeyedTable, run_until_caught_up
 
 
 def stream_log_lines(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -72,31 +74,84 @@ def publish_lines(spark: SparkSession, source: str, topic_dir: str, set_aside_di
 WINDOW_KEYS = ["freeway_id", "direction", "window_start"]
 
 
-def freeway_speed_windows(spark: SparkSession, source: str, changes_dir: str, checkpoint_dir: str,
+def _speed_windows(spark: SparkSession, source: str, window_minutes: int, max_files_per_trigger: int | None, *stats: Column) -> DataFrame:
+    """``stats`` of the streamed readings per freeway direction and tumbling window from midnight."""
+    if window_minutes < 1 or 24 * 60 % window_minutes:
+        raise ValueError(f"windows of {window_minutes} minutes don't divide a day")
+    lines = stream_log_lines(spark, source, max_files_per_trigger).where(F.col("line_no") >= 1)
+    windows = sensor_readings(lines).groupBy("freeway_id", "direction", F.window("event_time", f"{window_minutes} minutes").alias("w")).agg(*stats)
+    return windows.withColumn("window_start", F.col("w.start")).drop("w")
+
+
+def freeway_speed_windows(spark: SparkSession, source: str, table_dir: str, checkpoint_dir: str,
                           window_minutes: int = 5, max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Count and speed sum per (freeway, direction, tumbling window), kept in the
     checkpoint's state store and updated when late readings arrive.
 
-    Each micro-batch's changed windows go to an upsert log; ``window_results``
-    reads the latest value of every window. Windows start at whole multiples
+    Each micro-batch's changed windows go to the table in ``table_dir``, which
+    ``window_results`` reads. Windows start at whole multiples
     of their length from midnight, so the length must divide a day.
     """
-    if window_minutes < 1 or 24 * 60 % window_minutes:
-        raise ValueError(f"windows of {window_minutes} minutes don't divide a day")
-    lines = stream_log_lines(spark, source, max_files_per_trigger).where(F.col("line_no") >= 1)
-    readings = sensor_readings(lines).select(*READING_FIELDS)
-    windows = readings.groupBy("freeway_id", "direction", F.window("event_time", f"{window_minutes} minutes").alias("w")).agg(
-        F.count(F.lit(1)).alias("readings"), F.sum("speed").alias("speed_sum")
-    ).select("freeway_id", "direction", F.col("w.start").alias("window_start"), "readings", "speed_sum")
-    return run_until_caught_up(
-        windows.writeStream.outputMode("update").foreachBatch(upsert_log_writer(changes_dir)),
-        checkpoint_dir,
-    )
+    windows = _speed_windows(spark, source, window_minutes, max_files_per_trigger,
+                             F.count(F.lit(1)).alias("readings"), F.sum("speed").alias("speed_sum"))
+    writer = windows.writeStream.outputMode("update").foreachBatch(KeyedTable(table_dir, WINDOW_KEYS).write)
+    return run_until_caught_up(writer, checkpoint_dir)
 
 
-def window_results(spark: SparkSession, changes_dir: str) -> DataFrame:
-    """(freeway_id, direction, window_start, readings, mean_speed) from the upsert log."""
-    latest = latest_rows(spark, changes_dir, WINDOW_KEYS)
-    return latest.select(
+def window_results(spark: SparkSession, table_dir: str) -> DataFrame:
+    """(freeway_id, direction, window_start, readings, mean_speed) as of the newest micro-batch."""
+    return KeyedTable(table_dir, WINDOW_KEYS).read(spark).select(
         *WINDOW_KEYS, "readings", (F.col("speed_sum") / F.col("readings")).alias("mean_speed")
     )
+
+
+def watch_congestion(spark: SparkSession, source: str, table_dir: str, checkpoint_dir: str, limit: float = 45.0,
+                     window_minutes: int = 15, max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Keep, per freeway direction and window, the readings, those slower than ``limit``, and the lowest speed.
+
+    Late readings change their window, also one that was reported before.
+    """
+    windows = _speed_windows(spark, source, window_minutes, max_files_per_trigger, F.count(F.lit(1)).alias("readings"),
+                             F.count_if(F.col("speed") < limit).alias("slow"), F.min("speed").alias("lowest_speed"))
+    writer = windows.writeStream.outputMode("update").foreachBatch(KeyedTable(table_dir, WINDOW_KEYS).write)
+    return run_until_caught_up(writer, checkpoint_dir)
+
+
+def congestion_episodes(spark: SparkSession, table_dir: str, window_minutes: int = 15) -> DataFrame:
+    """Runs of adjoining windows in which at least half of the readings were slow, as of the newest micro-batch.
+
+    Returns freeway_id, direction, episode_start, episode_end, readings and lowest_speed.
+    """
+    slow = KeyedTable(table_dir, WINDOW_KEYS).read(spark).where(2 * F.col("slow") >= F.col("readings"))
+    return adjoining_runs(slow, ["freeway_id", "direction"], "window_start", window_minutes).groupBy("freeway_id", "direction", "run").agg(
+        F.min("window_start").alias("episode_start"), (F.max("window_start") + F.make_dt_interval(mins=F.lit(window_minutes))).alias("episode_end"),
+        F.sum("readings").alias("readings"), F.min("lowest_speed").alias("lowest_speed"),
+    ).drop("run")
+
+
+def _conditions(table_dir: str) -> KeyedTable:
+    # the latest time wins, then the highest speed, whatever batch it came in
+    return KeyedTable(table_dir, SENSOR_KEY, newest=["event_time", "speed"])
+
+
+def track_conditions(spark: SparkSession, source: str, table_dir: str, checkpoint_dir: str,
+                     max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Keep a table of every sensor's latest speed up to date as log lines stream in.
+
+    Each micro-batch adds one row per sensor that it holds. Rows are merged by
+    event time, so order of arrival, repeats and replayed batches change nothing, and
+    no streaming state is needed.
+    """
+    lines = stream_log_lines(spark, source, max_files_per_trigger).where(F.col("line_no") >= 1)
+    table = _conditions(table_dir)
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        latest = batch.groupBy(*SENSOR_KEY).agg(F.max(F.struct("event_time", "speed")).alias("latest"))
+        table.write(latest.select(*SENSOR_KEY, "latest.*"), batch_id)
+
+    return run_until_caught_up(sensor_readings(lines).writeStream.foreachBatch(update), checkpoint_dir)
+
+
+def current_conditions(spark: SparkSession, table_dir: str) -> DataFrame:
+    """(latitude, longitude, freeway_id, direction, lane, event_time, speed): one row per sensor seen so far."""
+    return _conditions(table_dir).read(spark).select(*SENSOR_KEY, "event_time", "speed")

@@ -11,39 +11,29 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
-from linework.streaming.runner import latest_rows, run_until_caught_up, upsert_log_writer
+from linework.sources.stores import MessageStore, as_store
+from linework.streaming.runner import KeyedTable, run_until_caught_up
 
-MESSAGE_SCHEMA = (
-    "message_id string, topic string, publish_time timestamp_ntz, delivery_attempt int, "
-    "ordering_key string, payload string"
-)
 
+def stream_messages(spark: SparkSession, source: str | MessageStore, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A stream of messages from a folder of Parquet files or any other store."""
+    return as_store(source).read_stream(spark, max_files_per_trigger)
 
-def stream_messages(spark: SparkSession, source: str, schema: str | StructType = MESSAGE_SCHEMA,
-                    max_files_per_trigger: int | None = None) -> DataFrame:
-    """A stream of messages from Parquet files in ``source``."""
-    reader = spark.readStream.schema(schema).format("parquet")
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.load(source)
 
-
-def subscriber_pull(spark: SparkSession, source: str, subscriber_dir: str, checkpoint_dir: str,
+def subscriber_pull(spark: SparkSession, source: str | MessageStore, subscriber: str | MessageStore, checkpoint_dir: str,
                     max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Deliver every message to one subscriber's folder exactly once.
+    """Deliver every message to one subscriber's folder or store exactly once.
 
     The subscriber's checkpoint is its acknowledgement: the file sink
     commits the delivered files before the checkpoint records the batch as
     done. A second subscriber uses its own folder and checkpoint.
     """
     messages = stream_messages(spark, source, max_files_per_trigger=max_files_per_trigger)
-    return run_until_caught_up(messages.writeStream.format("parquet").outputMode("append"),
-                               checkpoint_dir, subscriber_dir)
+    return run_until_caught_up(as_store(subscriber).stream_writer(messages), checkpoint_dir)
 
 
-def archive_partitioned(spark: SparkSession, source: str, archive_dir: str, checkpoint_dir: str,
+def archive_partitioned(spark: SparkSession, source: str | MessageStore, archive_dir: str, checkpoint_dir: str,
                         max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Archive every message, unchanged, partitioned by topic and publish date."""
     messages = stream_messages(spark, source, max_files_per_trigger=max_files_per_trigger)
@@ -74,12 +64,12 @@ def read_archive(spark: SparkSession, archive_dir: str) -> DataFrame:
 MESSAGE_KEY = ["message_id"]
 
 
-def dedup_messages(spark: SparkSession, source: str, changes_dir: str, checkpoint_dir: str,
+def dedup_messages(spark: SparkSession, source: str | MessageStore, table_dir: str, checkpoint_dir: str,
                    max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Keep one row per message id, merging redeliveries as they stream in.
 
     The merge is a stateful aggregation by message_id (state in the
-    checkpoint); each micro-batch's changed messages go to an upsert log.
+    checkpoint); each micro-batch's changed messages go to the table in ``table_dir``.
     """
     messages = stream_messages(spark, source, max_files_per_trigger=max_files_per_trigger)
     merged = messages.groupBy("message_id").agg(
@@ -91,13 +81,13 @@ def dedup_messages(spark: SparkSession, source: str, changes_dir: str, checkpoin
         F.max("delivery_attempt").alias("max_attempt"),
     )
     return run_until_caught_up(
-        merged.writeStream.outputMode("update").foreachBatch(upsert_log_writer(changes_dir)), checkpoint_dir
+        merged.writeStream.outputMode("update").foreachBatch(KeyedTable(table_dir, MESSAGE_KEY).write), checkpoint_dir
     )
 
 
-def deduplicated_table(spark: SparkSession, changes_dir: str) -> DataFrame:
+def deduplicated_table(spark: SparkSession, table_dir: str) -> DataFrame:
     """One row per message id, as of the newest micro-batch."""
-    return latest_rows(spark, changes_dir, MESSAGE_KEY).select(
+    return KeyedTable(table_dir, MESSAGE_KEY).read(spark).select(
         "message_id", "topic", "publish_time", "ordering_key", "payload", "deliveries", "max_attempt"
     )
 
@@ -105,7 +95,7 @@ def deduplicated_table(spark: SparkSession, changes_dir: str) -> DataFrame:
 HOUR_KEYS = ["topic", "hour_start", "message_id"]
 
 
-def hourly_counts(spark: SparkSession, source: str, changes_dir: str, checkpoint_dir: str,
+def hourly_counts(spark: SparkSession, source: str | MessageStore, table_dir: str, checkpoint_dir: str,
                   max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Deliveries per (topic, publish hour, message id), kept as streaming state.
 
@@ -119,14 +109,14 @@ def hourly_counts(spark: SparkSession, source: str, changes_dir: str, checkpoint
         "topic", F.window("publish_time", "1 hour").start.alias("hour_start"), "message_id"
     ).agg(F.count(F.lit(1)).alias("deliveries"))
     return run_until_caught_up(
-        per_message.writeStream.outputMode("update").foreachBatch(upsert_log_writer(changes_dir)),
+        per_message.writeStream.outputMode("update").foreachBatch(KeyedTable(table_dir, HOUR_KEYS).write),
         checkpoint_dir,
     )
 
 
-def hourly_results(spark: SparkSession, changes_dir: str) -> DataFrame:
-    """(topic, hour_start, messages, deliveries) from the upsert log."""
-    latest = latest_rows(spark, changes_dir, HOUR_KEYS)
+def hourly_results(spark: SparkSession, table_dir: str) -> DataFrame:
+    """(topic, hour_start, messages, deliveries) as of the newest micro-batch."""
+    latest = KeyedTable(table_dir, HOUR_KEYS).read(spark)
     return latest.groupBy("topic", "hour_start").agg(
         F.count(F.lit(1)).alias("messages"), F.sum("deliveries").cast("bigint").alias("deliveries")
     )

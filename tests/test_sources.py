@@ -76,15 +76,14 @@ def test_sqlite_splits_cover_every_row(spark, tmp_path):
     (tmp_path / "db").mkdir()
     rows = [(i, "x", None, "New Moon") for i in range(1, 101)]
     _make_db(tmp_path / "db" / "big.db", rows)
-    got = sqlite_scan(spark, str(tmp_path / "db"), "moon_phases", ["id"], "id bigint", rows_per_split=7)
+    got = sqlite_scan(spark, str(tmp_path / "db"), "moon_phases", ["id"], "id bigint", part_bytes=1000)
     assert sorted(r.id for r in got.collect()) == list(range(1, 101))
 
 
 def test_byte_order_mark_handling(spark, tmp_path):
     _write(tmp_path / "bom" / "a.txt", "﻿first\nsecond\n")
     assert sorted(r.line for r in text_scan(spark, str(tmp_path / "bom")).collect()) == ["first", "second"]
-    kept = sorted(r.line for r in numbered_lines(spark, str(tmp_path / "bom")).collect())
-    assert kept == ["second", "﻿first"]
+    assert sorted(r.line for r in numbered_lines(spark, str(tmp_path / "bom")).collect()) == ["first", "second"]
 
 
 def test_sqlite_splits_skip_gaps_between_ids(spark, tmp_path):
@@ -98,7 +97,7 @@ def test_sqlite_splits_skip_gaps_between_ids(spark, tmp_path):
     con.executemany("INSERT INTO t VALUES (?, ?)", [(i, 2.5) for i in ids])
     con.commit()
     con.close()
-    got = sqlite_scan(spark, str(tmp_path / "db"), "t", ["id", "v"], "id bigint, v double", rows_per_split=2)
+    got = sqlite_scan(spark, str(tmp_path / "db"), "t", ["id", "v"], "id bigint, v double", part_bytes=1000)
     assert_same_rows(got, [(i, 2.5) for i in ids])
     # a value is never changed to fit a type; as text it can be read
     with pytest.raises(Exception, match="column v of sparse.db holds 2.5"):
@@ -124,3 +123,60 @@ def test_tagged_outputs_have_names_of_their_own(spark, tmp_path):
     odd = [p for p in (folder / "tag=odd").iterdir() if not p.name.startswith(".")]
     assert all(p.name.startswith("uneven-0000") and p.name.endswith(f"-of-{len(odd):05d}.csv") for p in odd)
     assert sorted("".join(p.read_text() for p in odd).split()) == ["1", "3"]
+
+
+def test_lines_of_split_files_are_numbered(spark, tmp_path):
+    texts = {"a": "".join(f"a{i}\r\n" for i in range(40_000)), "b": "", "c": "one\n\nlast", "d": "x" * 70_000 + "\nnext\n"}
+    for name, text in texts.items():
+        _write(tmp_path / name, text)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "30000")
+    try:
+        lines = numbered_lines(spark, str(tmp_path), first_line_no=1)
+        got = sorted((r.path[-1], r.line_no, r.line) for r in lines.collect())
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert got == [("a", i + 1, f"a{i}") for i in range(40_000)] + [
+        ("c", 1, "one"), ("c", 2, ""), ("c", 3, "last"), ("d", 1, "x" * 70_000), ("d", 2, "next")]
+
+
+def test_large_csv_files_keep_their_header(spark, tmp_path):
+    from linework.sources.csv import read_csv_files
+
+    # made-up measurements: another order of columns, quoted commas and quotes
+    _write(tmp_path / "one" / "x.csv", "a,b\n" + "".join(f'{i},"say ""{i}"", twice"\n' for i in range(5000)))
+    _write(tmp_path / "two" / "x.csv", " b , a\nb0,a0,surplus\nb1\n")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        rows = read_csv_files(spark, [str(tmp_path / "one"), str(tmp_path / "two")]).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    expected = [("x.csv", i + 2, str(i), f'say "{i}", twice') for i in range(5000)] + [("x.csv", 2, "a0", "b0"), ("x.csv", 3, None, "b1")]
+    assert sorted(((r.path, r.line_no, r.a, r.b) for r in rows), key=repr) == sorted(expected, key=repr)
+
+
+def test_filters_run_inside_sqlite(spark, tmp_path):
+    from pyspark.sql.datasource import EqualTo, In, IsNull, StringContains, StringEndsWith, StringStartsWith
+
+    from linework.sources.sqlite import Part, SqliteReader
+    from pyspark.sql.types import DataType
+
+    with sqlite3.connect(tmp_path / "a.sqlite") as con:
+        con.execute("CREATE TABLE moon_phases (id INTEGER, phase)")
+        con.executemany("INSERT INTO moon_phases VALUES (?, ?)", [(1, "Full Moon"), (2, "New Moon"), (3, "full moon"), (4, 5)])
+    con.close()
+    options = {"paths": "[]", "pattern": "*", "partBytes": "1", "fetchRows": "2", "requests": '[["moon_phases", ["id", "phase"]], ["moon_phases", ["id"]]]'}
+
+    def returned(*filters):
+        reader = SqliteReader(options, DataType.fromDDL("id bigint, phase string"))
+        assert list(reader.pushFilters(list(filters))) == list(filters)
+        return sorted(i for batch in reader.read(Part(str(tmp_path / "a.sqlite"), 0, 1)) for i in batch.column("id").to_pylist())
+
+    # a number may read as a text that passes, so it is left to Spark; the selection without phases has none that pass
+    assert returned(StringContains(("phase",), "Full")) == [1, 4]
+    assert returned(StringStartsWith(("phase",), "New")) == [2, 4]
+    assert returned(StringEndsWith(("phase",), "moon")) == [3, 4]
+    assert returned(IsNull(("phase",))) == [1, 2, 3, 4]
+    assert returned(EqualTo(("id",), 2)) == [2, 2]
+    assert returned(In(("phase",), ("New Moon", "Full Moon"))) == [1, 2, 4]
