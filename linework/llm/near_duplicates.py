@@ -1,7 +1,7 @@
 """Near-duplicate documents by b-bit MinHash.
 
 Each document becomes the set of its word shingles, and sets that share one
-of 32 band keys, each of five whole minima, are candidates. Of 2048 minima
+of 40 band keys, each of five whole minima, are candidates. Of 2048 minima
 per candidate the low four bits are kept, packed into 1 KB. Bit counts
 over two such signatures estimate the similarity, corrected for chance
 matches of the kept bits; what comes near the threshold is confirmed on the
@@ -21,10 +21,10 @@ from linework.llm.components import connected_components, contracted
 from linework.llm.hashing import lower_ascii, mix, space_words, span_hashes, text_buffer
 from linework.llm.stores import broadcast_if_small, stored
 
-MINIMA, BITS, BANDS, BAND_ROWS = 2048, 4, 32, 5
+MINIMA, BITS, BANDS, BAND_ROWS = 2048, 4, 40, 5
 WORDS = MINIMA // 64
-#: Three and a half standard deviations of the estimate for a pair right at 0.8.
-MARGIN = 0.033
+#: Four and a half standard deviations of the estimate for a pair right at 0.8.
+MARGIN = 0.042
 #: Members of a bucket that are compared in one piece.
 BLOCK = 1000
 
@@ -165,12 +165,13 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.select("a", "b").join(left, "a").join(right, "b").mapInArrow(intersect, "a long, b long")
 
 
-def _contested_pairs(members: DataFrame, signed: DataFrame, least: float, limit_rows: int = 10_000) -> DataFrame:
+def _contested_pairs(members: DataFrame, signed: DataFrame, least: float, nearest: bool, limit_rows: int = 10_000) -> DataFrame:
     """Pairs within a bucket, of different components, that their signatures bring near the threshold.
 
     ``members`` has bucket, band, class and root, ``signed`` per class the planes
     and early, 32 bits of every band key. Buckets are compared in blocks of about BLOCK members; a pair is
-    reported only in the first band that it shares.
+    reported only in the first band that it shares. With ``nearest``, a node is
+    paired only with the nearest node of each other component.
     """
     sizes = members.groupBy("bucket").agg(F.count("*").alias("n"), F.min("root").alias("r"), F.max("root").alias("s"))
     sizes = stored(sizes.filter("r < s").select("bucket", F.ceil(F.col("n") / BLOCK).alias("blocks")), "contested")
@@ -201,8 +202,13 @@ def _contested_pairs(members: DataFrame, signed: DataFrame, least: float, limit_
                 other = (roots[begin:end] != roots[i]) & (single | (side[begin:end] != side[i]))
                 rest = begin + np.flatnonzero(other)
                 unequal = np.bitwise_count(np.bitwise_or.reduce(planes[rest] ^ planes[i], axis=1)).sum(1)
-                near = rest[(1 - unequal / MINIMA - 2.0**-BITS) / (1 - 2.0**-BITS) >= least]
-                near = near[(early[near] == early[i]).argmax(1) == band[i]]
+                close = (1 - unequal / MINIMA - 2.0**-BITS) / (1 - 2.0**-BITS) >= least
+                near = rest[close]
+                if nearest:
+                    near = near[np.argsort(unequal[close], kind="stable")]
+                    near = near[np.unique(roots[near], return_index=True)[1]]
+                else:
+                    near = near[(early[near] == early[i]).argmax(1) == band[i]]
                 a.append(np.minimum(ids[near], ids[i]))
                 b.append(np.maximum(ids[near], ids[i]))
         return pa.table({"a": np.concatenate(a), "b": np.concatenate(b)}).group_by(["a", "b"]).aggregate([])
@@ -220,8 +226,9 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, key: tupl
 
     Documents with equal sets are one node. Every bucket of nodes with a
     common band key is first linked to its smallest node, a linear number of
-    pairs; only nodes that this leaves apart are then compared with each
-    other. A pair at exactly 0.8 shares no band key in 3 of a million cases.
+    pairs. Nodes that this leaves apart are compared with the nearest node of each other component, and
+    what is still apart then with all nodes. A pair at exactly 0.8 shares no
+    band key in one of ten million cases.
 
     Null or blank texts have no shingles and stay alone. A null doc_id never
     names a component, unless no other id is there; repeated rows are
@@ -252,11 +259,14 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, key: tupl
     links = stored(_confirmed(stars, sets, percent), "links")
     roots = contracted(links)
 
-    label = roots.groupBy(F.col("a").alias("class")).agg(F.min("b").alias("root"))
-    members = stored(shared.join(label, "class", "left").withColumn("root", F.coalesce("root", "class")), "members")
     early = F.expr("transform(bands, x -> cast(x & 2147483647 as int))").alias("early")
-    rest = _contested_pairs(members, planes.join(crowd.select("class", early), "class"), least)
-    roots = connected_components(roots.union(_confirmed(rest, sets, percent)))
+    compared = planes.join(crowd.select("class", early), "class")
+    for nearest in (True, False):
+        label = roots.groupBy(F.col("a").alias("class")).agg(F.min("b").alias("root"))
+        members = stored(shared.join(label, "class", "left").withColumn("root", F.coalesce("root", "class")), "members")
+        more = stored(_confirmed(_contested_pairs(members, compared, least, nearest), sets, percent), "more-links")
+        roots = connected_components(roots.union(more)).toDF("a", "b")
+    roots = roots.toDF("node", "root")
 
     located = signed.select("doc_id", *key, "n_shingles", "class").join(
         roots.withColumnRenamed("node", "class"), "class", "left"

@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame
 #: The split pattern that belongs to the rank files of byte-level BPE vocabularies.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Tokens that one packing holds at most before its rows are written.
-GROUP_TOKENS = 2_000_000
+GROUP_TOKENS = 1_000_000
+#: Rows that are handed on at once, and short pieces of text whose ids an encoder remembers.
+ROWS, KNOWN_PIECES = 64, 200_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -27,7 +29,7 @@ class Encoder:
     pattern cuts there too, so the pieces' ids in a row are the text's ids.
     """
 
-    def __init__(self, ranks: dict[bytes, int], most_known: int = 500_000):
+    def __init__(self, ranks: dict[bytes, int], most_known: int = KNOWN_PIECES):
         import tiktoken
 
         self._encode = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
@@ -122,24 +124,26 @@ def pack_tokens(docs: DataFrame, ranks: dict[bytes, int], length: int = 2048) ->
     kind = np.uint16 if end < 1 << 16 else np.uint32
     shared = docs.sparkSession.sparkContext.broadcast(ranks)  # bounded by the vocabulary
 
-    def rows(held: list[tuple[object, int, np.ndarray]], id_type: pa.DataType) -> pa.RecordBatch:
+    def rows(held: list[tuple[object, int, np.ndarray]], id_type: pa.DataType) -> Iterator[pa.RecordBatch]:
         row = best_fit_decreasing(np.array([len(x[2]) for x in held]), length)
         order = np.argsort(row, kind="stable")
         cuts = np.flatnonzero(np.diff(row[order], prepend=-1))
-        columns: list[list] = [[] for _ in range(6)]
-        for begin, stop in zip(cuts, np.append(cuts[1:], len(order))):
-            own = [held[k] for k in order[begin:stop]]
-            ids, positions = np.zeros(length, kind), np.zeros(length, np.uint32)
-            ends = np.cumsum([len(x[2]) for x in own])
-            ids[: ends[-1]] = np.concatenate([x[2] for x in own])
-            positions[: ends[-1]] = np.concatenate([np.arange(len(x[2])) for x in own])
-            for column, value in zip(columns, (ids.tobytes(), int(ends[-1]), ends, positions.tobytes(), [x[0] for x in own], [x[1] for x in own])):
-                column.append(value)
+        cuts = np.append(cuts, len(order)).tolist()
         kinds = [pa.binary(), pa.int32(), pa.list_(pa.int32()), pa.binary(), pa.list_(id_type), pa.list_(pa.int32())]
-        return pa.RecordBatch.from_arrays(
-            [pa.array(c, k) for c, k in zip(columns, kinds)],
-            names=["ids", "n_tokens", "segment_ends", "positions", "doc_ids", "piece"],
-        )
+        for k in range(0, len(cuts) - 1, ROWS):
+            columns: list[list] = [[] for _ in kinds]
+            for begin, stop in zip(cuts[k : k + ROWS], cuts[k + 1 : k + ROWS + 1]):
+                own = [held[j] for j in order[begin:stop]]
+                ids, positions = np.zeros(length, kind), np.zeros(length, np.uint32)
+                ends = np.cumsum([len(x[2]) for x in own])
+                ids[: ends[-1]] = np.concatenate([x[2] for x in own])
+                positions[: ends[-1]] = np.concatenate([np.arange(len(x[2])) for x in own])
+                for column, value in zip(columns, (ids.tobytes(), int(ends[-1]), ends, positions.tobytes(), [x[0] for x in own], [x[1] for x in own])):
+                    column.append(value)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(c, k) for c, k in zip(columns, kinds)],
+                names=["ids", "n_tokens", "segment_ends", "positions", "doc_ids", "piece"],
+            )
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, held, size, id_type = Encoder(shared.value), [], 0, pa.int64()
@@ -151,10 +155,10 @@ def pack_tokens(docs: DataFrame, ranks: dict[bytes, int], length: int = 2048) ->
                     held.append((doc_id.as_py(), k // length, ids[k : k + length].astype(kind)))
                     size += length if len(ids) > length else len(ids)
                     if size >= GROUP_TOKENS:
-                        yield rows(held, id_type)
+                        yield from rows(held, id_type)
                         held, size = [], 0
         if held:
-            yield rows(held, id_type)
+            yield from rows(held, id_type)
 
     doc_kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInArrow(

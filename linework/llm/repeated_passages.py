@@ -37,11 +37,13 @@ _SPAN = [np.int64, np.int64, np.int32, np.int32]
 
 
 def pieces(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Key, start and length of every piece of the concatenated texts.
+    """Key, anchor, start and length of every piece of the concatenated texts.
 
-    The key's upper 28 bits come from the anchor, the others from the piece.
+    The key's upper 28 bits come from the anchor, the others from the piece. The
+    anchor's own 64 bits say which block a piece goes to, so however many blocks there are,
+    28 bits tell the anchors of one block apart.
     """
-    found = [(np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64))]
+    found = [(np.zeros(0, np.uint64), np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64))]
     for begin in range(0, len(data) - WINDOW + 1, SLICE):
         part = data[begin : begin + SLICE + WINDOW - 1]
         h = {1: _VALUES[part]}
@@ -67,7 +69,7 @@ def pieces(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
         for place in (start, start + 16, start + 32, start + length - 32, start + length - 16):
             key = mix(key * np.uint64(_B) + h[16][place])
         key = (anchors[at[start]] << np.uint64(36)) | (key >> np.uint64(28))
-        found.append((key, start + begin, length))
+        found.append((key, mix(anchors[at[start]]), start + begin, length))
     return tuple(np.concatenate(x) for x in zip(*found))
 
 
@@ -107,7 +109,7 @@ def _find_pieces(blocks: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in _groups(batches, GROUP_BYTES):
             data, offsets = text_buffer(table.column("text").combine_chunks())
-            key, start, length = pieces(data, offsets)
+            key, anchor, start, length = pieces(data, offsets)
             if not len(key):
                 continue
             row = np.searchsorted(offsets, start, side="right") - 1
@@ -121,9 +123,8 @@ def _find_pieces(blocks: int):
             home = _home(ids[again], tags[again], blocks)
             yield from scatter(-1 - home, [x[again] for x in (ids, tags, start, length)])
             left = ~again
-            anchor = key[left] >> np.uint64(36)
             yield from scatter(
-                (anchor % np.uint64(blocks)).astype(np.int64),
+                (anchor[left] % np.uint64(blocks)).astype(np.int64),
                 [key[left], ids[left], tags[left], start[left], length[left].astype(np.uint8)],
             )
 
@@ -146,7 +147,8 @@ def _resolve(blocks: int):
         runs = _runs(group)
         shared = (_least(ids, runs) != -_least(-ids, runs)) & (_least(key, runs) != ~_least(~key, runs)) & ~again
         take = again | shared
-        label = np.where(shared, group.astype(np.int64), -1)[take]
+        block = table.column("block")[0].as_py() if table.num_rows else 0
+        label = np.where(shared, group.astype(np.int64) | (block << 28), -1)[take]
         ids, tags, start, length = ids[take], tags[take], start[take], length[take].astype(np.int32)
         out = list(scatter(_home(ids, tags, blocks), [ids, tags, start, length, label]))
         return pa.Table.from_batches(out, schema=pa.schema([("block", pa.int64()), ("payload", pa.binary())]))
@@ -182,7 +184,7 @@ def _by_document(table: pa.Table) -> pa.Table:
         s, n, g = start[begin:end], length[begin:end], label[begin:end]
         known = g < 0
         spans.append(_merge(s[known], s[known] + n[known]).astype(np.int32).tobytes())
-        asks.append(np.stack([s[~known], n[~known], g[~known]], 1).astype(np.int32).tobytes())
+        asks.append(np.stack([s[~known], n[~known], g[~known]], 1).astype(np.int64).tobytes())
     return pa.table([pa.array(ids[first]), pa.array(tags[first]), pa.array(spans, pa.binary()), pa.array(asks, pa.binary())],
                     names=["row_id", "row_tag", "spans", "asks"])
 
@@ -193,9 +195,9 @@ def _cut_pieces(blocks: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in _groups(batches, GROUP_BYTES // 4):
             data, offsets = text_buffer(table.column("text").combine_chunks())
-            asks = [np.frombuffer(a.as_buffer(), np.int32).reshape(-1, 3) for a in table.column("asks")]
+            asks = [np.frombuffer(a.as_buffer(), np.int64).reshape(-1, 3) for a in table.column("asks")]
             row = np.repeat(np.arange(len(asks)), [len(a) for a in asks])
-            start, length, label = np.concatenate(asks).astype(np.int64).T
+            start, length, label = np.concatenate(asks).T
             if not len(row):
                 continue
             data = np.append(data, np.zeros(PIECE, np.uint8))
