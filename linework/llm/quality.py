@@ -13,8 +13,6 @@ from pyspark.sql import functions as F
 from linework.llm.hashing import lower_ascii, plain_words, span_hashes, text_buffer
 from linework.llm.stores import stored
 
-#: Most labelled and unlabelled documents that the classifiers are trained on.
-LABELLED, UNLABELLED = 5000, 2000
 WORDS, ROUNDS, CONFIDENT = 2000, 3, 0.97
 _META = 64
 
@@ -52,13 +50,17 @@ def _metadata(batch: pa.RecordBatch) -> np.ndarray:
 
 
 def _fit(x: np.ndarray, y: np.ndarray, penalty: float = 1e-4, steps: int = 200) -> np.ndarray:
-    """Logistic regression, balanced by class, by gradient steps with momentum and own rates."""
-    x = np.concatenate([x, np.ones((len(x), 1), x.dtype)], 1)
-    weight = np.where(y > 0, 0.5 / max(y.mean(), 1e-9), 0.5 / max(1 - y.mean(), 1e-9)) / len(y)
+    """Logistic regression, balanced by class, by gradient steps with momentum and own rates.
+
+    Rows whose ``y`` is below 0 take no part; leaving them in place saves a copy of ``x``.
+    """
+    good = (y == 1).sum() / max((y >= 0).sum(), 1)
+    weight = np.select([y == 1, y == 0], [0.5 / max(good, 1e-9), 0.5 / max(1 - good, 1e-9)], 0) / max((y >= 0).sum(), 1)
     weight = weight.astype(x.dtype)
-    w, m, v = (np.zeros(x.shape[1], x.dtype) for _ in range(3))
+    w, m, v = (np.zeros(x.shape[1] + 1, x.dtype) for _ in range(3))
     for t in range(1, steps + 1):
-        gradient = ((1 / (1 + np.exp(-np.clip(x @ w, -30, 30))) - y) * weight) @ x + penalty * w
+        apart = (1 / (1 + np.exp(-np.clip(_logit(x, w), -30, 30))) - y) * weight
+        gradient = np.append(apart @ x, apart.sum()) + penalty * w
         m, v = 0.9 * m + 0.1 * gradient, 0.99 * v + 0.01 * gradient**2
         w -= 0.05 * (m / (1 - 0.9**t)) / (np.sqrt(v / (1 - 0.99**t)) + 1e-9)
     return w
@@ -97,8 +99,8 @@ class QualityModel:
         return 1 / (1 + np.exp(-np.clip(_logit(np.clip(views, -20, 20), self.blend), -30, 30)))
 
 
-def train_quality(docs: DataFrame, labels: DataFrame) -> QualityModel | None:
-    """Co-train the two views on a bounded sample of labelled and unlabelled documents.
+def train_quality(docs: DataFrame, labels: DataFrame, most_labelled: int = 5000, most_unlabelled: int = 2000) -> QualityModel | None:
+    """Co-train the two views on samples of at most so many labelled and unlabelled documents.
 
     A document is good if its quality is 1 and it isn't toxic. In each round
     both classifiers label the documents that they are sure of for the other.
@@ -108,9 +110,9 @@ def train_quality(docs: DataFrame, labels: DataFrame) -> QualityModel | None:
     named = labels.filter("doc_id IS NOT NULL AND quality IS NOT NULL").groupBy("doc_id").agg(
         F.min(F.expr("IF(quality = 1 AND coalesce(toxic, 0) = 0, 1, 0)")).alias("good")
     )
-    named = stored(named.orderBy(F.xxhash64("doc_id")).limit(LABELLED), "labels")
+    named = stored(named.orderBy(F.xxhash64("doc_id")).limit(most_labelled), "labels")
     free = docs.select("doc_id").filter("doc_id IS NOT NULL").join(labels, "doc_id", "left_anti").distinct()
-    free = stored(free.orderBy(F.xxhash64("doc_id")).limit(UNLABELLED).withColumn("good", F.lit(-1)), "unlabelled")
+    free = stored(free.orderBy(F.xxhash64("doc_id")).limit(most_unlabelled).withColumn("good", F.lit(-1)), "unlabelled")
 
     def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -144,7 +146,7 @@ def train_quality(docs: DataFrame, labels: DataFrame) -> QualityModel | None:
     held = (y >= 0) & (np.arange(len(y)) % 5 == 0)
     taught = [np.where(held, -1, y) for _ in views]
     for _ in range(ROUNDS):
-        fitted = [_fit(v[t >= 0], t[t >= 0]) for v, t in zip(views, taught)]
+        fitted = [_fit(v, t) for v, t in zip(views, taught)]
         for k, (view, w) in enumerate(zip(views, fitted)):
             sure = 1 / (1 + np.exp(-np.clip(_logit(view, w), -30, 30)))
             other = taught[1 - k]
@@ -157,15 +159,18 @@ def train_quality(docs: DataFrame, labels: DataFrame) -> QualityModel | None:
     return model
 
 
-def score_quality(docs: DataFrame, labels: DataFrame, threshold: float = 0.5) -> DataFrame:
+def score_quality(docs: DataFrame, labels: DataFrame, threshold: float = 0.5, most_labelled: int = 5000, most_unlabelled: int = 2000) -> DataFrame:
     """Score every document: all columns of ``docs``, then quality_score (0 to 1) and accepted.
 
-    Whole texts are scored. Null texts count as empty, null metadata as a
+    The classifiers are trained on the driver, on at most ``most_labelled``
+    documents with labels and ``most_unlabelled`` without, chosen by a hash of
+    their ids; equal inputs give equal scores. Whole texts are scored, repeated
+    rows each; an empty table gives an empty one. Null texts count as empty, null metadata as a
     value of its own. Without labels of both classes every score is 1. Columns
     of ``docs`` with the added names are replaced.
     """
     docs = docs.drop("quality_score", "accepted")
-    model = train_quality(docs, labels)
+    model = train_quality(docs, labels, most_labelled, most_unlabelled)
     if model is None:
         return docs.withColumn("quality_score", F.lit(1.0)).withColumn("accepted", F.lit(True))
     schema = docs.select("*", F.lit(1.0).alias("quality_score")).schema

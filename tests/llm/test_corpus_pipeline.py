@@ -1,5 +1,6 @@
 """Stages of the corpus pipeline on documents without ids or with shared ones. All texts are made up for the tests."""
 
+from base64 import b64encode
 from collections import Counter
 
 import corpus_pipeline
@@ -27,3 +28,22 @@ def test_mix_copies_row_by_row(spark):
     mixed = Counter(r.text for r in corpus_pipeline.mix(spark, docs, "").collect())
     assert abs(sum(mixed.values()) - 1.5 * len(rows)) <= 4
     assert all(n <= 2 for t, n in mixed.items() if t != text(9))
+
+
+def test_all_stages_on_documents_and_on_none(spark, tmp_path, monkeypatch):
+    """Rough texts, near copies and benchmark passages go; every token of what is left is packed."""
+    monkeypatch.setenv("TOKENIZER_DIR", str(tmp_path))
+    (tmp_path / "byte_bpe_50k.tiktoken").write_text("".join(f"{b64encode(bytes([b])).decode()} {b}\n" for b in range(256)))
+    good = [(k, text(100 * k, 80), "en", f"s{k % 2}", 300) for k in range(60)]
+    rough = [(100 + k, "### %%% " * 40 + str(k), "en", "s2", 300) for k in range(40)]
+    copies = [(200, good[3][1] + " more", "en", "s0", 300), (201, text(50_000, 40) + " " + text(90_000, 40), "en", "s1", 300)]
+    for name, rows in (("full", good + rough + copies), ("empty", [])):
+        folder = f"{tmp_path}/{name}"
+        spark.createDataFrame(rows, SCHEMA).write.parquet(f"{folder}/documents.parquet")
+        labels = [(r[0], int(r[0] < 100), 0) for r in rows if r[0] % 2 and r[0] < 200]
+        spark.createDataFrame(labels, "doc_id long, quality int, toxic int").write.parquet(f"{folder}/labels.parquet")
+        spark.createDataFrame([("b1", text(90_000, 30))], "item_id string, text string").write.parquet(f"{folder}/benchmark.parquet")
+    packed = corpus_pipeline.run(spark, f"{tmp_path}/full").collect()
+    kept = {i for row in packed for i in row.doc_ids}
+    assert kept <= set(range(60)) and len(kept) > 40
+    assert corpus_pipeline.run(spark, f"{tmp_path}/empty").collect() == []
