@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from linework.llm.components import connected_components, contracted
 from linework.llm.hashing import lower_ascii, mix, space_words, span_hashes, text_buffer
-from linework.llm.stores import broadcast_if_small, stored
+from linework.llm.stores import broadcast_if_small, stored, tidy
 
 MINIMA, BITS, BANDS, BAND_ROWS = 2048, 4, 40, 5
 WORDS = MINIMA // 64
@@ -107,7 +107,7 @@ def band_keys(docs: DataFrame, size: int, key: tuple[str, ...] = ()) -> DataFram
 
     kept = ["doc_id", *key]
     kinds = ", ".join(f"{c} {docs.schema[c].dataType.simpleString()}" for c in kept)
-    return docs.select(*kept, "text").mapInArrow(sign, f"{kinds}, n_shingles long, class long, bands array<long>")
+    return docs.select(*kept, "text").mapInArrow(tidy(sign), f"{kinds}, n_shingles long, class long, bands array<long>")
 
 
 def signed_sets(docs: DataFrame, size: int) -> DataFrame:
@@ -132,7 +132,7 @@ def signed_sets(docs: DataFrame, size: int) -> DataFrame:
                 names=["class", "shingles", "planes"],
             )
 
-    return docs.select("text").mapInArrow(sign, "class long, shingles binary, planes array<long>")
+    return docs.select("text").mapInArrow(tidy(sign), "class long, shingles binary, planes array<long>")
 
 
 def similarity(a: str, b: str):
@@ -162,7 +162,7 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
     left = sets.select(F.col("class").alias("a"), F.col("shingles").alias("x"))
     right = sets.select(F.col("class").alias("b"), F.col("shingles").alias("y"))
-    return pairs.select("a", "b").join(left, "a").join(right, "b").mapInArrow(intersect, "a long, b long")
+    return pairs.select("a", "b").join(left, "a").join(right, "b").mapInArrow(tidy(intersect), "a long, b long")
 
 
 def _contested_pairs(members: DataFrame, signed: DataFrame, least: float, nearest: bool, limit_rows: int = 10_000) -> DataFrame:

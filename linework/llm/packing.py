@@ -9,6 +9,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from linework.llm.stores import tidy
+
 #: The split pattern that belongs to the rank files of byte-level BPE vocabularies.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Tokens that one packing holds at most before its rows are written.
@@ -162,5 +164,5 @@ def pack_tokens(docs: DataFrame, ranks: dict[bytes, int], length: int = 2048) ->
 
     doc_kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInArrow(
-        pack, f"ids binary, n_tokens int, segment_ends array<int>, positions binary, doc_ids array<{doc_kind}>, piece array<int>"
+        tidy(pack), f"ids binary, n_tokens int, segment_ends array<int>, positions binary, doc_ids array<{doc_kind}>, piece array<int>"
     )

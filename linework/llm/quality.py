@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linework.llm.hashing import lower_ascii, plain_words, span_hashes, text_buffer
-from linework.llm.stores import stored
+from linework.llm.stores import stored, tidy
 
 WORDS, ROUNDS, CONFIDENT = 2000, 3, 0.97
 _META = 64
@@ -123,7 +123,7 @@ def train_quality(docs: DataFrame, labels: DataFrame, most_labelled: int = 5000,
             yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "good", "words", "form", "meta"])
 
     chosen = docs.select("doc_id", "text", "source", "lang", "n_chars").join(F.broadcast(named.union(free)), "doc_id")
-    sample = chosen.mapInArrow(parts, "doc_id long, good long, words binary, form binary, meta binary").toPandas()
+    sample = chosen.mapInArrow(tidy(parts), "doc_id long, good long, words binary, form binary, meta binary").toPandas()
     sample = sample.sort_values(["doc_id", "words"]).drop_duplicates("doc_id")
     y = sample["good"].to_numpy()
     if not ((y == 0).any() and (y == 1).any()):
@@ -181,4 +181,4 @@ def score_quality(docs: DataFrame, labels: DataFrame, threshold: float = 0.5, mo
                 part = batch.slice(k, 200)
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.array(model.score(part), pa.float64())], names=schema.names)
 
-    return docs.mapInArrow(score, schema).withColumn("accepted", F.col("quality_score") >= threshold)
+    return docs.mapInArrow(tidy(score), schema).withColumn("accepted", F.col("quality_score") >= threshold)
