@@ -56,10 +56,10 @@ def _fit(x: np.ndarray, y: np.ndarray, penalty: float = 1e-4, steps: int = 200)
     """
     good = (y == 1).sum() / max((y >= 0).sum(), 1)
     weight = np.select([y == 1, y == 0], [0.5 / max(good, 1e-9), 0.5 / max(1 - good, 1e-9)], 0) / max((y >= 0).sum(), 1)
-    weight = weight.astype(x.dtype)
+    weight, target = weight.astype(x.dtype), y.astype(x.dtype)  # another type would copy x in every step
     w, m, v = (np.zeros(x.shape[1] + 1, x.dtype) for _ in range(3))
     for t in range(1, steps + 1):
-        apart = (1 / (1 + np.exp(-np.clip(_logit(x, w), -30, 30))) - y) * weight
+        apart = (1 / (1 + np.exp(-np.clip(_logit(x, w), -30, 30))) - target) * weight
         gradient = np.append(apart @ x, apart.sum()) + penalty * w
         m, v = 0.9 * m + 0.1 * gradient, 0.99 * v + 0.01 * gradient**2
         w -= 0.05 * (m / (1 - 0.9**t)) / (np.sqrt(v / (1 - 0.99**t)) + 1e-9)
