@@ -7,10 +7,14 @@ came from.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linework.operators.transforms import filter_field_default
+from linework.sinks.sqlite import write_sqlite_files
 from linework.sources.sqlite import sqlite_multi_select, sqlite_scan
 
 TABLE = "moon_phases"
@@ -46,6 +50,20 @@ def full_moons_in_year_or_undated(spark: SparkSession, paths: str | list[str], t
     return phases_in_year_or_undated(moon_phase_multi_select(spark, paths), term, year)
 
 
+def run_database_export(phases: DataFrame, folder: str, undated_dir: str) -> DataFrame:
+    """Write almanac rows as one SQLite database per ``db_file``, each with a checked moon_phases table.
+
+    Rows that lack a value, as undated ones do, can't be stored; they go to a Parquet
+    table in ``undated_dir``. Returns the stored rows, read back from the databases.
+    """
+    rows = phases.select(ALL_COLUMNS)
+    rows.where(reduce(or_, (F.col(c).isNull() for c in ALL_COLUMNS))).write.mode("overwrite").parquet(undated_dir)
+    write_sqlite_files(rows, folder, "db_file", TABLE, "id")
+    return scan_moon_phases(phases.sparkSession, folder)
+
+
+EXPORTED_PHASES_SQL = "SELECT DISTINCT db_file, id, phase_emoji, peak_datetime, phase FROM moon_phases WHERE peak_datetime IS NOT NULL"
+
 REPEAT_ROWS_SQL = """
 SELECT id AS value FROM (SELECT id, unnest(range(greatest(id, 0))) AS copy FROM moon_phases)
 """

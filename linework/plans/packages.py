@@ -10,12 +10,16 @@ with no Python in the data path.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linework.functions.imports import enclosing_names, import_name, package_prefixes, without_static
 from linework.functions.text import format_record, keyword_hits
 from linework.operators.aggregates import top_k
+from linework.operators.graphs import page_rank
 from linework.operators.sketches import frequent_items
 from linework.operators.transforms import grep_contains, grep_prefix
 from linework.sinks.text import multi_sink, write_text_shards
@@ -82,6 +86,69 @@ def package_dependencies(lines: DataFrame) -> DataFrame:
     return links.select("package", "depends_on", "path").distinct().groupBy("package", "depends_on").agg(F.count(F.lit(1)).alias("files"))
 
 
+def package_importance(lines: DataFrame, damping: float = 0.85) -> DataFrame:
+    """(package, importance): how much of the source tree rests on each package, directly or through others.
+
+    PageRank over the links of ``package_dependencies``, each weighing the same.
+    """
+    packages = file_packages(lines).select("package").distinct()
+    return page_rank(packages, package_dependencies(lines).select("package", "depends_on"), damping).toDF("package", "importance")
+
+
+def packages_needing_help(lines: DataFrame, markers: tuple[str, ...] = ("TODO", "FIXME")) -> DataFrame:
+    """(package, uses, help_lines, score) of the package prefixes that are imported and hold marked lines.
+
+    A line with any of the ``markers`` counts for every prefix of its file's
+    package. ``score`` is uses times help_lines. Lines are counted per file before they meet the packages.
+    """
+    marked = lines.where(reduce(or_, (F.col("line").contains(m) for m in markers)))
+    per_file = marked.groupBy("path").agg(F.count(F.lit(1)).alias("n"))
+    prefixes = per_file.join(file_packages(lines), "path").select(F.explode(package_prefixes(F.col("package"))).alias("package"), "n")
+    needed = prefixes.groupBy("package").agg(F.sum("n").alias("help_lines"))
+    return package_prefix_counts(lines).join(needed, "package").select(
+        "package", "uses", "help_lines", (F.col("uses") * F.col("help_lines")).alias("score")
+    )
+
+
+def word_lines(lines: DataFrame) -> DataFrame:
+    """(word, path, line_nos): the lines of each file that hold a word, ascending.
+
+    A word is a longest run of letters, combining marks, decimal digits and underscores.
+    """
+    words = F.array_distinct(F.regexp_extract_all("line", F.lit(r"[\p{L}\p{M}\p{Nd}_]+"), 0))
+    found = lines.select("path", "line_no", F.explode(words).alias("word"))
+    return found.groupBy("word", "path").agg(F.sort_array(F.collect_set("line_no")).alias("line_nos"))
+
+
+def _word_group(word: Column, groups: int) -> Column:
+    return F.pmod(F.xxhash64(word), F.lit(groups)).cast("int")
+
+
+def write_word_index(lines: DataFrame, folder: str, groups: int = 64) -> None:
+    """Write a word index of all source files that ``look_up_word`` can search.
+
+    The index is a Parquet table with one folder for each of ``groups`` groups of words,
+    sorted by word. A search opens one folder and there skips the row groups
+    without its word. Ranges of words and paths are dealt to tasks by size, so a
+    word that most files hold is written by several.
+    """
+    index = word_lines(lines).withColumn("word_group", _word_group(F.col("word"), groups))
+    order = ["word_group", "word", "path"]
+    index.repartitionByRange(*order).sortWithinPartitions(*order).write.mode("overwrite").partitionBy("word_group").parquet(folder)
+
+
+def read_word_index(spark: SparkSession, folder: str) -> DataFrame:
+    """(word, path, line_nos) of a whole index."""
+    return spark.read.schema("word string, path string, line_nos array<bigint>, word_group int").parquet(folder).drop("word_group")
+
+
+def look_up_word(spark: SparkSession, folder: str, word: str, groups: int = 64) -> DataFrame:
+    """(path, line_nos) of the files that hold a word; ``groups`` as the index was written."""
+    index = spark.read.schema("word string, path string, line_nos array<bigint>, word_group int").parquet(folder)
+    group = spark.range(1).select(_word_group(F.lit(word), groups)).first()[0]
+    return index.where((F.col("word_group") == group) & (F.col("word") == word)).select("path", "line_nos")
+
+
 def keyword_line_counts(lines: DataFrame, terms: list[str]) -> DataFrame:
     """(term, lines): how many line rows contain each term, for terms with hits."""
     hits = lines.select(F.explode(keyword_hits(F.col("line"), terms)).alias("term"))
@@ -194,3 +261,25 @@ SELECT package, depends_on, count(DISTINCT path) AS files
 FROM imports JOIN targets USING (name) JOIN owners USING (path)
 WHERE package <> depends_on GROUP BY ALL
 """
+
+PACKAGES_NEEDING_HELP_SQL = f"""
+WITH uses AS ({PACKAGE_PREFIX_COUNTS_SQL}), owners AS (
+  SELECT path, arg_min(name, line_no) AS name
+  FROM (SELECT path, line_no, trim(split_part(substr(line, 8), ';', 1), E' \\t\\r') AS name FROM code_lines
+        WHERE starts_with(line, 'package') AND contains(line, ';'))
+  WHERE name <> '' GROUP BY path
+), marked AS (
+  SELECT name, string_split(name, '.') AS p FROM code_lines JOIN owners USING (path)
+  WHERE contains(line, 'TODO') OR contains(line, 'FIXME')
+), help AS (
+  SELECT array_to_string(p[1:i], '.') AS package, count(*) AS help_lines
+  FROM marked, LATERAL (SELECT unnest(range(1, len(p) + 1)) AS i) GROUP BY 1
+)
+SELECT package, uses, help_lines, uses * help_lines AS score FROM uses JOIN help USING (package)
+"""
+
+SOURCE_WORD_INDEX_SQL = r"""
+SELECT word, path, list_sort(list(DISTINCT line_no)) AS line_nos
+FROM (SELECT path, line_no, unnest(regexp_extract_all(line, '[\p{L}\p{M}\p{Nd}_]+')) AS word FROM code_lines)
+GROUP BY word, path
+"""

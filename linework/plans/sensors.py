@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linework.functions.events import (
@@ -27,7 +27,8 @@ from linework.functions.text import strip_leading_bom, strip_trailing_cr
 from linework.operators.aggregates import mean_of_others
 from linework.operators.ordering import gap_sessions, late_rows
 from linework.operators.sketches import approx_distinct, approx_quantiles
-from linework.sinks.text import write_tagged_text
+from linework.sinks.text import write_tagged_text, write_text_shards
+from linework.sources.text import line_sequence
 
 SENSOR_KEY = ["latitude", "longitude", "freeway_id", "direction", "lane"]
 
@@ -118,6 +119,59 @@ def timed_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def run_log_merge(lines: DataFrame, folder: str, unreadable_dir: str) -> DataFrame:
+    """Write the data lines of all logs as one log in order of time.
+
+    The log is a set of text files that give the sequence when read in order of their
+    names. Lines of the same time may stand in any order. Lines whose time
+    can't be read go to a Parquet table in ``unreadable_dir``. Returns
+    (position, event_time, line), read back from the written log.
+    """
+    unread = leading_event_time(F.col("line")).isNull()
+    _data_lines(lines).where(unread).write.mode("overwrite").parquet(unreadable_dir)
+    # the hash lets Spark divide a moment with very many lines between tasks
+    merged = timed_lines(lines).orderBy("event_time", F.xxhash64("file_name", "line_no"))
+    write_text_shards(merged.select(strip_trailing_cr(F.col("line"))), folder, prefix="merged", suffix=".csv")
+    return line_sequence(lines.sparkSession, folder).select("position", leading_event_time(F.col("line")).alias("event_time"), "line")
+
+
+def speed_forecast(readings: DataFrame, start: str = "2026-03-24 00:00:00", days: int = 7, weight: int = 50) -> DataFrame:
+    """The speed to expect on each freeway direction in every hour of the ``days`` from ``start``.
+
+    Learns from readings before ``start`` only. The forecast is the mean speed of
+    the direction at that hour of working days or weekends. The fewer readings
+    this has, the more it leans on the direction's mean at that hour of all
+    days, then on that of all freeways, then on the mean of everything: each wider mean counts
+    as much as ``weight`` readings. So hours without any readings have a forecast too.
+
+    The readings are aggregated once; the rest works on 48 rows per direction.
+    """
+    first = F.lit(start).cast("timestamp_ntz")
+    free = lambda time: F.weekday(time) >= 5
+    direction = ["freeway_id", "direction"]
+    known = readings.where(F.col("event_time") < first).groupBy(
+        *direction, free(F.col("event_time")).alias("free"), F.hour("event_time").alias("hour")
+    ).agg(F.count(F.lit(1)).alias("n"), F.sum("speed").alias("total"))
+
+    def lean(n: Column, total: Column, wider: Column) -> Column:
+        return (F.coalesce(total, F.lit(0.0)) + weight * wider) / (F.coalesce(n, F.lit(0)) + weight)
+
+    hours = F.explode(F.sequence(F.lit(0), F.lit(23))).alias("hour")
+    by_hour = known.groupBy("hour").agg(F.sum("n").alias("n"), F.sum("total").alias("total"))
+    everything = by_hour.agg((F.sum("total") / F.sum("n")).alias("mean")).select("mean", hours)
+    general = everything.join(by_hour, "hour", "left").select("hour", lean(F.col("n"), F.col("total"), F.col("mean")).alias("general"))
+
+    slots = known.select(*direction).distinct().select("*", hours).select("*", F.explode(F.array(F.lit(False), F.lit(True))).alias("free"))
+    filled = slots.join(known, [*direction, "free", "hour"], "left").join(general, "hour")
+    all_days = Window.partitionBy(*direction, "hour")
+    usual = lean(F.sum("n").over(all_days), F.sum("total").over(all_days), F.col("general"))
+    forecast = filled.withColumn("usual", usual).withColumn("predicted_speed", lean(F.col("n"), F.col("total"), F.col("usual")))
+
+    coming = F.transform(F.sequence(F.lit(0), F.lit(24 * days - 1)), lambda h: first + F.make_dt_interval(hours=h))
+    fitting = F.filter(coming, lambda time: (F.hour(time) == F.col("hour")) & (free(time) == F.col("free")))
+    return forecast.select(*direction, F.explode(fitting).alias("hour_start"), "predicted_speed")
+
+
 def replay_schedule(lines: DataFrame, speed: float = 60.0) -> DataFrame:
     """When a replay at ``speed`` should send each line, relative to the first event.
 
@@ -347,3 +401,10 @@ FROM alerts a LEFT JOIN valid_readings r
   ON r.freeway_id = a.freeway_id AND event_time > publish_time - INTERVAL 60 MINUTE AND event_time <= publish_time
 GROUP BY ALL
 """
+
+# The merged log's rows; positions within the same event time are open.
+MERGED_LINES_SQL = f"""
+WITH {_TIMED_CTE}
+SELECT kept.event_time, regexp_replace(line, '\\r$', '') AS line
+FROM (SELECT DISTINCT file_name, line_no, event_time FROM kept) kept JOIN sensor_lines USING (file_name, line_no)
+"""

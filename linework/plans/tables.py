@@ -32,6 +32,23 @@ def package_dependencies(spark: SparkSession, tables_dir: str) -> DataFrame:
     return packages.package_dependencies(read_table(spark, tables_dir, "code_lines"))
 
 
+def package_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of the source tree rests on each package."""
+    return packages.package_importance(read_table(spark, tables_dir, "code_lines"))
+
+
+def packages_needing_help(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Packages that are imported often and full of lines marked as still to do."""
+    return packages.packages_needing_help(read_table(spark, tables_dir, "code_lines"))
+
+
+def source_word_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write a word index of the source lines and read it back."""
+    folder = new_work_dir(spark, "word-index")
+    packages.write_word_index(read_table(spark, tables_dir, "code_lines"), folder)
+    return packages.read_word_index(spark, folder)
+
+
 def approx_top_packages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated five most used package prefixes, one bounded-memory pass."""
     return packages.approx_top_packages(read_table(spark, tables_dir, "code_lines"), k=5, epsilon=0.001)
@@ -435,3 +452,30 @@ def topic_redelivery_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     from linework.plans import topics
 
     return topics.redelivery_report(read_table(spark, tables_dir, "topic_messages"))
+
+
+# ---- merged logs, forecasts and exported databases ----------------------
+
+def sensor_log_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All sensor logs as one log in order of time, with each line's position."""
+    from linework.plans import sensors
+
+    return sensors.run_log_merge(
+        read_table(spark, tables_dir, "sensor_lines"), new_work_dir(spark, "merged-log"), new_work_dir(spark, "merged-log-unreadable")
+    )
+
+
+def freeway_speed_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The speed to expect on each freeway direction in every hour of the coming week."""
+    from linework.plans import sensors
+
+    return sensors.speed_forecast(sensors.valid_readings(read_table(spark, tables_dir, "sensor_lines")))
+
+
+def almanac_database_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Almanac rows written as SQLite databases, read back from them."""
+    from linework.plans import almanac
+
+    return almanac.run_database_export(
+        read_table(spark, tables_dir, "moon_phases"), new_work_dir(spark, "almanac-export"), new_work_dir(spark, "almanac-undated")
+    )

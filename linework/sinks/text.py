@@ -54,8 +54,10 @@ def _name_shards(spark: SparkSession, folders: dict[str, tuple[str, str]]) -> di
     moves, names = [], {}
     for folder, (prefix, suffix) in folders.items():
         fs, base = hadoop_path(spark, folder)
-        parts = sorted(n for n in (st.getPath().getName() for st in fs.listStatus(base)) if n.startswith("part-"))
-        names[folder] = [f"{prefix}-{i:05d}-of-{len(parts):05d}{suffix}" for i in range(len(parts))]
+        found = [n for n in (st.getPath().getName() for st in fs.listStatus(base)) if n.startswith("part-")]
+        parts = sorted(found, key=lambda n: (int(n.split("-")[1]), n))
+        digits = max(5, len(str(len(parts))))
+        names[folder] = [f"{prefix}-{i:0{digits}d}-of-{len(parts):0{digits}d}{suffix}" for i in range(len(parts))]
         moves += [(f"{folder}/{old}", f"{folder}/{new}") for old, new in zip(parts, names[folder])]
 
     def move(paths: tuple[str, str]) -> None:
