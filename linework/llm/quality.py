@@ -15,6 +15,8 @@ from linework.llm.stores import stored, tidy
 
 WORDS, ROUNDS, CONFIDENT = 2000, 3, 0.97
 _META = 64
+#: Documents whose features are held at once, and the steps per unit in which tasks report their sums.
+ROWS, STEPS = 200, 4096
 
 
 def _text_parts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -49,23 +51,43 @@ def _metadata(batch: pa.RecordBatch) -> np.ndarray:
     return out
 
 
-def _fit(x: np.ndarray, y: np.ndarray, penalty: float = 1e-4, steps: int = 200) -> np.ndarray:
+@dataclass
+class Lesson:
+    """What a view learns from documents that the other view has labelled.
+
+    The view's loss on them, as a function of its weights, lies below the
+    parabola with this slope and curvature at ``start``, and touches it there.
+    """
+
+    start: np.ndarray
+    slope: np.ndarray
+    curve: np.ndarray
+
+
+def _fit(x: np.ndarray, y: np.ndarray, penalty: float = 1e-4, steps: int = 200, lesson: Lesson | None = None) -> np.ndarray:
     """Logistic regression, balanced by class, by gradient steps with momentum and own rates.
 
     Rows whose ``y`` is below 0 take no part; leaving them in place saves a copy of ``x``.
+    A ``lesson`` counts as much as all rows.
     """
     good = (y == 1).sum() / max((y >= 0).sum(), 1)
     weight = np.select([y == 1, y == 0], [0.5 / max(good, 1e-9), 0.5 / max(1 - good, 1e-9)], 0) / max((y >= 0).sum(), 1)
     weight, target = weight.astype(x.dtype), y.astype(x.dtype)  # another type would copy x in every step
     w, m, v = (np.zeros(x.shape[1] + 1, x.dtype) for _ in range(3))
     for t in range(1, steps + 1):
-        apart = (1 / (1 + np.exp(-np.clip(_logit(x, w), -30, 30))) - target) * weight
+        apart = (_chance(_logit(x, w)) - target) * weight
         gradient = np.append(apart @ x, apart.sum()) + penalty * w
+        if lesson:
+            gradient += lesson.slope + lesson.curve * (w - lesson.start)
         m, v = 0.9 * m + 0.1 * gradient, 0.99 * v + 0.01 * gradient**2
         w -= 0.05 * (m / (1 - 0.9**t)) / (np.sqrt(v / (1 - 0.99**t)) + 1e-9)
     return w
 
 
+def _chance(logit: np.ndarray) -> np.ndarray:
+    return 1 / (1 + np.exp(-np.clip(logit, -30, 30)))
+
+
 def _logit(x: np.ndarray, w: np.ndarray) -> np.ndarray:
     return x @ w[:-1] + w[-1]
 
@@ -91,28 +113,68 @@ class QualityModel:
         out[:, len(self.words) :] = (form - self.centre) / self.spread
         return out
 
+    def views(self, batch: pa.RecordBatch) -> list[np.ndarray]:
+        return [self.text_features(*_text_parts(batch.column("text"))), _metadata(batch)]
+
     def score(self, batch: pa.RecordBatch) -> np.ndarray:
-        views = np.stack([
-            _logit(self.text_features(*_text_parts(batch.column("text"))), self.text),
-            _logit(_metadata(batch), self.meta),
-        ], 1)
-        return 1 / (1 + np.exp(-np.clip(_logit(np.clip(views, -20, 20), self.blend), -30, 30)))
+        both = np.stack([_logit(v, w) for v, w in zip(self.views(batch), (self.text, self.meta))], 1)
+        return _chance(_logit(np.clip(both, -20, 20), self.blend))
 
+    def study(self, batch: pa.RecordBatch) -> np.ndarray:
+        """For both views and classes: slope, curvature and number of the documents that the other view is sure of."""
+        views, sums = self.views(batch), []
+        chances = [_chance(_logit(v, w)) for v, w in zip(views, (self.text, self.meta))]
+        for view, own, other in zip(views, chances, chances[::-1]):
+            for label, sure in enumerate((other < 1 - CONFIDENT, other > CONFIDENT)):
+                x = np.append(view[sure], np.ones((sure.sum(), 1)), 1)
+                sums += [(own[sure] - label) @ x, np.abs(x).sum(1) @ np.abs(x) / 4, [sure.sum()]]
+        return np.concatenate(sums)
 
-def train_quality(docs: DataFrame, labels: DataFrame, most_labelled: int = 5000, most_unlabelled: int = 2000) -> QualityModel | None:
-    """Co-train the two views on samples of at most so many labelled and unlabelled documents.
 
-    A document is good if its quality is 1 and it isn't toxic. In each round
-    both classifiers label the documents that they are sure of for the other.
-    A fifth of the labelled rows is held back to calibrate the views' sum.
+def _exchange(docs: DataFrame, model: QualityModel) -> list[Lesson | None]:
+    """Let each view learn from all documents that the other one is sure of, both classes alike.
+
+    One pass over the table; each task returns sums only, as whole numbers, so
+    that their order doesn't change the result.
+    """
+
+    def study(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(0)
+        for batch in batches:
+            for k in range(0, batch.num_rows, ROWS):
+                found = model.study(batch.slice(k, ROWS))
+                total = total + found if len(total) else found
+        at = np.flatnonzero(total)
+        yield pa.RecordBatch.from_pydict({"place": pa.array(at, pa.int64()), "value": pa.array(np.rint(total[at] * STEPS).astype(np.int64))})
+
+    sums = docs.select("text", "source", "lang", "n_chars").mapInArrow(tidy(study), "place long, value long").groupBy("place").agg(F.sum("value").alias("value"))
+    total = np.zeros(sum(2 * (2 * len(w) + 1) for w in (model.text, model.meta)))
+    for place, value in sums.collect():  # a few values per feature, whatever the size of the corpus
+        total[place] = value / STEPS
+    lessons: list[Lesson | None] = []
+    for start in (model.text, model.meta):
+        own, total = total[: 2 * (2 * len(start) + 1)].reshape(2, -1), total[2 * (2 * len(start) + 1) :]
+        if own[:, -1].min() < 1:  # sure of one class only
+            lessons.append(None)
+            continue
+        slope, curve = np.split((own[:, :-1] / own[:, -1:]).mean(0).astype(start.dtype), 2)
+        lessons.append(Lesson(start, slope, curve))
+    return lessons
+
+
+def train_quality(docs: DataFrame, labels: DataFrame, most_labelled: int = 5000) -> QualityModel | None:
+    """Co-train the two views: first on labelled documents, then on what each can teach the other.
+
+    A document is good if its quality is 1 and it isn't toxic. The first fit uses at most
+    ``most_labelled`` labelled rows. Then, in each round, both classifiers label all
+    documents of the table that they are sure of for the other. A fifth of the
+    labelled rows is held back to calibrate the views' sum.
     Returns None unless both classes are among the labels.
     """
     named = labels.filter("doc_id IS NOT NULL AND quality IS NOT NULL").groupBy("doc_id").agg(
         F.min(F.expr("IF(quality = 1 AND coalesce(toxic, 0) = 0, 1, 0)")).alias("good")
     )
     named = stored(named.orderBy(F.xxhash64("doc_id")).limit(most_labelled), "labels")
-    free = docs.select("doc_id").filter("doc_id IS NOT NULL").join(labels, "doc_id", "left_anti").distinct()
-    free = stored(free.orderBy(F.xxhash64("doc_id")).limit(most_unlabelled).withColumn("good", F.lit(-1)), "unlabelled")
 
     def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -122,7 +184,7 @@ def train_quality(docs: DataFrame, labels: DataFrame, most_labelled: int = 5000,
             columns += [pa.array([r.tobytes() for r in a], pa.binary()) for a in (form, _metadata(batch))]
             yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "good", "words", "form", "meta"])
 
-    chosen = docs.select("doc_id", "text", "source", "lang", "n_chars").join(F.broadcast(named.union(free)), "doc_id")
+    chosen = docs.select("doc_id", "text", "source", "lang", "n_chars").join(F.broadcast(named), "doc_id")
     sample = chosen.mapInArrow(tidy(parts), "doc_id long, good long, words binary, form binary, meta binary").toPandas()
     sample = sample.sort_values(["doc_id", "words"]).drop_duplicates("doc_id")
     y = sample["good"].to_numpy()
@@ -142,43 +204,42 @@ def train_quality(docs: DataFrame, labels: DataFrame, most_labelled: int = 5000,
     best = np.sort(np.argsort(-value, kind="stable")[:WORDS])
     model = QualityModel(names[best], np.abs(odds[best]).astype(np.float32), form.mean(0), form.std(0) + 1e-6, *[np.zeros(0)] * 3)
     views = [model.text_features(hashes, first, form), meta]
-
-    held = (y >= 0) & (np.arange(len(y)) % 5 == 0)
-    taught = [np.where(held, -1, y) for _ in views]
-    for _ in range(ROUNDS):
-        fitted = [_fit(v, t) for v, t in zip(views, taught)]
-        for k, (view, w) in enumerate(zip(views, fitted)):
-            sure = 1 / (1 + np.exp(-np.clip(_logit(view, w), -30, 30)))
-            other = taught[1 - k]
-            other[(y < 0) & (sure > CONFIDENT)] = 1
-            other[(y < 0) & (sure < 1 - CONFIDENT)] = 0
-    model.text, model.meta = fitted
+    del sample, owns, hashes, names, at, of
+
+    held = np.arange(len(y)) % 5 == 0
+    taught = np.where(held, -1, y)
+    lessons: list[Lesson | None] = [None, None]
+    for k in range(ROUNDS):
+        if k:
+            lessons = _exchange(docs, model)
+        fitted = [_fit(v, taught, lesson=lesson) for v, lesson in zip(views, lessons)]
+        model.text, model.meta = fitted
     both = np.stack([np.clip(_logit(v, w), -20, 20) for v, w in zip(views, fitted)], 1)
-    base = held if len(set(y[held])) == 2 else y >= 0
+    base = held if len(set(y[held])) == 2 else np.full(len(y), True)
     model.blend = _fit(both[base], y[base], penalty=1e-3)
     return model
 
 
-def score_quality(docs: DataFrame, labels: DataFrame, threshold: float = 0.5, most_labelled: int = 5000, most_unlabelled: int = 2000) -> DataFrame:
+def score_quality(docs: DataFrame, labels: DataFrame, threshold: float = 0.5, most_labelled: int = 5000) -> DataFrame:
     """Score every document: all columns of ``docs``, then quality_score (0 to 1) and accepted.
 
-    The classifiers are trained on the driver, on at most ``most_labelled``
-    documents with labels and ``most_unlabelled`` without, chosen by a hash of
-    their ids; equal inputs give equal scores. Whole texts are scored, repeated
+    The classifiers start from at most ``most_labelled`` documents with labels,
+    chosen by a hash of their ids, and then teach each other on all documents, with or
+    without labels. Equal inputs give equal scores. Whole texts are scored, repeated
     rows each; an empty table gives an empty one. Null texts count as empty, null metadata as a
     value of its own. Without labels of both classes every score is 1. Columns
     of ``docs`` with the added names are replaced.
     """
     docs = docs.drop("quality_score", "accepted")
-    model = train_quality(docs, labels, most_labelled, most_unlabelled)
+    model = train_quality(docs, labels, most_labelled)
     if model is None:
         return docs.withColumn("quality_score", F.lit(1.0)).withColumn("accepted", F.lit(True))
     schema = docs.select("*", F.lit(1.0).alias("quality_score")).schema
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for k in range(0, batch.num_rows, 200):
-                part = batch.slice(k, 200)
+            for k in range(0, batch.num_rows, ROWS):
+                part = batch.slice(k, ROWS)
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.array(model.score(part), pa.float64())], names=schema.names)
 
     return docs.mapInArrow(tidy(score), schema).withColumn("accepted", F.col("quality_score") >= threshold)
