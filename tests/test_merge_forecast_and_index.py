@@ -41,7 +41,7 @@ def test_merged_log_is_in_order_of_time(spark, folder, tmp_path, several_files):
     text = "".join(open(os.path.join(log, n), encoding="utf-8", newline="").read() for n in files)
     assert text.split("\n")[:-1] == [r.line for r in found]
     aside = spark.read.parquet(str(tmp_path / "aside")).count()
-    assert aside + len(found) == duck(folder, "sensor_lines").sql("SELECT count(*) FROM sensor_lines WHERE line_no > 0").fetchone()[0]
+    assert aside + len(found) == duck(folder, "sensor_lines").sql("SELECT count(*) FROM sensor_lines WHERE line_no > 0").fetchall()[0][0]
 
 
 def test_forecast_beats_the_mean_speed(spark, folder):
