@@ -15,12 +15,45 @@ from linework.llm.text import WORD
 #: Words and the label that their standing together gives.
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
 
+_BSD = (
+    "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met "
+    "[[1]] redistributions of source code must retain the above copyright notice this list of conditions and the following disclaimer "
+    "[[2]] redistributions in binary form must reproduce the above copyright notice this list of conditions and the following disclaimer "
+    "in the documentation and or other materials provided with the distribution "
+)
+_BSD_NAMES = (
+    "[[3]] neither the name of {{12}} nor the names of its contributors may be used to endorse or promote products derived from this software "
+    "without specific prior written permission "
+)
+_BSD_DISCLAIMER = (
+    "this software is provided by {{12}} as is and any express or implied warranties including but not limited to the implied warranties of "
+    "merchantability and fitness for a particular purpose are disclaimed in no event shall {{12}} be liable for any direct indirect incidental special "
+    "exemplary or consequential damages including but not limited to procurement of substitute goods or services loss of use data or profits or business "
+    "interruption however caused and on any theory of liability whether in contract strict liability or tort including negligence or otherwise "
+    "arising in any way out of the use of this software even if advised of the possibility of such damage"
+)
+_GPL = (
+    "is free software you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software "
+    "foundation either version {} of the license or at your option any later version"
+)
+
 #: Label and template. [[...]] may be left out; {{n}} stands for up to n words of any kind.
 TEMPLATES = {
     "mit-notice": "[[this {{3}} is]] released under the mit license",
     "apache-2.0": "licensed under the apache license version 2 0",
     "gpl-3.0": "licensed under the gnu general public license [[as published by the free software foundation]] [[either]] version 3",
     "cc-by-nc-4.0": "licensed under [[a]] [[the]] cc by nc 4 0 [[international]] [[license]]",
+    "gpl-2.0-or-later": _GPL.format(2),
+    "gpl-3.0-or-later": _GPL.format(3),
+    "mpl-2.0": "this source code form is subject to the terms of the mozilla public license v 2 0 if a copy of the mpl was not distributed with this file "
+    "you can obtain one at [[http]] [[https]] [[www]] mozilla org mpl 2 0",
+    "bsd-2-clause": _BSD + _BSD_DISCLAIMER,
+    "bsd-3-clause": _BSD + _BSD_NAMES + _BSD_DISCLAIMER,
+    "isc": "permission to use copy modify and [[or]] distribute this software for any purpose with or without fee is hereby granted provided that "
+    "the above copyright notice and this permission notice appear in all copies the software is provided as is and {{12}} disclaims all warranties "
+    "with regard to this software including all implied warranties of merchantability and fitness in no event shall {{12}} be liable for any special "
+    "direct indirect or consequential damages or any damages whatsoever resulting from loss of use data or profits whether in an action of contract "
+    "negligence or other tortious action arising out of or in connection with the use or performance of this software",
     "mit-text": "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files "
     "the software to deal in the software without restriction including without limitation the rights to use copy modify merge publish distribute "
     "sublicense and or sell copies of the software and to permit persons to whom the software is furnished to do so subject to the following conditions "

@@ -15,6 +15,11 @@ DAMPING, TOLERANCE = 0.85, 1e-6
 TOGETHER = 8
 #: What a page that no rule fits counts for, of an allowed one.
 UNJUDGED = 0.1
+#: Domains under which anyone can have a site; sites below one have nothing to do with each other.
+SHARED_SUFFIXES = (
+    "ac.uk", "co.uk", "gov.uk", "org.uk", "com.au", "net.au", "org.au", "co.nz", "co.za", "co.in", "co.jp", "ne.jp", "or.jp", "co.kr",
+    "com.br", "com.cn", "com.mx", "com.tr", "com.tw", "blogspot.com", "wordpress.com", "github.io", "gitlab.io", "netlify.app", "pages.dev", "web.app",
+)
 
 
 def url_host(url: Column) -> Column:
@@ -40,14 +45,17 @@ def matching_rule(host: Column, path: Column, rules: list[Rule]) -> Column:
     return F.coalesce(*fits)
 
 
-def site_links(hosts: DataFrame) -> DataFrame:
+def site_links(hosts: DataFrame, shared_suffixes: tuple[str, ...] = SHARED_SUFFIXES) -> DataFrame:
     """Links (source, target) both ways between each host and the domain above it, up to one of two labels.
 
-    The domains need no page of their own. IP addresses have none above them.
+    No host is linked to one of the ``shared_suffixes``. The domains need no page of
+    their own. IP addresses have none above them, nor have names of over 253
+    characters, which can't be domains.
     """
     named = hosts.filter(r"length(host) <= 253 AND NOT host RLIKE '^[0-9.:]+$'").select(F.split("host", r"\.").alias("labels"))
     above = named.filter("size(labels) > 2").select(F.expr("transform(sequence(1, size(labels) - 1), k -> array_join(slice(labels, k, size(labels)), '.'))").alias("names"))
     pairs = above.select(F.explode(F.expr("transform(sequence(0, size(names) - 2), k -> struct(names[k] AS low, names[k + 1] AS high))")).alias("pair")).select("pair.*").distinct()
+    pairs = pairs.filter(~F.col("high").isin(*shared_suffixes))
     return pairs.toDF("source", "target").union(pairs.select("high", "low"))
 
 
@@ -78,17 +86,19 @@ def personalised_pagerank(edges: DataFrame, seeds: DataFrame) -> DataFrame:
             return ranks
 
 
-def judge_urls(pages: DataFrame, rules: list[Rule], threshold: float = 0.5) -> DataFrame:
+def judge_urls(pages: DataFrame, rules: list[Rule], threshold: float = 0.5, shared_suffixes: tuple[str, ...] = SHARED_SUFFIXES) -> DataFrame:
     """Verdict for every page: page_id, host, path, rule, verdict, and the host's trust and distrust.
 
     A page without a fitting rule gets its host's verdict. Trust starts at each
     host with its share of allowed pages and flows along links. Distrust starts
     with the share of blocked pages and flows against links, to hosts that link
-    there. A host and the domain above it count as linking to each other. Pages
+    there. A host and the domain above it count as linking to each other, unless that
+    is one of the ``shared_suffixes``. Pages
     that no rule fits add a tenth of an allowed page's trust, so that a few
     blocked pages alone don't block a large host. A host is blocked if distrust
     makes up more than ``threshold`` of both. Null urls and urls without
-    ``://`` have an empty host, which is allowed; null html has no links.
+    ``://`` have an empty host, which is allowed; null html has no links. Repeated rows are
+    judged each and count each; equal trust and distrust allow; no pages give no rows.
     """
     parsed = pages.select("page_id", url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"), "html")
     parsed = parsed.withColumn("fit", matching_rule(F.col("host"), F.col("path"), rules))
@@ -100,7 +110,7 @@ def judge_urls(pages: DataFrame, rules: list[Rule], threshold: float = 0.5) -> D
     counts = stored(counts, "hosts")
     links = stored(links.groupBy("source", "target").agg(F.count("*").alias("n")), "host-links")
     known = counts.select("host").union(links.select("target")).distinct()
-    links = links.union(site_links(known).withColumn("n", F.lit(1)))
+    links = links.union(site_links(known, shared_suffixes).withColumn("n", F.lit(1)))
     flows = links.select(F.lit("trust").alias("walk"), "source", "target", "n").union(links.select(F.lit("distrust"), "target", "source", "n"))
     flows = stored(flows.groupBy("walk", "source", "target").agg(F.sum("n").alias("n")), "flows")
     total = flows.groupBy("walk", "source").agg(F.sum("n").alias("total"))

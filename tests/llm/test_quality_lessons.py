@@ -11,7 +11,7 @@ def _model():
     words = np.unique(quality._text_parts(pa.array(["good fine bad poor odd"]))[0])
     return quality.QualityModel(
         words, np.ones(len(words), np.float32), np.zeros(5), np.ones(5),
-        np.append(np.linspace(-8, 8, len(words)), np.zeros(6)), rng.normal(size=65) * 3, np.zeros(3),
+        np.append(np.linspace(-8, 8, len(words)), np.zeros(6)), rng.normal(size=65) * 10, np.zeros(3),
     )
 
 
