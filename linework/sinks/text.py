@@ -7,7 +7,9 @@ staging area and only committed files appear), then given their final
 Exact-size batch files cannot come from Spark's writer (it cuts files per
 task, not per row count), so each batch is written by the task that owns
 it, under a name derived from its batch id. A retried task rewrites the
-same names, so a lost executor cannot leave duplicates behind.
+same names, so a lost executor cannot leave duplicates behind. Millions of
+files in one folder slow every writer down, so neighbouring batches get
+folders of their own, each filled by one task.
 """
 
 from __future__ import annotations
@@ -26,6 +28,8 @@ from linework.operators.aggregates import assign_batches
 from linework.session import hadoop_path, local_path
 
 RENAMES_AT_ONCE = 32
+#: Batch files that share a folder at most, and their lines together unless one batch has more.
+FOLDER_FILES, FOLDER_LINES = 2_000, 1_000_000
 
 
 def write_text_shards(df: DataFrame, folder: str, prefix: str = "part", suffix: str = ".txt",
@@ -124,21 +128,26 @@ def _batch_writer(folder: str, prefix: str, suffix: str):
             fs, base = pafs.LocalFileSystem(), local
         else:
             fs, base = pafs.FileSystem.from_uri(folder)
-        rows = (row for batch in batches for row in zip(batch.column("batch_id").to_pylist(), batch.column("line").to_pylist()))
+        rows = (row for batch in batches for row in zip(*(batch.column(c).to_pylist() for c in ("folder_id", "batch_id", "line"))))
         names, counts = [], []
+        # A private temporary name per attempt: a retried or speculative
+        # attempt never writes into another attempt's file.
+        attempt, made = uuid.uuid4().hex, None
         # rows come sorted by batch, so one file is open at a time
-        for b, own in groupby(rows, key=itemgetter(0)):
+        for (f, b), own in groupby(rows, key=itemgetter(0, 1)):
             count = 0
-            name = f"{prefix}-{b:010d}{suffix}"
-            # A private temporary name per attempt: a retried or speculative
-            # attempt never writes into another attempt's file.
-            tmp = f"{base}/.{name}.{uuid.uuid4().hex}.tmp"
-            with fs.open_output_stream(tmp, buffer_size=1 << 20) as out:
-                for _, line in own:
+            home = f"{prefix}-{f:07d}"
+            if home != made:
+                fs.create_dir(f"{base}/{home}")
+                made = home
+            file = f"{prefix}-{b:010d}{suffix}"
+            tmp = f"{base}/{home}/.{file}.{attempt}.tmp"
+            with fs.open_output_stream(tmp, buffer_size=1 << 16) as out:
+                for _, _, line in own:
                     out.write(f"{line or ''}\n".encode("utf-8"))
                     count += 1
-            fs.move(tmp, f"{base}/{name}")
-            names.append(name)
+            fs.move(tmp, f"{base}/{home}/{file}")
+            names.append(f"{home}/{file}")
             counts.append(count)
         yield pa.RecordBatch.from_arrays(
             [pa.array(names, type=pa.string()), pa.array(counts, type=pa.int64())],
@@ -153,10 +162,10 @@ def write_batched_line_files(df: DataFrame, folder: str, size: int, prefix: str
                              rows_per_group: int = 1_000_000) -> DataFrame:
     """Write the ``line`` column into files of exactly ``size`` lines (one shorter at most).
 
-    Rows get global batch numbers (see ``assign_batches``), are shuffled by
-    batch so each batch sits in one task, and every task writes its batches
-    as ``<prefix>-<batch id><suffix>``. The returned (batch_file, line_count)
-    manifest is materialised once, so the files are written exactly once.
+    Rows get global batch numbers (see ``assign_batches``), are shuffled so
+    that neighbouring batches sit in one task, and every task writes its batches
+    as ``<prefix>-<folder id>/<prefix>-<batch id><suffix>``. The returned (batch_file, line_count)
+    manifest names files relative to ``folder`` and is materialised once, so the files are written exactly once.
     """
     spark = df.sparkSession
     fs, base = hadoop_path(spark, folder)
@@ -165,7 +174,9 @@ def write_batched_line_files(df: DataFrame, folder: str, size: int, prefix: str
     fs.mkdirs(base)
     order = order or ["line"]
     numbered = assign_batches(df.withColumn("_k", F.lit(0)), ["_k"], order, size, rows_per_group)
-    batches = numbered.select("batch_id", "line").repartition("batch_id").sortWithinPartitions("batch_id")
+    files = max(1, min(FOLDER_FILES, FOLDER_LINES // size))
+    batches = numbered.select(F.expr(f"batch_id div {files}").alias("folder_id"), "batch_id", "line")
+    batches = batches.repartition("folder_id").sortWithinPartitions("batch_id")
     manifest = batches.mapInArrow(_batch_writer(folder, prefix, suffix), "batch_file string, line_count bigint")
     manifest_dir = folder.rstrip("/") + "/_manifest"
     manifest.write.mode("overwrite").parquet(manifest_dir)

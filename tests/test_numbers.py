@@ -101,6 +101,16 @@ def test_batched_files_exact_sizes(spark, tmp_path):
     assert sorted(written) == sorted(r[2] for r in rows)
 
 
+def test_batched_files_keep_folders_small(spark, tmp_path):
+    lines = spark.range(4_100).selectExpr("'p' AS path", "id AS line_no", "string(id) AS line")
+    manifest = numbers.run_write_batched_line_files(lines, str(tmp_path / "b"), size=1).collect()
+    names = {r.batch_file for r in manifest}
+    found = {str(f.relative_to(tmp_path / "b")) for f in (tmp_path / "b").rglob("batch-*.txt")}
+    assert len(names) == 4_100 and names == found
+    assert max(sum(f.is_file() for f in d.iterdir()) for d in [tmp_path / "b", *(tmp_path / "b").glob("batch-*")]) <= 2_000
+    assert sorted(int((tmp_path / "b" / n).read_text()) for n in names) == list(range(4_100))
+
+
 def test_batched_files_many_salt_groups(spark, odd, tmp_path):
     from linework.sinks.text import write_batched_line_files
 
