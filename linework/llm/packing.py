@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import base64
+import re
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -13,10 +15,13 @@ from linework.llm.stores import tidy
 
 #: The split pattern that belongs to the rank files of byte-level BPE vocabularies.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+_CUT, _RUN = re.compile(r" (?=\S)"), re.compile(r" (?!\S)")
+#: Marks that are encoded apart from the word before them, so that the word is known with and without.
+MARKS = frozenset(".,;:!?")
 #: Tokens that one packing holds at most before its rows are written.
 GROUP_TOKENS = 1_000_000
 #: Rows that are handed on at once, and short pieces of text whose ids an encoder remembers.
-ROWS, KNOWN_PIECES = 64, 200_000
+ROWS, KNOWN_PIECES = 64, 400_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -27,44 +32,43 @@ def read_ranks(path: str) -> dict[bytes, int]:
 class Encoder:
     """Byte-level BPE that encodes each distinct piece of text once.
 
-    A text is cut before every space that a letter or mark follows. The split
-    pattern cuts there too, so the pieces' ids in a row are the text's ids.
+    A text is cut before every space that no other white space follows. The split
+    pattern cuts there too, so the pieces' ids in a row are the text's ids. Known
+    pieces are kept without their space and looked up for a whole text at once.
     """
 
     def __init__(self, ranks: dict[bytes, int], most_known: int = KNOWN_PIECES):
         import tiktoken
 
         self._encode = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+        self._marks: dict[str, bytes] = {}
         self._known: dict[str, bytes] = {}
         self._most = most_known
 
     def ids(self, text: str) -> np.ndarray:
         if len(self._known) > self._most:
             self._known.clear()
-        known, out = self._known, []
-        first, *rest = text.split(" ")
-        spaces = 0
-        pieces = [first]
-        for piece in rest:
-            if piece and not piece[0].isspace():
-                if spaces:
-                    pieces[-1] += " " * spaces
-                    spaces = 0
-                pieces.append(" " + piece)
-            elif piece:
-                pieces[-1] += " " * (spaces + 1) + piece
-                spaces = 0
-            else:
-                spaces += 1
-        pieces[-1] += " " * spaces
-        for piece in pieces:
-            ids = known.get(piece)
-            if ids is None:
-                ids = np.array(self._encode(piece), np.int32).tobytes()
-                if len(piece) < 64:
-                    known[piece] = ids
-            out.append(ids)
-        return np.frombuffer(b"".join(out), np.int32)
+        first, *rest = _CUT.split(text) if _RUN.search(text) else text.split(" ")
+        found = list(map(self._known.get, rest))
+        if None in found:
+            found = [self._ids_after_space(piece) if ids is None else ids for piece, ids in zip(rest, found)]
+        return np.frombuffer(b"".join([self._encoded(first), *found]), np.int32)
+
+    def _encoded(self, piece: str) -> bytes:
+        return array("i", self._encode(piece)).tobytes()
+
+    def _ids_after_space(self, piece: str) -> bytes:
+        ids = self._known.get(piece)
+        if ids is None:
+            mark = piece[-1]
+            if mark in MARKS and piece[-2:-1].isalnum():  # the split pattern cuts before such a mark
+                if mark not in self._marks:
+                    self._marks[mark] = self._encoded(mark)
+                return self._ids_after_space(piece[:-1]) + self._marks[mark]
+            ids = self._encoded(" " + piece)
+            if len(piece) < 64:
+                self._known[piece] = ids
+        return ids
 
 
 def best_fit_decreasing(lengths: np.ndarray, capacity: int) -> np.ndarray:

@@ -68,6 +68,16 @@ def test_packing_loses_nothing(spark, ranks):
         assert plain.decode(joined[:-1]) == (text or "")
 
 
+def test_words_are_known_with_and_without_marks(ranks):
+    import tiktoken
+
+    plain = tiktoken.Encoding("t", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    encoder = Encoder(ranks)
+    text = "see harbour, harbour. harbour; harbour  harbour! ,, \n, é. ².\u3000x harbour"
+    assert encoder.ids(text).tolist() == plain.encode_ordinary(text)
+    assert [piece for piece in encoder._known if "harbour" in piece and not piece.endswith(" ")] == ["harbour"]
+
+
 def test_nearest_vectors(spark):
     rng = np.random.default_rng(0)
     vectors = rng.normal(size=(1200, 16)).tolist()
