@@ -104,9 +104,10 @@ def write_batched_line_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the number lines into files of exactly two lines."""
     from linework.plans import numbers
 
-    return numbers.run_write_batched_line_files(
+    written = numbers.run_write_batched_line_files(
         read_table(spark, tables_dir, "number_lines"), new_work_dir(spark, "batch-files"), size=2
     )
+    return written.withColumn("batch_file", F.substring_index("batch_file", "/", -1))
 
 
 # ---- keyed records ------------------------------------------------------
