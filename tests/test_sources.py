@@ -6,6 +6,7 @@ import pytest
 
 from comparing import assert_same_rows
 from linework.plans import almanac
+from linework.sources import text
 from linework.sources.listing import file_listing
 from linework.sources.text import gzip_log_scan, numbered_lines, text_scan
 
@@ -23,6 +24,21 @@ def test_text_scan_keeps_lines(spark, tmp_path):
     assert got == sorted(["🌕 moon", "Луна", "", "last", "crlf line", "mid\rcr"])
 
 
+def test_text_scan_reads_small_files_whole(spark, tmp_path, monkeypatch, capsys):
+    # Made-up files on both sides of the limit, with bytes that are no UTF-8, a byte-order mark and no content.
+    monkeypatch.setattr(text, "WHOLE_BYTES", 12)
+    files = {"a": b"", "b": b"\n", "c": b"x\n\n", "d": b"\xef\xbb\xbfab\r\n\nq", "e": b"\xff\xfe\n\x80", "f": b"a longer file\n\nof lines", "g.gz": gzip.compress(b"one\n")}
+    for name, content in files.items():
+        _write(tmp_path / "in" / name, content, binary=True)
+    lines = text_scan(spark, str(tmp_path / "in"), keep_path=True)
+    got = sorted((r.path.rsplit("/", 1)[1], bytes(r.line)) for r in lines.withColumn("line", lines.line.cast("binary")).collect())
+    assert got == [
+        ("b", b""), ("c", b""), ("c", b"x"), ("d", b""), ("d", b"ab"), ("d", b"q"), ("e", b"\x80"), ("e", b"\xff\xfe"),
+        ("f", b""), ("f", b"a longer file"), ("f", b"of lines"), ("g.gz", b"one")]
+    lines.explain()
+    assert "binaryFile" in capsys.readouterr().out
+
+
 def test_numbered_lines_and_gzip_header(spark, tmp_path):
     _write(tmp_path / "logs" / "x.csv.gz", gzip.compress(b"H\r\nl1\r\n\r\nl3\r\n"), binary=True)
     _write(tmp_path / "logs" / "y.csv.gz", gzip.compress(b"H\nm1"), binary=True)
